@@ -1,0 +1,73 @@
+"""Predicates and measures on arrays of edges, ``array<struct<x1, y1, x2, y2>>``."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+INSIDE, ON_BORDER, OUTSIDE = -1, 0, 1
+
+# Multiplying by this splits a double into two halves whose products are exact (Dekker, 1971).
+_SPLITTER = f"{2**27 + 1}D"
+
+
+def _rounding_error_sql(a: str, b: str) -> str:
+    """What the double product ``a * b`` lacks of the true one."""
+    a_high, b_high = (f"({_SPLITTER} * {v} - ({_SPLITTER} * {v} - {v}))" for v in (a, b))
+    a_low, b_low = f"({a} - {a_high})", f"({b} - {b_high})"
+    return (
+        f"({a_high} * {b_high} - {a} * {b} + {a_high} * {b_low} + {a_low} * {b_high}"
+        f" + {a_low} * {b_low})"
+    )
+
+
+def _turn_sql(edge: str, x: str, y: str) -> str:
+    """1 if the point is left of the directed edge, -1 if right of it and 0 if in line with it.
+
+    Unequal rounded products order as the true ones do, and equal ones are told apart by their
+    rounding errors. The answer is therefore exact whenever the coordinate differences are, which
+    holds for coordinates within a factor of two of each other.
+    """
+    differences = (
+        f"named_struct('run', {edge}.x2 - {edge}.x1, 'rise', {edge}.y2 - {edge}.y1,"
+        f" 'dx', {x} - {edge}.x1, 'dy', {y} - {edge}.y1)"
+    )
+    tie = f"{_rounding_error_sql('d.run', 'd.dy')} - {_rounding_error_sql('d.rise', 'd.dx')}"
+    return f"""transform(array({differences}), d -> int(sign(
+        if(d.run * d.dy = d.rise * d.dx, nanvl({tie}, 0D), nanvl(d.run * d.dy - d.rise * d.dx, 0D))
+    )))[0]"""
+
+
+def ring_side(edges: str, *, x: str, y: str) -> Column:
+    """``INSIDE``, ``ON_BORDER`` or ``OUTSIDE`` for a point and a ring.
+
+    ``edges`` must hold at least those edges of the ring that reach the point's height. Each edge
+    that a ray to the east crosses flips the side, and one that holds the point zeroes it.
+    """
+    turn = _turn_sql("e", x, y)
+    return F.expr(f"""aggregate(
+        filter({edges}, e -> (e.y1 <= {y} OR e.y2 <= {y}) AND (e.y1 >= {y} OR e.y2 >= {y})
+                         AND (e.x1 >= {x} OR e.x2 >= {x})),
+        {OUTSIDE},
+        (side, e) -> side * CASE
+            WHEN e.x1 > {x} AND e.x2 > {x} THEN if((e.y1 > {y}) != (e.y2 > {y}), -1, 1)
+            ELSE transform(array({turn}), turn -> CASE
+                WHEN e.y2 > {y} THEN -turn WHEN e.y1 > {y} THEN turn ELSE abs(turn) END)[0]
+        END)""")
+
+
+def any_edge_within(edges: str, distance: float, *, x: str, y: str) -> Column:
+    """Whether some edge passes the point at no more than ``distance``."""
+    reach = f"{float(distance) ** 2!r}D"
+    run, rise, dx, dy = "(e.x2 - e.x1)", "(e.y2 - e.y1)", f"({x} - e.x1)", f"({y} - e.y1)"
+    return F.expr(f"""exists({edges}, e -> CASE
+        WHEN {dx} * {run} + {dy} * {rise} <= 0 THEN {dx} * {dx} + {dy} * {dy} <= {reach}
+        WHEN ({x} - e.x2) * {run} + ({y} - e.y2) * {rise} >= 0
+            THEN ({x} - e.x2) * ({x} - e.x2) + ({y} - e.y2) * ({y} - e.y2) <= {reach}
+        ELSE pow({run} * {dy} - {rise} * {dx}, 2) <= {reach} * ({run} * {run} + {rise} * {rise})
+    END)""")
+
+
+def x_at_height(edge: str, y: str) -> Column:
+    """Where an edge that is not horizontal passes the height ``y``."""
+    return F.expr(
+        f"{edge}.x1 + ({edge}.x2 - {edge}.x1) * try_divide({y} - {edge}.y1, {edge}.y2 - {edge}.y1)"
+    )
