@@ -59,7 +59,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has few partitions but much work per row."""
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Give every core a share of a scan that has few partitions but much work per row.
+
+    Naming the key of the next shuffle as ``by`` makes this that shuffle, only earlier. A scan that
+    already fills the cluster is returned as it is.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan

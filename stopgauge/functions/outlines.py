@@ -38,12 +38,6 @@ def outline_counts(outline: str) -> list[Column]:
     ]
 
 
-def ring_edges_sql(ring: str) -> str:
-    """A ring's edges, as an array of ``struct<x1, y1, x2, y2>``."""
-    return f"""transform(slice({ring}, 2, size({ring}) - 1), (head, i) ->
-        named_struct('x1', {ring}[i].x, 'y1', {ring}[i].y, 'x2', head.x, 'y2', head.y))"""
-
-
 def _triangles_sql(ring: str) -> str:
     """For each vertex, twice the signed area of its triangle with the previous and the first.
 

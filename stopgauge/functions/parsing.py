@@ -16,16 +16,19 @@ SECONDS_PER_DAY = 86400
 
 @dataclass(frozen=True)
 class TextForm:
-    """A pattern that text must match, and the SQL that converts a matching ``{text}``."""
+    """A pattern that text must match, and the SQL that converts a matching ``{text}``.
+
+    ``always_converts`` says that the pattern alone decides, so a check need not convert anything.
+    """
 
     pattern: str
     conversion: str
+    always_converts: bool = False
 
     def sql(self, column: str) -> str:
         """The typed value as SQL text, for use in a stored view."""
-        text = f"`{column}`"
-        value = self.conversion.format(text=text)
-        return rf"CASE WHEN {text} RLIKE r'^ *{self.pattern} *\z' THEN {value} END"
+        value = self.conversion.format(text=f"`{column}`")
+        return f"CASE WHEN {self._matches_sql(column)} THEN {value} END"
 
     def __call__(self, column: str) -> Column:
         """The typed value, null if the text is missing or malformed."""
@@ -33,8 +36,13 @@ class TextForm:
 
     def is_malformed(self, column: str) -> Column:
         """Whether there is text, but not of this form."""
+        if self.always_converts:
+            return ~is_missing(column) & ~F.expr(self._matches_sql(column))
         return ~is_missing(column) & self(column).isNull()
 
+    def _matches_sql(self, column: str) -> str:
+        return rf"`{column}` RLIKE r'^ *{self.pattern} *\z'"
+
 
 def is_missing(column: str) -> Column:
     """Whether the text is null or empty."""
@@ -58,4 +66,5 @@ service_seconds = TextForm(
     "try_cast(substring_index({text}, ':', 1) AS INT) * 3600"
     " + try_cast(substring_index(substring_index({text}, ':', 2), ':', -1) AS INT) * 60"
     " + try_cast(substring_index({text}, ':', -1) AS INT)",
+    always_converts=True,
 )

@@ -13,54 +13,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopgauge.frames import COPIES, count_copies, with_column_once
-from stopgauge.functions.edges import ON_BORDER, OUTSIDE, any_edge_within, ring_side
-from stopgauge.functions.outlines import ring_edges_sql, signed_area_sql
+from stopgauge.functions.outlines import signed_area_sql
+from stopgauge.functions.paths import ON_BORDER, OUTSIDE, ring_side, squared_distance_to
 from stopgauge.operators.grid import BOX, BoxGrid
 
-EDGES_PER_STRIP = 64
+EDGES_PER_PIECE = 64
+
+
+def ring_paths(areas: DataFrame) -> DataFrame:
+    """Replace ``outline`` by a row per ring, with its ``part``, ``is_hole`` and path (``xs``, ``ys``).
+
+    ``winding`` is 1 if the area lies to the left of the path and -1 if to the right.
+    """
+    return (
+        areas.selectExpr("* EXCEPT (outline)", "posexplode_outer(outline) AS (part, rings)")
+        .selectExpr("* EXCEPT (rings)", "posexplode(rings) AS (ring_index, ring)")
+        .selectExpr(
+            "* EXCEPT (ring_index, ring)",
+            "ring_index > 0 AS is_hole",
+            f"sign({signed_area_sql('ring')}) * if(ring_index > 0, -1, 1) AS winding",
+            "ring.x AS xs",
+            "ring.y AS ys",
+        )
+    )
+
+
+def path_edges(paths: DataFrame, name: str, xs: str = "xs", ys: str = "ys") -> DataFrame:
+    """One row per edge of each path, with that edge added as ``struct<x1, y1, x2, y2>``."""
+    edge = f"named_struct('x1', {xs}[i - 1], 'y1', {ys}[i - 1], 'x2', {xs}[i], 'y2', {ys}[i])"
+    numbered = paths.selectExpr("*", f"explode(sequence(1, size({xs}) - 1)) AS i")
+    return numbered.selectExpr("* EXCEPT (i)", f"{edge} AS {name}")
 
 
 def ring_strips(areas: DataFrame) -> DataFrame:
-    """Cut every ring of each row's ``outline`` into horizontal strips.
+    """``ring_paths`` cut into horizontal strips, each with its box.
 
-    A strip has the row's other columns, its ``part``, ``is_hole``, its box and the ``edges`` that
-    reach into it. ``winding`` is 1 if the area lies to the left of those edges and -1 otherwise.
+    A strip's path keeps the edges that reach into the strip. Where it skips vertices, the short cut
+    lies wholly above or wholly below the strip, as did the edges that it replaces.
     """
-    carried = [column for column in areas.columns if column != "outline"]
     # Every strip looks through all of its ring's edges, so very long rings get wider strips.
-    strip_count = f"int(ceil(least(size(ring) / {EDGES_PER_STRIP}, sqrt(size(ring)))))"
+    strip_count = f"int(ceil(least(size(ys) / {EDGES_PER_PIECE}, sqrt(size(ys)))))"
 
     def height(strip: str) -> str:
         between = f"bottom + (top / strips - bottom / strips) * ({strip})"
         return f"CASE {strip} WHEN 0 THEN bottom WHEN strips THEN top ELSE least({between}, top) END"
 
-    strips = (
-        areas.selectExpr(*carried, "posexplode_outer(outline) AS (part, rings)")
-        .selectExpr(*carried, "part", "posexplode(rings) AS (ring_index, ring)")
-        .selectExpr(
-            *carried,
-            "part",
-            "ring_index > 0 AS is_hole",
-            f"sign({signed_area_sql('ring')}) * if(ring_index > 0, -1, 1) AS winding",
-            f"{ring_edges_sql('ring')} AS edges",
-            "array_min(ring.y) AS bottom",
-            "array_max(ring.y) AS top",
-            f"{strip_count} AS strips",
-        )
+    around = "get(ys, i - 1), ys[i], get(ys, i + 1)"
+    reaches = f"greatest({around}) >= south AND least({around}) <= north"
+    return (
+        ring_paths(areas)
+        .selectExpr("*", "array_min(ys) AS bottom", "array_max(ys) AS top", f"{strip_count} AS strips")
         .selectExpr("*", "explode(sequence(0, strips - 1)) AS strip")
         .selectExpr("*", f"{height('strip')} AS south", f"{height('strip + 1')} AS north")
-    )
-    reaching = "filter(edges, e -> greatest(e.y1, e.y2) >= south AND least(e.y1, e.y2) <= north)"
-    return strips.withColumn("edges", F.expr(f"if(strips = 1, edges, {reaching})")).selectExpr(
-        *carried,
-        "part",
-        "is_hole",
-        "winding",
-        "least(array_min(edges.x1), array_min(edges.x2)) AS west",
-        "south",
-        "greatest(array_max(edges.x1), array_max(edges.x2)) AS east",
-        "north",
-        "edges",
+        .withColumns(
+            {v: F.expr(f"if(strips = 1, {v}, filter({v}, (_, i) -> {reaches}))") for v in ("xs", "ys")}
+        )
+        .selectExpr(
+            "* EXCEPT (bottom, top, strips, strip)", "array_min(xs) AS west", "array_max(xs) AS east"
+        )
     )
 
 
@@ -91,7 +101,7 @@ class AreaIndex:
         described = [name for name in points.columns if name != COPIES]
         candidates = self.grid.join_points(count_copies(points, *described))
         hits = (
-            with_column_once(candidates, "side", ring_side("edges", x="x", y="y"))
+            with_column_once(candidates, "side", ring_side())
             .where(F.col("side") != OUTSIDE)
             .withColumn(COPIES, F.col(COPIES) * F.col("area_copies"))
         )
@@ -111,13 +121,17 @@ class AreaIndex:
 def near_border(points: DataFrame, areas: DataFrame, distance: float) -> DataFrame:
     """Points (``x``, ``y``) with the areas whose border passes within ``distance`` of them.
 
-    The rim of a hole is a border too. A pair may come more than once.
+    The rim of a hole is a border too. A pair comes once for every edge that is close enough.
     """
-    margins = dict(zip(BOX, (-distance, -distance, distance, distance)))
-    widened = (
-        ring_strips(areas)
+    pieces = (
+        ring_paths(areas)
         .drop("part", "is_hole", "winding")
-        .withColumns({side: F.col(side) + margin for side, margin in margins.items()})
+        .selectExpr("*", f"explode(sequence(1, size(xs) - 1, {EDGES_PER_PIECE})) AS start")
+        .withColumns({v: F.slice(v, "start", EDGES_PER_PIECE + 1) for v in ("xs", "ys")})
+        .drop("start")
     )
-    candidates = BoxGrid.build(widened).join_points(points)
-    return candidates.where(any_edge_within("edges", distance, x="x", y="y")).drop(*BOX, "edges")
+    lows = [F.array_min(v) - distance for v in ("xs", "ys")]
+    highs = [F.array_max(v) + distance for v in ("xs", "ys")]
+    candidates = BoxGrid.build(pieces.withColumns(dict(zip(BOX, lows + highs)))).join_points(points)
+    close = path_edges(candidates, "edge").where(squared_distance_to("edge") <= distance**2)
+    return close.drop(*BOX, "xs", "ys", "edge")

@@ -21,6 +21,16 @@ _TRIP_COLUMNS = ("service_id", "route_id", "route_category", "days_per_week")
 _DEPARTURE_COLUMNS = ("trip_id", "stop_id", *_TRIP_COLUMNS, "departure_seconds")
 
 
+def join_trips(
+    calls: DataFrame, per_trip: DataFrame, scope: Scope = (), how: str = "inner"
+) -> DataFrame:
+    """Join calls to a table about their trips, hashing that table and never sorting the calls.
+
+    Calls compress so well that Spark, going by file size, would otherwise broadcast millions of them.
+    """
+    return calls.join(per_trip.hint("shuffle_hash"), [*scope, "trip_id"], how)
+
+
 def scheduled_departures(
     calls: DataFrame, trips: DataFrame, calendar: DataFrame, routes: DataFrame, scope: Scope = ()
 ) -> DataFrame:
@@ -30,7 +40,7 @@ def scheduled_departures(
     not consulted, so calls at stations and unknown stops stay.
     """
     rated = trips.join(routes, [*scope, "route_id"]).join(calendar, [*scope, "service_id"])
-    return calls.join(rated, [*scope, "trip_id"]).select(*scope, *_DEPARTURE_COLUMNS)
+    return join_trips(calls, rated, scope).select(*scope, *_DEPARTURE_COLUMNS)
 
 
 def rated_trips(
@@ -49,7 +59,7 @@ def rated_trips(
 
 def counted_departures(calls: DataFrame, rated: DataFrame, scope: Scope = ()) -> DataFrame:
     """``scheduled_departures`` for aggregating: a call is not multiplied but carries ``copies``."""
-    return calls.join(rated, [*scope, "trip_id"]).select(*scope, *_DEPARTURE_COLUMNS, COPIES)
+    return join_trips(calls, rated, scope).select(*scope, *_DEPARTURE_COLUMNS, COPIES)
 
 
 def departures_by_route(departures: DataFrame, scope: Scope = ()) -> DataFrame:

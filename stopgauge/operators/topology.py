@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopgauge.functions.edges import x_at_height
-from stopgauge.functions.outlines import ring_edges_sql
-from stopgauge.operators.containment import ring_strips
+from stopgauge.functions.paths import x_at_height
+from stopgauge.operators.containment import path_edges, ring_paths, ring_strips
 from stopgauge.operators.grid import BoxGrid
 from stopgauge.operators.zones import distinct_outlines
 
@@ -23,10 +22,10 @@ def zone_neighbours(zones: DataFrame) -> DataFrame:
     ends = ["x1", "y1", "x2", "y2"]
     forwards = "(x1 < x2 OR (x1 = x2 AND y1 < y2))"
     undirected = [f"if({forwards}, {end}, {ends[i - 2]}) AS {end}" for i, end in enumerate(ends)]
+    outlines = distinct_outlines(zones.dropna(subset="buurtcode"), "buurtcode")
     segments = (
-        distinct_outlines(zones.dropna(subset="buurtcode"), "buurtcode")
-        .selectExpr("buurtcode", "explode(flatten(outline)) AS ring")
-        .selectExpr("buurtcode", f"inline({ring_edges_sql('ring')})")
+        path_edges(ring_paths(outlines), "edge")
+        .select("buurtcode", "edge.*")
         .where("x1 != x2 OR y1 != y2")
         .selectExpr("buurtcode", *undirected)
         .distinct()
@@ -63,11 +62,11 @@ def overlapping_zones(zones: DataFrame, min_area: float = MIN_OVERLAP_M2) -> Dat
             "a.winding * b.winding AS winding",
             "greatest(a.south, b.south) AS south",
             "least(a.north, b.north) AS north",
-            "a.edges AS e",
-            "b.edges AS f",
+            "a",
+            "b",
         )
     )
-    edge_pairs = _edges_at_height(_edges_at_height(strips, "e"), "f")
+    edge_pairs = _edges_at_height(_edges_at_height(strips, "a", "e"), "b", "f")
     below, above = (x_at_height("e", y) - x_at_height("f", y) for y in ("south", "north"))
     mean_gap = """if(below * above >= 0, abs(below + above),
         (below * below + above * above) / abs(below - above)) / 2"""
@@ -82,10 +81,11 @@ def overlapping_zones(zones: DataFrame, min_area: float = MIN_OVERLAP_M2) -> Dat
     )
 
 
-def _edges_at_height(rows: DataFrame, edges: str) -> DataFrame:
+def _edges_at_height(rows: DataFrame, strip: str, edge: str) -> DataFrame:
     """One row per edge that rises between ``south`` and ``north``, which narrow to its span."""
     span = {
-        "south": F.expr(f"greatest(south, least({edges}.y1, {edges}.y2))"),
-        "north": F.expr(f"least(north, greatest({edges}.y1, {edges}.y2))"),
+        "south": F.expr(f"greatest(south, least({edge}.y1, {edge}.y2))"),
+        "north": F.expr(f"least(north, greatest({edge}.y1, {edge}.y2))"),
     }
-    return rows.withColumn(edges, F.explode(edges)).withColumns(span).where("south < north")
+    edges = path_edges(rows, edge, f"{strip}.xs", f"{strip}.ys")
+    return edges.withColumns(span).where("south < north")

@@ -13,7 +13,7 @@ from stopgauge.functions.parsing import SECONDS_PER_HOUR
 from stopgauge.operators.calls import OrderedCalls, pattern_calls, stop_patterns
 from stopgauge.operators.containment import AreaIndex
 from stopgauge.operators.graph import connected_components
-from stopgauge.operators.service import WEEKLY, service_by_group
+from stopgauge.operators.service import WEEKLY, join_trips, service_by_group
 from stopgauge.operators.staging import ROUTE_CATEGORIES
 from stopgauge.operators.topology import zone_neighbours
 from stopgauge.sources.schemas import POPULATION
@@ -163,8 +163,8 @@ def _sum_journeys(rows: DataFrame, *group: str) -> DataFrame:
 
 def zone_trips_per_week(calls: DataFrame, journeys: DataFrame, codes: DataFrame) -> DataFrame:
     """The journeys that serve each zone. One bus that calls at five stops there counts once."""
-    visits = calls.join(codes, "stop_id").select("trip_id", "buurtcode").distinct()
-    return _sum_journeys(visits.join(journeys, "trip_id"), "buurtcode")
+    visits = calls.join(materialize(codes, "codes"), "stop_id").select("trip_id", "buurtcode").distinct()
+    return _sum_journeys(join_trips(visits, journeys), "buurtcode")
 
 
 def direct_zone_connections(calls: OrderedCalls, journeys: DataFrame, codes: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def direct_zone_connections(calls: OrderedCalls, journeys: DataFrame, codes: Dat
     the result reports: its first call in the one zone precedes its last call in the other.
     """
     patterns = _sum_journeys(
-        stop_patterns(calls).join(journeys, "trip_id"), "pattern", "stretch", "stops"
+        join_trips(stop_patterns(calls), journeys), "pattern", "stretch", "stops"
     )
     visits = materialize(
         pattern_calls(patterns)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stopgauge.functions.parsing import SECONDS_PER_HOUR
 from stopgauge.operators import accessibility, calls, network
 from stopgauge.operators.proximity import placed_stops
+from stopgauge.operators.service import join_trips
 from stopgauge.operators.stop_reports import running_on
 from stopgauge.plans.model import STOPS, ZONES, ServiceModel
 from stopgauge.queries.stops import TYPICAL_WEEKDAY
@@ -17,9 +18,8 @@ def _ordered_calls(spark: SparkSession, data_dir: str) -> calls.OrderedCalls:
     return calls.order_calls(ParquetFolder(spark, data_dir)["stop_times"])
 
 
-def _stop_times_of_day(raw: Tables, day: datetime.date) -> DataFrame:
-    running = running_on(raw["trips"], raw["calendar_dates"], day)
-    return raw["stop_times"].join(running, "trip_id", "left_semi")
+def _trips_of_day(raw: Tables, day: datetime.date) -> DataFrame:
+    return running_on(raw["trips"], raw["calendar_dates"], day)
 
 
 def trip_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def earliest_arrival(
 ) -> DataFrame:
     """The earliest time at each stop for someone at ``origin``, by default the busiest stop."""
     raw = ParquetFolder(spark, data_dir)
-    running = calls.order_calls(_stop_times_of_day(raw, day))
+    running = calls.order_calls(raw["stop_times"], _trips_of_day(raw, day))
     origins = network.origin_stop(raw["stop_times"], origin)
     return network.earliest_arrival(running, origins, start_seconds)
 
@@ -79,5 +79,5 @@ def zone_accessibility(
 ) -> DataFrame:
     """The residents within 45 minutes of each neighbourhood, door to door, leaving at 08:00."""
     model = ServiceModel.of_folder(spark, data_dir)
-    running = _stop_times_of_day(model.raw, day)
+    running = join_trips(model.raw["stop_times"], _trips_of_day(model.raw, day), how="left_semi")
     return accessibility.zone_accessibility(model[ZONES], placed_stops(model[STOPS]), running)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stopgauge.errors import StopgaugeError
+from stopgauge.session import side_by_side
 from stopgauge.sources.storage import StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -74,3 +75,9 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return the stored rows."""
     return materialize_measured(rows, label)[0]
+
+
+def materialize_together(**frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several unrelated frames side by side, each labelled by its keyword."""
+    spark = next(iter(frames.values())).sparkSession
+    return list(side_by_side(spark, lambda name: materialize(frames[name], name), frames).values())
