@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from stopgauge.frames import join_null_safe, union_all
 from stopgauge.operators import revisions as changes
 from stopgauge.operators.service import departure_facts
-from stopgauge.plans.findings import record_findings
+from stopgauge.plans.findings import warn_of
 from stopgauge.plans.model import CALLS, FACTS, TRIPS, ServiceModel
 from stopgauge.session import run_together
+from stopgauge.sources.keyed_table import KeyedTable
 from stopgauge.sources.namespace import Namespace
 from stopgauge.sources.scratch import materialize
 from stopgauge.sources.tables import Tables
@@ -70,9 +71,11 @@ def _record_winners(revisions: DataFrame, target: Namespace) -> DataFrame:
     seen = revisions
     if WINNING_REVISIONS in target:
         seen = revisions.unionByName(target[WINNING_REVISIONS], allowMissingColumns=True)
+    unusable = revisions.where(~changes.is_usable())
     run_together(
         target.spark,
         lambda: target.replace(WINNING_REVISIONS, changes.winning_revisions(seen)),
-        lambda: record_findings(target, UNUSABLE_REVISIONS, revisions.where(~changes.is_usable())),
+        lambda: KeyedTable(target, UNUSABLE_REVISIONS, ("revision_id",)).replace_keys(unusable),
+        lambda: warn_of(unusable, f"revisions were set aside in {target.name}.{UNUSABLE_REVISIONS}"),
     )
     return target[WINNING_REVISIONS]

@@ -3,23 +3,28 @@
 A file's first line may say ``-- uses: a, b``. Those statements are then available in it by name.
 """
 
+from collections.abc import Collection
 from pathlib import Path
 
 _USES = "-- uses:"
 
 
-def plain_sql(*more_folders: Path) -> dict[str, str]:
-    """Every statement by the name of its file, each complete with the statements that it uses."""
+def plain_sql(*more_folders: Path, given: Collection[str] = ()) -> dict[str, str]:
+    """Every statement by the name of its file, each complete with the statements that it uses.
+
+    Names in ``given`` are left to be found as tables.
+    """
     folders = (Path(__file__).parent, *more_folders)
     texts = {file.stem: file.read_text() for folder in folders for file in folder.rglob("*.sql")}
 
-    def uses(name: str) -> list[str]:
+    def steps(name: str) -> list[str]:
         heading = texts[name].partition("\n")[0]
-        direct = heading.removeprefix(_USES).split(",") if heading.startswith(_USES) else []
-        return [needed for used in map(str.strip, direct) for needed in (*uses(used), used)]
+        used = heading.removeprefix(_USES).split(",") if heading.startswith(_USES) else []
+        needed = [other for other in map(str.strip, used) if other not in given]
+        return list(dict.fromkeys([*(step for other in needed for step in steps(other)), name]))
 
     def complete(name: str) -> str:
-        steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in dict.fromkeys([*uses(name), name]))
-        return f"WITH {steps}\nSELECT * FROM {name}"
+        definitions = ",\n".join(f"{step} AS (\n{texts[step]})" for step in steps(name))
+        return f"WITH {definitions}\nSELECT * FROM {name}"
 
-    return {name: complete(name) for name in texts}
+    return {name: complete(name) for name in sorted(texts)}

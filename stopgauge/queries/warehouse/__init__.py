@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stopgauge.operators import service
 from stopgauge.operators.profiles import per_table, rows_and_departures
-from stopgauge.plans import build, end_to_end
+from stopgauge.plans import build, end_to_end, ingest
 from stopgauge.plans.model import (
     ASSIGNMENTS,
     CALENDAR,
@@ -13,23 +13,17 @@ from stopgauge.plans.model import (
     FACTS,
     RELATIONS,
     ROUTES,
-    STAGED,
     STOP_SERVICE,
     TRIPS,
     ZONE_SERVICE,
     ServiceModel,
 )
 from stopgauge.sources.namespace import Namespace
-from stopgauge.sources.schemas import SCHEMAS
 from stopgauge.sources.tables import ParquetFolder
 
 
-def linked_raw_tables(spark: SparkSession, data_dir: str) -> Namespace:
-    """A scratch namespace in which the six raw tables of the folder have names."""
-    folder, raw = ParquetFolder(spark, data_dir), Namespace.scratch(spark, "raw")
-    for staged in STAGED.values():
-        raw.link(staged.source, folder.path(staged.source), SCHEMAS[staged.source])
-    return raw
+def _raw_namespace(spark: SparkSession, data_dir: str) -> Namespace:
+    return ingest.link_raw_tables(ParquetFolder(spark, data_dir), Namespace.scratch(spark, "raw"))
 
 
 def scheduled_departures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +55,7 @@ def service_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the ten relations; the kind, size and total of each, read back by its name."""
     target = Namespace.scratch(spark, "warehouse")
-    build.build_warehouse(linked_raw_tables(spark, data_dir), target)
+    build.build_warehouse(_raw_namespace(spark, data_dir), target)
     views = [name for name in RELATIONS if target.receipt(name).query]
     kind = F.when(F.col("relation").isin(views), "view").otherwise("table")
     return per_table(target, RELATIONS, rows_and_departures, "relation").select(
@@ -71,7 +65,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_with_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and publish only what passes its checks; how each relation fared."""
-    raw, target = linked_raw_tables(spark, data_dir), Namespace.scratch(spark, "warehouse")
+    raw, target = _raw_namespace(spark, data_dir), Namespace.scratch(spark, "warehouse")
     return build.build_with_checks(raw, target, strict=False).to_frame(spark)
 
 

@@ -165,6 +165,7 @@ class Namespace:
         return table / f"v{latest + 1:06d}-{uuid.uuid4().hex[:6]}"
 
     def _finish(self, name: str, version: StoragePath, receipt: Receipt) -> None:
+        self._is_in_catalog(self.qualified(name))
         (version / _RECEIPT).write_text(json.dumps(asdict(receipt)))
         self._register(name, receipt)
 
@@ -198,16 +199,20 @@ class Namespace:
         if receipt.batched:
             columns, layout = f"{columns}, {BATCH_COLUMN} bigint", f"PARTITIONED BY ({BATCH_COLUMN})"
         location = f"LOCATION {_literal(receipt.path)}"
-        if self.spark.catalog.tableExists(table):
-            # Dropping a managed table would delete somebody else's files.
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise StopgaugeError(f"{table} exists and was not published by this library")
+        if self._is_in_catalog(table):
             if self.spark.table(table).dtypes == self.spark.createDataFrame([], columns).dtypes:
                 self.spark.sql(f"ALTER TABLE {table} SET {location}")
                 return
             self.spark.sql(f"DROP TABLE {table}")
         self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} {location}")
 
+    def _is_in_catalog(self, table: str) -> bool:
+        """Raises for a managed table: replacing that would delete somebody else's files."""
+        exists = self.spark.catalog.tableExists(table)
+        if exists and self.spark.catalog.getTable(table).tableType == "MANAGED":
+            raise StopgaugeError(f"{table} exists and was not published by this library")
+        return exists
+
     def _finished_batches(self, path: str) -> dict[int, str]:
         batches: dict[int, str] = {}
         for marker in StoragePath(self.spark, path).glob(f"*/{_BATCH_MARKER}"):

@@ -13,7 +13,7 @@ from stopgauge.sources.schemas import SCHEMAS
 
 def duckdb_over(tables: str | Path | Mapping[str, pa.Table]) -> duckdb.DuckDBPyConnection:
     """A connection in which each table of a folder, or of a mapping, has its name."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 1})
     if isinstance(tables, Mapping):
         for name, table in tables.items():
             connection.from_arrow(table).create(name)
@@ -54,7 +54,7 @@ def assert_same_rows(actual, expected, abs_tol: float = 1e-7) -> None:
 
 def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """The result has the columns, types and rows that the statement gives."""
-    actual, expected = result.toArrow(), connection.sql(sql).to_arrow_table()
+    actual, expected = result.toArrow(), connection.execute(sql).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
