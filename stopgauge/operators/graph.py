@@ -6,11 +6,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopgauge.frames import union_all
-from stopgauge.sources.scratch import materialize_counted, materialize_measured
+from stopgauge.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 EDGES_PER_TASK = 250_000
 STEPS_PER_JOB = 10
@@ -48,6 +47,16 @@ def connected_components(
     )
 
 
+def with_component_totals(labelled: DataFrame, **totals: Column) -> DataFrame:
+    """Add aggregates over each row's ``component``.
+
+    One component often holds most rows. Spark splits such a key only if both sides of the join are
+    shuffled for it, which the rebalancing of the totals brings about.
+    """
+    named = [total.alias(name) for name, total in totals.items()]
+    return labelled.join(labelled.groupBy("component").agg(*named).hint("rebalance"), "component")
+
+
 def _to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link every node in this task's edges to the smallest node that those edges connect it to."""
     held = list(batches)
@@ -81,43 +90,69 @@ def _skip_to_grandparents(links: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def page_rank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
+    edges_per_task: int = EDGES_PER_TASK,
+) -> DataFrame:
     """Each ``node`` with its weighted PageRank ``score``. Repeated edges add weight.
 
     Scores add up to 1, and iteration goes on until each is provably within the relative
     ``tolerance`` of its exact value. Jumps land uniformly, so rank that ends at a dead end need not
     be passed on: leaving it out only scales all ranks alike, which the final division undoes.
     """
-    weights, count = materialize_counted(edges.groupBy("src", "dst").count(), "weights")
-    outgoing = weights.groupBy("src").agg(F.sum("count").alias("total"))
-    links = weights.join(outgoing, "src").select(
-        F.col("src").alias("node"), "dst", (damping * F.col("count") / F.col("total")).alias("share")
-    )
-    # A link without share from each node to itself keeps nodes that nothing points at in the sums.
-    nodes = weights.selectExpr("explode(array(src, dst)) AS node").distinct()
-    links, _ = materialize_counted(
-        union_all([links, nodes.selectExpr("node", "node AS dst", "0D AS share")]), "links"
-    )
-    is_own = F.col("share") == 0
-    ranks = links.where(is_own).select("node", F.lit(1.0).alias("rank"))
-    total = 1.0
-    while count:
+    links, most_salts = _weighted_links(edges, damping, edges_per_task)
+    ranks = links.where("share = 0").selectExpr("node", "salts", "1D AS rank")
+    if not most_salts:
+        return ranks.selectExpr("node", "rank AS score")
+    sums = [
+        F.expr(f"{1 - damping!r}D + sum(share * rank) AS rank"),
+        F.expr("max(if(share = 0, rank, NULL)) AS before"),
+        F.expr("max(if(share = 0, salts, NULL)) AS salts"),
+    ]
+
+    def step(ranks: DataFrame) -> DataFrame:
+        # Without hubs, ranks are joined as the last step left them, which saves a shuffle.
+        salting = ["explode(sequence(0, salts - 1)) AS salt"] if most_salts > 1 else []
+        sent = ranks.selectExpr("rank", "node", *salting).hint("shuffle_hash")
+        return links.join(sent, sent.columns[1:]).groupBy(F.col("dst").alias("node")).agg(*sums)
+
+    stored = []
+    while True:
         for _ in range(STEPS_PER_JOB):
-            ranks = (
-                links.join(ranks.hint("shuffle_hash"), "node")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(
-                    (1 - damping + F.sum(F.col("share") * F.col("rank"))).alias("rank"),
-                    F.max(F.when(is_own, F.col("rank"))).alias("before"),
-                )
-            )
-        ranks, step = materialize_measured(
+            ranks = step(ranks)
+        ranks, found = materialize_measured(
             ranks, "ranks", total=F.sum("rank"), change=F.expr("max(abs(rank - before) / rank)")
         )
-        total = step["total"]
-        if _error_bound(step["change"], total, damping) <= tolerance:
-            break
-    return ranks.select("node", (F.col("rank") / total).alias("score"))
+        release(*stored)
+        stored = [ranks]
+        if _error_bound(found["change"], found["total"], damping) <= tolerance:
+            return ranks.select("node", (F.col("rank") / found["total"]).alias("score"))
+
+
+def _weighted_links(edges: DataFrame, damping: float, edges_per_task: int) -> tuple[DataFrame, int]:
+    """The ``share`` of its rank that each ``node`` passes to each ``dst``, and the most salts.
+
+    A node with too many links for one task has them dealt over several ``salts``. Every node also
+    gets a link without share to itself, which keeps it in the sums if nothing else points at it.
+    """
+    weights = materialize(edges.groupBy("src", "dst").count(), "weights")
+    ends = weights.selectExpr("stack(2, src, count, dst, 0L) AS (src, count)")
+    nodes = ends.groupBy("src").agg(
+        F.sum("count").alias("total"),
+        F.expr(f"int(1 + count_if(count > 0) DIV {edges_per_task}) AS salts"),
+    )
+    to_others = weights.join(nodes.hint("rebalance"), "src").selectExpr(
+        "src AS node", "dst", f"{damping!r}D * count / total AS share", "salts"
+    )
+    to_itself = nodes.selectExpr("src AS node", "src AS dst", "0D AS share", "salts")
+    links, found = materialize_measured(
+        to_others.unionByName(to_itself).withColumn("salt", F.expr("pmod(hash(dst), salts)")),
+        "links",
+        salts=F.max("salts"),
+    )
+    return links, found["salts"] or 0
 
 
 def _error_bound(change: float, total: float, damping: float) -> float:

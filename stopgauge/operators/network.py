@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopgauge.operators.calls import OrderedCalls, pattern_calls, stop_patterns, trip_legs
-from stopgauge.operators.graph import connected_components, page_rank
-from stopgauge.sources.scratch import materialize, materialize_measured
+from stopgauge.operators.graph import connected_components, page_rank, with_component_totals
+from stopgauge.sources.scratch import materialize, materialize_measured, release
 
 
 def origin_stop(stop_times: DataFrame, stop_id: str | None = None) -> DataFrame:
@@ -29,8 +29,8 @@ def network_components(calls: OrderedCalls) -> DataFrame:
         "links",
     )
     labelled = connected_components(links.selectExpr("dst AS node").distinct(), links)
-    return labelled.join(labelled.groupBy("component").count(), "component").selectExpr(
-        "node AS stop_id", "component AS component_id", "count AS component_size"
+    return with_component_totals(labelled, component_size=F.count("*")).selectExpr(
+        "node AS stop_id", "component AS component_id", "component_size"
     )
 
 
@@ -58,6 +58,7 @@ def fewest_rides(calls: OrderedCalls, origins: DataFrame) -> DataFrame:
         )
         rides += 1
         onward = lines.join(boarded, "pattern").where("position > boarded_at")
+        earlier = reached
         reached, found = materialize_measured(
             reached.unionByName(onward.select("stop_id", F.lit(rides).alias("rides")))
             .groupBy("stop_id")
@@ -65,6 +66,7 @@ def fewest_rides(calls: OrderedCalls, origins: DataFrame) -> DataFrame:
             "reached",
             most=F.max("rides"),
         )
+        release(earlier)
         if found["most"] != rides:
             return reached
 
@@ -91,6 +93,7 @@ def earliest_arrival(calls: OrderedCalls, origins: DataFrame, start_seconds: int
             .where(f"arrival >= boarded AND {improving}")
             .selectExpr("stop_id", "arrival AS best", "int(NULL) AS best_before")
         )
+        earlier = times
         times, found = materialize_measured(
             improved.unionByName(times.withColumn("best_before", F.col("best")))
             .groupBy("stop_id")
@@ -98,5 +101,6 @@ def earliest_arrival(calls: OrderedCalls, origins: DataFrame, start_seconds: int
             "arrivals",
             changed=F.expr("count_if(best IS DISTINCT FROM best_before)"),
         )
+        release(earlier)
         if not found["changed"]:
             return times.selectExpr("stop_id", "best AS arrival_seconds")

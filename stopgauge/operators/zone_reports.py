@@ -12,7 +12,7 @@ from stopgauge.functions.measures import exact_sum, from_hundredths, to_hundredt
 from stopgauge.functions.parsing import SECONDS_PER_HOUR
 from stopgauge.operators.calls import OrderedCalls, pattern_calls, stop_patterns
 from stopgauge.operators.containment import AreaIndex
-from stopgauge.operators.graph import connected_components
+from stopgauge.operators.graph import connected_components, with_component_totals
 from stopgauge.operators.service import WEEKLY, join_trips, service_by_group
 from stopgauge.operators.staging import ROUTE_CATEGORIES
 from stopgauge.operators.topology import zone_neighbours
@@ -224,9 +224,7 @@ def unserved_regions(zones: DataFrame, per_resident: DataFrame) -> DataFrame:
         unserved.withColumnRenamed("buurtcode", "node"),
         borders.selectExpr("buurtcode_a AS src", "buurtcode_b AS dst"),
     )
-    regions = labelled.groupBy("component").agg(
-        F.count("*").alias("region_zones"), F.sum("population").alias("region_population")
-    )
-    return labelled.join(regions, "component").selectExpr(
+    totals = {"region_zones": F.count("*"), "region_population": F.sum("population")}
+    return with_component_totals(labelled, **totals).selectExpr(
         "node AS buurtcode", "component AS region_id", "region_zones", "region_population"
     )

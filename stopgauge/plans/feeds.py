@@ -25,7 +25,7 @@ from stopgauge.sources.archives import UnpackedArchives, unpack_archives
 from stopgauge.sources.keyed_table import KeyedTable
 from stopgauge.sources.namespace import Namespace
 from stopgauge.sources.schemas import FEED_TABLES
-from stopgauge.sources.scratch import materialize
+from stopgauge.sources.scratch import materialize, release
 
 ARCHIVE_SCOPE = ("feed_id", "archive_id")
 
@@ -137,6 +137,7 @@ class CurrentFeeds:
             lambda: self.incomplete.replace_keys(unpacked.incomplete, batch_id=batch_id),
         )
         self.versions.replace_keys(newer, batch_id=batch_id)
+        release(unpacked.rows, newer)
 
     def _newer(self, candidates: DataFrame) -> DataFrame:
         if not self.versions.exists():
@@ -170,8 +171,12 @@ def merge_route_history(archives: DataFrame, target: Namespace) -> DataFrame:
     history = KeyedTable(target, ROUTE_HISTORY, ("feed_id",))
 
     unpacked, deliveries = _open(archives)
-    levels.replace_keys(route_levels(ServiceModel(unpacked, ARCHIVE_SCOPE).departures))
-    received.replace_keys(deliveries)
+    run_together(
+        target.spark,
+        lambda: levels.replace_keys(route_levels(ServiceModel(unpacked, ARCHIVE_SCOPE).departures)),
+        lambda: received.replace_keys(deliveries),
+    )
+    release(unpacked.rows)
     versions = feed_versions(received.read().join(archives, "feed_id", "left_semi"))
     history.replace_keys(route_service_history(levels.read(), versions), keys=archives)
     return history.read()

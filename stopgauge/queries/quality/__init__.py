@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopgauge.frames import union_all
-from stopgauge.operators import checks, reconcile, stop_reports, zones
+from stopgauge.operators import audit, checks, reconcile, zones
 from stopgauge.operators.service import WEEKLY
 from stopgauge.plans import quality, reconciliation
 from stopgauge.plans.model import (
@@ -12,8 +12,10 @@ from stopgauge.plans.model import (
     CALLS,
     DERIVED,
     FACTS,
+    ROUTES,
     STOP_SERVICE,
     STOPS,
+    TRIPS,
     ZONE_SERVICE,
     ZONES,
     ServiceModel,
@@ -121,4 +123,16 @@ def unassigned_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_rate_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stop's weekly figure is from its true average over the whole timetable."""
     model = ServiceModel.of_folder(spark, data_dir)
-    return stop_reports.weekly_rate_bias(model.departures, model.raw["calendar_dates"])
+    return audit.weekly_rate_bias(model.departures, model.raw["calendar_dates"])
+
+
+def route_count_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each stop's routes the stop report fails to count."""
+    return audit.route_count_bias(ServiceModel.of_folder(spark, data_dir).departures)
+
+
+def call_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw calls reach the neighbourhood report, and at which step the others drop out."""
+    model = ServiceModel.of_folder(spark, data_dir)
+    staged = [model[name] for name in (TRIPS, CALENDAR, ROUTES, STOPS)]
+    return audit.call_funnel(model.raw["stop_times"], *staged, model.matches)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from stopgauge.frames import join_null_safe
 from stopgauge.sources.namespace import BATCH_COLUMN, Namespace
 
+MAX_BATCHES = 32
+
 _PLACEHOLDER = "is_placeholder"
 
 
@@ -24,7 +26,7 @@ class KeyedTable:
     namespace: Namespace
     name: str
     key: tuple[str, ...]
-    max_batches: int = 32
+    max_batches: int = MAX_BATCHES
 
     @property
     def _changes(self) -> str:

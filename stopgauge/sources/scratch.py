@@ -8,6 +8,8 @@ own, which is removed when it ends.
 import tempfile
 import threading
 import uuid
+import weakref
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,7 +21,8 @@ from stopgauge.sources.storage import StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[str, str] = {}
+_stored_at: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -38,12 +41,12 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, within this application's scratch folder."""
     with _lock:
-        key = (spark.sparkContext.applicationId, shared_folder(spark))
-        if key not in _application_folders:
-            folder = StoragePath(spark, key[1]) / f"stopgauge-{uuid.uuid4().hex}"
+        shared = shared_folder(spark)
+        if shared not in _application_folders:
+            folder = StoragePath(spark, shared) / f"stopgauge-{uuid.uuid4().hex}"
             folder.make_temporary_folder()
-            _application_folders[key] = folder.uri
-    return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex[:12]}"
+            _application_folders[shared] = folder.uri
+    return f"{_application_folders[shared]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
@@ -63,7 +66,7 @@ def materialize_measured(
     """Compute ``rows`` once; return the stored rows and the value of each aggregate over them."""
     path = scratch_path(rows.sparkSession, label)
     values = write_measured(rows, path, **measures)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), values
+    return _read_back(rows, path), values
 
 
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
@@ -72,12 +75,26 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return stored, values["count"]
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and return the stored rows."""
-    return materialize_measured(rows, label)[0]
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return _read_back(rows, path)
 
 
 def materialize_together(**frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several unrelated frames side by side, each labelled by its keyword."""
     spark = next(iter(frames.values())).sparkSession
     return list(side_by_side(spark, lambda name: materialize(frames[name], name), frames).values())
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the space of frames that this module returned, once nothing will read them again."""
+    for rows in stored:
+        StoragePath(rows.sparkSession, _stored_at.pop(rows)).delete_folder()
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored

@@ -64,6 +64,10 @@ class StoragePath:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def delete_folder(self) -> None:
+        """Only for folders that this application made itself."""
+        self._fs.delete(self._path, True)
+
 
 def escape_glob(path: str) -> str:
     """The pattern that matches exactly this path."""

@@ -11,7 +11,7 @@ from stopgauge.operators.staging import clean_stop_times
 from stopgauge.plans.model import FACTS, ServiceModel
 from stopgauge.plans.quality import LATEST_DEPARTURE_S
 from stopgauge.session import side_by_side
-from stopgauge.sources.keyed_table import KeyedTable
+from stopgauge.sources.keyed_table import MAX_BATCHES, KeyedTable
 from stopgauge.sources.namespace import BATCH_COLUMN, Namespace
 from stopgauge.sources.scratch import materialize
 from stopgauge.sources.tables import Tables
@@ -24,18 +24,24 @@ QUARANTINED_CALLS = "quarantined_calls"
 ACCEPTED = "accepted"
 
 
-def stream_departure_facts(inbox: Inbox, raw: Tables, target: Namespace) -> StreamingQuery:
+def stream_departure_facts(
+    inbox: Inbox, raw: Tables, target: Namespace, max_batches: int = MAX_BATCHES
+) -> StreamingQuery:
     """Keep ``fct_departures`` current while calls arrive; the rest of the feed comes from ``raw``.
 
     Distinct routes cannot be added up over batches, so each batch's counts are kept per route, and
     the facts that the batch touches are derived again from those counts.
+    The counts of ``max_batches`` batches are added up into one.
     """
     rated = materialize(ServiceModel(raw).rated_trips, "trips")
-    facts = KeyedTable(target, FACTS, service.FACT_KEY)
+    facts = KeyedTable(target, FACTS, service.FACT_KEY, max_batches)
 
     def store(calls: DataFrame, batch_id: int) -> None:
         departures = service.counted_departures(clean_stop_times(calls), rated)
-        target.append(ROUTE_COUNTS, service.departures_by_route(departures), batch_id)
+        compact = len(target.batch_ids(ROUTE_COUNTS)) >= max_batches
+        if compact:
+            departures = departures.unionByName(target[ROUTE_COUNTS], allowMissingColumns=True)
+        target.append(ROUTE_COUNTS, service.departures_by_route(departures), batch_id, whole=compact)
         counts = target[ROUTE_COUNTS]
         touched = counts.where(F.col(BATCH_COLUMN) == batch_id).select(*service.FACT_KEY)
         changed = join_null_safe(counts, touched, service.FACT_KEY, "left_semi")

@@ -126,7 +126,8 @@ def test_components_of_a_long_chain_and_a_hub_over_many_tasks(spark):
     assert dict(found.collect()) == brute_force.components(nodes, edges)
 
 
-def test_page_rank_is_within_its_tolerance_of_the_solved_system(spark):
+@pytest.mark.parametrize("edges_per_task", [graph.EDGES_PER_TASK, 2], ids=["plain", "salted"])
+def test_page_rank_is_within_its_tolerance_of_the_solved_system(spark, edges_per_task):
     rng = random.Random(8)
     edges = [(rng.randrange(40), rng.choice((0, rng.randrange(50)))) for _ in range(200)]
     edges += [*pairwise(range(40, 70)), (70, 71), (71, 70), (3, 70), (5, 5)]
@@ -135,7 +136,8 @@ def test_page_rank_is_within_its_tolerance_of_the_solved_system(spark):
     weights[weights.sum(axis=1) == 0] = 1
     moves = weights / weights.sum(axis=1, keepdims=True)
     exact = np.linalg.solve(np.eye(72) - 0.85 * moves.T, np.full(72, 0.15 / 72))
-    scores = dict(graph.page_rank(frame(spark, "src int, dst int", edges)).collect())
+    table = frame(spark, "src int, dst int", edges)
+    scores = dict(graph.page_rank(table, edges_per_task=edges_per_task).collect())
     assert [scores[node] for node in range(72)] == pytest.approx(exact, rel=1e-3)
     assert sum(scores.values()) == pytest.approx(1)
 

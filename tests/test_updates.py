@@ -137,11 +137,12 @@ def stream_with_a_stop(tmp_path, target):
     return run
 
 
-def test_streamed_facts_equal_batch_facts(spark, stream_with_a_stop):
+@pytest.mark.parametrize("max_batches", [1, 5], ids=["compacted", "appended"])
+def test_streamed_facts_equal_batch_facts(spark, stream_with_a_stop, max_batches):
     calls = sound_feed()["stop_times"]
     raw = frames(spark, sound_feed() | {"stop_times": calls + calls[300:330]})
     live = stream_with_a_stop(
-        lambda inbox, target: call_streams.stream_departure_facts(inbox, raw, target),
+        lambda inbox, target: call_streams.stream_departure_facts(inbox, raw, target, max_batches),
         "stop_times",
         calls[:330],
         calls[300:],
