@@ -31,6 +31,8 @@ from stopgauge.streaming.stops import stream_stop_assignment
 
 log = logging.getLogger(__name__)
 
+NAMESPACES = ("raw", "warehouse", "feeds", "live")
+
 STREAMS = {
     "departure-facts": stream_departure_facts,
     "call-validation": lambda inbox, raw, live: stream_call_validation(inbox, raw["trips"], live),
@@ -138,7 +140,15 @@ class Commands:
 
     def query(self) -> None:
         """Run a query on a folder of raw Parquet tables."""
-        result = available_queries()[self.args.name](self.spark, self.args.path)
+        self._deliver(available_queries()[self.args.name](self.spark, self.args.path))
+
+    def sql(self) -> None:
+        """Run SQL on the published tables and views."""
+        for name in NAMESPACES:
+            self._namespace(name)
+        self._deliver(self.spark.sql(self.args.statement))
+
+    def _deliver(self, result: DataFrame) -> None:
         if self.args.output:
             result.write.parquet(self.args.output)
         else:
@@ -195,7 +205,8 @@ def build_parser() -> argparse.ArgumentParser:
     query = command(Commands.query)
     query.add_argument("name", choices=sorted(available_queries()))
     query.add_argument("path")
-    query.add_argument("--output", help="new folder for the result; without it, show some rows")
+    for reader in (query, command(Commands.sql, "statement")):
+        reader.add_argument("--output", help="new folder for the result; without it, show some")
     return parser
 
 

@@ -118,17 +118,22 @@ def page_rank(
         sent = ranks.selectExpr("rank", "node", *salting).hint("shuffle_hash")
         return links.join(sent, sent.columns[1:]).groupBy(F.col("dst").alias("node")).agg(*sums)
 
+    progress = {
+        "total": F.sum("rank"),
+        "change": F.expr("max(abs(rank - before) / rank)"),
+        "drift": F.expr("avg(rank - before)"),
+    }
     stored = []
     while True:
         for _ in range(STEPS_PER_JOB):
             ranks = step(ranks)
-        ranks, found = materialize_measured(
-            ranks, "ranks", total=F.sum("rank"), change=F.expr("max(abs(rank - before) / rank)")
-        )
+        ranks, found = materialize_measured(ranks, "ranks", **progress)
         release(*stored)
         stored = [ranks]
         if _error_bound(found["change"], found["total"], damping) <= tolerance:
             return ranks.select("node", (F.col("rank") / found["total"]).alias("score"))
+        # The total is the slowest thing to settle, so it is set to where it would stop drifting.
+        ranks = ranks.withColumn("rank", F.col("rank") / (1 - found["drift"] / (1 - damping)))
 
 
 def _weighted_links(edges: DataFrame, damping: float, edges_per_task: int) -> tuple[DataFrame, int]:

@@ -7,8 +7,8 @@ Departures are added up per stop before they meet it, so a hub reaches the join
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopgauge.frames import COPIES, union_all
-from stopgauge.functions.measures import exact_sum, from_hundredths, to_hundredths
+from stopgauge.frames import COPIES
+from stopgauge.functions.measures import exact_sum, to_hundredths
 from stopgauge.functions.parsing import SECONDS_PER_HOUR
 from stopgauge.operators.calls import OrderedCalls, pattern_calls, stop_patterns
 from stopgauge.operators.containment import AreaIndex
@@ -133,7 +133,7 @@ def zone_mode_split(departures: DataFrame, codes: DataFrame) -> DataFrame:
 def zone_hourly_profile(departures: DataFrame, codes: DataFrame) -> DataFrame:
     """Each zone's weekly departures per ``clock_hour``, and that hour's ``share`` of them."""
     hour = F.expr(f"int(departure_seconds DIV {SECONDS_PER_HOUR} % {HOURS_PER_DAY}) AS clock_hour")
-    zone_total = from_hundredths(F.sum(to_hundredths(WEEKLY)).over(Window.partitionBy("buurtcode")))
+    zone_total = F.sum(to_hundredths(WEEKLY)).over(Window.partitionBy("buurtcode"))
     return (
         departures.groupBy("stop_id", hour)
         .agg(exact_sum("days_per_week", times=COPIES).alias(WEEKLY))
@@ -141,7 +141,7 @@ def zone_hourly_profile(departures: DataFrame, codes: DataFrame) -> DataFrame:
         .join(codes, "stop_id")
         .groupBy("buurtcode", "clock_hour")
         .agg(exact_sum(WEEKLY).alias(WEEKLY))
-        .withColumn("share", F.col(WEEKLY) / zone_total)
+        .withColumn("share", to_hundredths(WEEKLY) / zone_total)
     )
 
 

@@ -13,6 +13,7 @@ writer at a time.
 
 from __future__ import annotations
 
+import atexit
 import json
 import logging
 import re
@@ -71,8 +72,11 @@ class Namespace:
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Namespace:
-        """A new, empty namespace whose data lasts as long as the Spark application."""
-        return cls(spark, f"{label}_{uuid.uuid4().hex[:12]}", scratch_path(spark, label))
+        """A new, empty namespace that lasts as long as the Spark application."""
+        name = f"{label}_{uuid.uuid4().hex[:12]}"
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_drop_scratch_database, name)
+        return cls(spark, name, scratch_path(spark, label))
 
     def __contains__(self, name: str) -> bool:
         return name in self._receipts
@@ -233,6 +237,11 @@ class Namespace:
         self._batches.setdefault(name, {}).update(batches)
 
 
+def _drop_scratch_database(name: str) -> None:
+    if spark := SparkSession.getActiveSession():
+        spark.sql(f"DROP DATABASE IF EXISTS `{name}` CASCADE")
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a usable name: use letters, digits and underscores")
