@@ -1,7 +1,7 @@
 """Which areas contain, or lie near, which points.
 
 Areas are taken apart into rings, so that a far-off exclave does not stretch a bounding box, and
-long rings into horizontal strips, so that a point meets a few dozen edges instead of thousands.
+long rings into horizontal strips, so that a point meets about a hundred edges instead of thousands.
 The strips are joined to the points on a grid, and the verdicts per ring are put together again.
 """
 
@@ -17,7 +17,7 @@ from stopgauge.functions.outlines import signed_area_sql
 from stopgauge.functions.paths import ON_BORDER, OUTSIDE, ring_side, squared_distance_to
 from stopgauge.operators.grid import BOX, BoxGrid
 
-EDGES_PER_PIECE = 64
+EDGES_PER_PIECE = 128
 
 
 def ring_paths(areas: DataFrame) -> DataFrame:
@@ -58,39 +58,44 @@ def ring_strips(areas: DataFrame) -> DataFrame:
         between = f"bottom + (top / strips - bottom / strips) * ({strip})"
         return f"CASE {strip} WHEN 0 THEN bottom WHEN strips THEN top ELSE least({between}, top) END"
 
-    around = "get(ys, i - 1), ys[i], get(ys, i + 1)"
-    reaches = f"greatest({around}) >= south AND least({around}) <= north"
-    return (
+    strips = (
         ring_paths(areas)
         .selectExpr("*", "array_min(ys) AS bottom", "array_max(ys) AS top", f"{strip_count} AS strips")
         .selectExpr("*", "explode(sequence(0, strips - 1)) AS strip")
         .selectExpr("*", f"{height('strip')} AS south", f"{height('strip + 1')} AS north")
-        .withColumns(
-            {v: F.expr(f"if(strips = 1, {v}, filter({v}, (_, i) -> {reaches}))") for v in ("xs", "ys")}
-        )
-        .selectExpr(
-            "* EXCEPT (bottom, top, strips, strip)", "array_min(xs) AS west", "array_max(xs) AS east"
-        )
+    )
+    around = "get(ys, i - 1), ys[i], get(ys, i + 1)"
+    kept = f"filter(sequence(0, size(ys) - 1), i -> greatest({around}) >= south AND least({around}) <= north)"
+    return (
+        with_column_once(strips, "kept", F.expr(f"if(strips = 1, NULL, {kept})"))
+        .withColumns({v: F.expr(f"coalesce(transform(kept, i -> {v}[i]), {v})") for v in ("xs", "ys")})
+        .drop("bottom", "top", "strips", "strip", "kept")
+        .selectExpr("*", "array_min(xs) AS west", "array_max(xs) AS east")
     )
 
 
 @dataclass(frozen=True)
 class AreaIndex:
-    """Areas prepared for ``locate``. Building it runs a job; it can then be used many times."""
+    """Areas prepared for ``locate``."""
 
     grid: BoxGrid
     columns: tuple[str, ...]
 
     @classmethod
-    def build(cls, areas: DataFrame) -> AreaIndex:
+    def of(cls, areas: DataFrame, unit_m: float = 1.0) -> AreaIndex:
         """Index rows with an ``outline``, and optionally the ``copies`` that each stands for.
 
         The remaining columns describe an area and must tell it from every other.
+        Coordinates are in units of about ``unit_m`` metres, which matters for speed only.
         """
         columns = tuple(name for name in areas.columns if name not in ("outline", COPIES))
         copies = F.col(COPIES) if COPIES in areas.columns else F.lit(1)
         strips = ring_strips(areas.select(*columns, copies.alias("area_copies"), "outline"))
-        return cls(BoxGrid.build(strips.drop("winding")), columns)
+        return cls(BoxGrid.of(strips.drop("winding"), unit_m), columns)
+
+    def stored(self) -> AreaIndex:
+        """Prepare the areas now, so that many lookups need not each do so."""
+        return AreaIndex(self.grid.stored(), self.columns)
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Each distinct point row (``x``, ``y``) with each area that strictly contains it.
@@ -121,7 +126,7 @@ class AreaIndex:
 def near_border(points: DataFrame, areas: DataFrame, distance: float) -> DataFrame:
     """Points (``x``, ``y``) with the areas whose border passes within ``distance`` of them.
 
-    The rim of a hole is a border too. A pair comes once for every edge that is close enough.
+    The rim of a hole is a border too. A pair may come many times.
     """
     pieces = (
         ring_paths(areas)
@@ -132,6 +137,11 @@ def near_border(points: DataFrame, areas: DataFrame, distance: float) -> DataFra
     )
     lows = [F.array_min(v) - distance for v in ("xs", "ys")]
     highs = [F.array_max(v) + distance for v in ("xs", "ys")]
-    candidates = BoxGrid.build(pieces.withColumns(dict(zip(BOX, lows + highs)))).join_points(points)
+    candidates = BoxGrid.of(pieces.withColumns(dict(zip(BOX, lows + highs)))).join_points(points)
+    # Most paths that come close do so all along, and their first edge is proof enough.
+    starts_close = f"pow(xs[0] - x, 2) + pow(ys[0] - y, 2) < {float(distance) ** 2!r}D"
+    candidates = candidates.withColumns(
+        {v: F.expr(f"if({starts_close}, slice({v}, 1, 2), {v})") for v in ("xs", "ys")}
+    )
     close = path_edges(candidates, "edge").where(squared_distance_to("edge") <= distance**2)
     return close.drop(*BOX, "xs", "ys", "edge")

@@ -3,15 +3,16 @@
 A join on a box condition alone runs as a nested loop. Here every box is filed under the cells that
 it touches, and only rows that share a cell are compared.
 
-One cell size cannot suit both a city block and a province, so there is a ladder of grids whose
-cells grow by a factor of ``STEP``. A box goes on the finest grid whose cells are at least its own
-size. It touches at most four cells there, whatever its extent and whatever the unit of length.
+One cell size cannot suit both a city block and a province, so there is a ladder of grids. A box
+goes on the finest grid whose cells are at least its own size, where it touches four cells at most.
+A point is looked up in one cell of each grid.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,69 +20,68 @@ from pyspark.sql import functions as F
 from stopgauge.sources.scratch import materialize_measured
 
 BOX = ("west", "south", "east", "north")
-STEP = 4
 
-# Nearly all points fall in the one cell of an unusually large box. Such cells are salted: their
-# points are dealt over up to this many join keys, and the box is repeated under each.
-MAX_SALTS = 64
 
-_FINEST_LEVEL, _COARSEST_LEVEL = -10, 511
-_CELL = ["level", "cell_x", "cell_y", "salt"]
+class Grid(NamedTuple):
+    """One rung of the ladder.
+
+    Large cells hold a large share of all points, so they are salted: their points are dealt over
+    ``salts`` join keys, and the few boxes of that size are repeated under each.
+    """
+
+    cell_size: float
+    salts: int
+
+
+LADDER_M = (Grid(128, 1), Grid(1024, 1), Grid(8192, 2), Grid(65536, 16), Grid(math.inf, 256))
+
+_CELL = ["cell_size", "cell_x", "cell_y", "salt"]
 
 
 @dataclass(frozen=True)
 class BoxGrid:
-    """Stored rows with the columns of ``BOX``, ready to be joined any number of times."""
+    """Rows with the columns of ``BOX``, each with the ``cell_size`` of the grid that it is on."""
 
     boxes: DataFrame
-    salts: dict[int, int]
+    ladder: tuple[Grid, ...]
 
     @classmethod
-    def build(cls, boxes: DataFrame) -> BoxGrid:
+    def of(cls, boxes: DataFrame, unit_m: float = 1.0) -> BoxGrid:
+        """File boxes whose coordinates are in units of about ``unit_m`` metres."""
+        ladder = tuple(Grid(grid.cell_size / unit_m, grid.salts) for grid in LADDER_M)
         extent = "greatest(east - west, north - south)"
-        level = f"least(greatest(log({STEP}, {extent}), {_FINEST_LEVEL}), {_COARSEST_LEVEL})"
-        stored, found = materialize_measured(
-            boxes.selectExpr("*", f"int(ceil({level})) AS level"),
-            "boxes",
-            levels=F.collect_set("level"),
-            typical=F.avg("level"),
-        )
-        typical = math.ceil(found["typical"] or 0)
-        salts = {
-            level: min((STEP * STEP) ** max(level - typical, 0), MAX_SALTS)
-            for level in sorted(found["levels"] or [0])
-        }
-        return cls(stored, salts)
+        sizes = [_double_sql(grid.cell_size) for grid in ladder]
+        fitting = " ".join(f"WHEN {extent} <= {size} THEN {size}" for size in sizes)
+        return cls(boxes.selectExpr("*", f"explode(array(CASE {fitting} END)) AS cell_size"), ladder)
+
+    def stored(self) -> BoxGrid:
+        """Compute the boxes now, for use in many joins, and leave out the grids that are empty."""
+        boxes, found = materialize_measured(self.boxes, "boxes", sizes=F.collect_set("cell_size"))
+        in_use = tuple(grid for grid in self.ladder if grid.cell_size in found["sizes"])
+        return BoxGrid(boxes, in_use or self.ladder)
 
     def join_points(self, points: DataFrame) -> DataFrame:
         """Each point (``x``, ``y``) with each box that holds it, edges included."""
-        probes = (
-            points.dropna(subset=["x", "y"])
-            .selectExpr("*", f"inline({self._levels_sql})")
-            .selectExpr(
-                "* EXCEPT (salts)",
-                f"{_cell_sql('x')} AS cell_x",
-                f"{_cell_sql('y')} AS cell_y",
-                "pmod(hash(x, y), salts) AS salt",
-            )
+        probes = points.selectExpr("*", f"inline({self._ladder_sql})").selectExpr(
+            "* EXCEPT (salts)",
+            f"{_cell_sql('x')} AS cell_x",
+            f"{_cell_sql('y')} AS cell_y",
+            "pmod(hash(x, y), salts) AS salt",
         )
-        holds = "x BETWEEN west AND east AND y BETWEEN south AND north"
+        holds = "x >= west AND x <= east AND y >= south AND y <= north"
         return probes.join(self._filed(), _CELL).where(holds).drop(*_CELL)
 
     def touching_pairs(self) -> DataFrame:
-        """Pairs of boxes that meet, as structs ``a`` and ``b``, with ``a.level <= b.level``.
+        """Pairs of boxes that meet, as structs ``a`` and ``b``, with ``a.cell_size <= b.cell_size``.
 
-        Boxes on the same level come in both orders, and every box meets itself.
+        Boxes on the same grid come in both orders, and every box meets itself.
         """
-        columns = self.boxes.columns
-        probes = _with_cells(
-            self.boxes.selectExpr(
-                f"struct({', '.join(columns)}) AS a",
-                *BOX,
-                f"inline(filter({self._levels_sql}, grid -> grid.level >= level))",
-            )
-        ).selectExpr("a", *_CELL[:-1], f"pmod(hash({', '.join(BOX)}), salts) AS salt")
-        filed = self._filed().select(F.struct(*columns).alias("b"), *_CELL)
+        box = f"struct({', '.join(self.boxes.columns)})"
+        no_finer = f"inline(filter({self._ladder_sql}, grid -> grid.cell_size >= cell_size))"
+        probes = _with_cells(self.boxes.selectExpr(f"{box} AS a", *BOX, no_finer)).selectExpr(
+            "a", *_CELL[:-1], f"pmod(hash({', '.join(BOX)}), salts) AS salt"
+        )
+        filed = self._filed().selectExpr(f"{box} AS b", *_CELL)
         # Two boxes may share several cells. The south-west corner of their overlap is in just one.
         corner_x, corner_y = "greatest(a.west, b.west)", "greatest(a.south, b.south)"
         meet = f"""{corner_x} <= least(a.east, b.east) AND {corner_y} <= least(a.north, b.north)
@@ -89,21 +89,28 @@ class BoxGrid:
         return probes.join(filed, _CELL).where(meet).select("a", "b")
 
     @property
-    def _levels_sql(self) -> str:
-        grids = (f"named_struct('level', {level}, 'salts', {n})" for level, n in self.salts.items())
+    def _ladder_sql(self) -> str:
+        grids = (
+            f"named_struct('cell_size', {_double_sql(size)}, 'salts', {salts})"
+            for size, salts in self.ladder
+        )
         return f"array({', '.join(grids)})"
 
     def _filed(self) -> DataFrame:
-        salts = ", ".join(f"{level}, {count}" for level, count in self.salts.items())
+        salts = " ".join(f"WHEN {_double_sql(size)} THEN {salts}" for size, salts in self.ladder)
         filed = _with_cells(self.boxes).selectExpr(
-            "*", f"explode(sequence(0, map({salts})[level] - 1)) AS salt"
+            "*", f"explode(sequence(0, CASE cell_size {salts} END - 1)) AS salt"
         )
         # Spark's size estimates ignore exploded rows, so they must not decide on a broadcast.
         return filed.hint("merge")
 
 
+def _double_sql(value: float) -> str:
+    return f"double('{value!r}')"
+
+
 def _cell_sql(coordinate: str) -> str:
-    return f"floor({coordinate} / pow({STEP}, level))"
+    return f"floor({coordinate} / cell_size)"
 
 
 def _with_cells(boxes: DataFrame) -> DataFrame:

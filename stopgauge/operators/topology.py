@@ -52,9 +52,10 @@ def overlapping_zones(zones: DataFrame, min_area: float = MIN_OVERLAP_M2) -> Dat
     """
     outlines = distinct_outlines(zones.dropna(subset="buurtcode"), "buurtcode")
     strips = (
-        BoxGrid.build(ring_strips(outlines.select("buurtcode", "shape", "outline")))
+        BoxGrid.of(ring_strips(outlines.select("buurtcode", "shape", "outline")))
+        .stored()
         .touching_pairs()
-        .where("a.buurtcode < b.buurtcode OR (a.buurtcode > b.buurtcode AND a.level < b.level)")
+        .where("a.buurtcode < b.buurtcode OR (a.buurtcode > b.buurtcode AND a.cell_size < b.cell_size)")
         .selectExpr(
             "least(a.buurtcode, b.buurtcode) AS buurtcode_a",
             "greatest(a.buurtcode, b.buurtcode) AS buurtcode_b",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stopgauge.frames import COPIES
 from stopgauge.functions.measures import exact_sum, to_hundredths
 from stopgauge.functions.parsing import SECONDS_PER_HOUR
+from stopgauge.functions.sphere import METRES_PER_DEGREE
 from stopgauge.operators.calls import OrderedCalls, pattern_calls, stop_patterns
 from stopgauge.operators.containment import AreaIndex
 from stopgauge.operators.graph import connected_components, with_component_totals
@@ -195,7 +196,7 @@ def service_by_study_area(areas: DataFrame, stops: DataFrame, weekly: DataFrame)
     """The stop ids strictly inside each area (``outline`` in degrees), and their departures."""
     areas = materialize(areas, "areas")
     points = stops.selectExpr("stop_id", "stop_longitude AS x", "stop_latitude AS y").dropna()
-    held = AreaIndex.build(areas.select("area_id", "outline")).locate(points)
+    held = AreaIndex.of(areas.select("area_id", "outline"), METRES_PER_DEGREE).locate(points)
     totals = service_by_group(held.select("area_id", "stop_id").distinct(), weekly, "area_id")
     return areas.drop("outline").join(totals, "area_id", "left").fillna(0, ["stop_count", WEEKLY])
 

@@ -79,7 +79,7 @@ def distinct_outlines(zones: DataFrame, *columns: str) -> DataFrame:
 
 def index_zones(zones: DataFrame, columns: tuple[str, ...] = ZONE_COLUMNS) -> AreaIndex:
     """Prepare zones for finding the points in them; matches carry ``columns``."""
-    return AreaIndex.build(distinct_outlines(zones, *columns))
+    return AreaIndex.of(distinct_outlines(zones, *columns))
 
 
 def match_stops_to_zones(stops: DataFrame, zones: AreaIndex) -> DataFrame:

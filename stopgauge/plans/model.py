@@ -75,6 +75,7 @@ class ServiceModel:
         self.raw = raw
         self.scope = scope
         self._relations: dict[str, DataFrame] = {}
+        self._given: set[str] = set()
 
     @classmethod
     def of_folder(cls, spark: SparkSession, folder: str) -> "ServiceModel":
@@ -89,6 +90,7 @@ class ServiceModel:
     def __setitem__(self, name: str, rows: DataFrame) -> None:
         """Let relations that are planned from now on read these rows, such as a stored copy."""
         self._relations[name] = rows
+        self._given.add(name)
 
     def materialize(self, *names: str) -> "ServiceModel":
         """Compute these derived tables once, because several checks or reports will read them."""
@@ -115,6 +117,13 @@ class ServiceModel:
         """The weekly departures of each stop id."""
         return service.weekly_departures(self.departures)
 
+    @cached_property
+    def weekly_by_stop_row(self) -> DataFrame:
+        """Each stop row with its weekly departures. Routes are not counted just for this."""
+        if self._given & {FACTS, STOP_SERVICE}:
+            return self[STOP_SERVICE]
+        return self[STOPS].join(self.weekly, "stop_id", "left").fillna(0, [service.WEEKLY])
+
     @cached_property
     def zone_index(self) -> AreaIndex:
         """The zones, prepared for point lookups."""
@@ -123,7 +132,7 @@ class ServiceModel:
     @cached_property
     def matches(self) -> DataFrame:
         """The stops with their zones. Unless they are stored already, copies are only counted."""
-        if ASSIGNMENTS in self._relations:
+        if ASSIGNMENTS in self._given:
             return self[ASSIGNMENTS]
         return zones.match_stops_to_zones(self[STOPS], self.zone_index)
 
@@ -140,5 +149,5 @@ class ServiceModel:
         if name == STOP_SERVICE:
             return service.service_by_stop(self[FACTS], self[STOPS], self.scope)
         if name == ZONE_SERVICE:
-            return service.service_by_zone(self[STOP_SERVICE], self.matches)
+            return service.service_by_zone(self.weekly_by_stop_row, self.matches)
         return STAGED[name].apply(self.raw[STAGED[name].source], self.scope)

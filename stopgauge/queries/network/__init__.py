@@ -46,18 +46,18 @@ def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parts of the network that no trip connects to each other."""
-    return network.network_components(_ordered_calls(spark, data_dir))
+    return network.network_components(calls.order_stops(ParquetFolder(spark, data_dir)["stop_times"]))
 
 
 def stop_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each stop is in the network."""
-    return network.stop_importance(_ordered_calls(spark, data_dir))
+    return network.stop_importance(calls.order_stops(ParquetFolder(spark, data_dir)["stop_times"]))
 
 
 def rides_from_hub(spark: SparkSession, data_dir: str, origin: str | None = None) -> DataFrame:
     """The fewest vehicles to each stop from ``origin``, by default the busiest stop."""
     stop_times = ParquetFolder(spark, data_dir)["stop_times"]
-    return network.fewest_rides(calls.order_calls(stop_times), network.origin_stop(stop_times, origin))
+    return network.fewest_rides(calls.order_stops(stop_times), network.origin_stop(stop_times, origin))
 
 
 def earliest_arrival(

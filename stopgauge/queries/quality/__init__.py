@@ -105,19 +105,19 @@ def legacy_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the weighted report has the same stops as the inherited one, and no lower total."""
     model, target = ServiceModel.of_folder(spark, data_dir), Namespace.scratch(spark, "warehouse")
-    return reconciliation.reconcile_legacy(model.raw, model[STOP_SERVICE], target, strict=False)
+    return reconciliation.reconcile_legacy(model.raw, model.weekly_by_stop_row, target, strict=False)
 
 
 def reconcile_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inherited and the weighted figure side by side, for every stop in either report."""
     model = ServiceModel.of_folder(spark, data_dir)
-    return reconcile.reconcile_by_key(reconcile.legacy_service_level(model.raw), model[STOP_SERVICE])
+    return reconcile.reconcile_by_key(reconcile.legacy_service_level(model.raw), model.weekly_by_stop_row)
 
 
 def unassigned_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops that lie in no neighbourhood, why, and the departures that are lost with them."""
     model = ServiceModel.of_folder(spark, data_dir)
-    return zones.unassigned_stops(model[STOP_SERVICE], model.raw["buurten"])
+    return zones.unassigned_stops(model.weekly_by_stop_row, model.raw["buurten"])
 
 
 def weekly_rate_bias(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopgauge.frames import spread
 from stopgauge.operators import zone_reports
-from stopgauge.operators.calls import order_calls
+from stopgauge.operators.calls import order_stops
 from stopgauge.operators.staging import clean_zones
 from stopgauge.operators.zones import index_zones, match_stops_to_zones, stop_codes, usable_areas
 from stopgauge.plans.model import CALENDAR, CALLS, STOPS, TRIPS, ZONE_SERVICE, ZONES, ServiceModel
@@ -64,7 +64,7 @@ def direct_zone_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly journeys from one neighbourhood to another without a change."""
     model = ServiceModel.of_folder(spark, data_dir)
     journeys = zone_reports.journeys_per_trip(model[TRIPS].join(model[CALENDAR], "service_id"))
-    calls = order_calls(model.raw["stop_times"])
+    calls = order_stops(model.raw["stop_times"])
     return zone_reports.direct_zone_connections(calls, journeys, model.stop_codes)
 
 

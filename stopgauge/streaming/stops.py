@@ -16,7 +16,7 @@ def stream_stop_assignment(inbox: Inbox, raw_zones: DataFrame, target: Namespace
 
     The map is decoded and indexed once, when the stream starts.
     """
-    zones = index_zones(clean_zones(raw_zones))
+    zones = index_zones(clean_zones(raw_zones)).stored()
 
     def store(stops: DataFrame, batch_id: int) -> None:
         target.append(STOP_ASSIGNMENTS, assign_or_flag_stops(stops, zones), batch_id)

@@ -89,7 +89,7 @@ def test_repeated_stops_and_zones_multiply(spark):
 def test_zones_in_another_coordinate_system_are_refused(spark):
     in_degrees = zones_of(spark, {"Z": [[box(4, 52, 5, 53)]]}).withColumn("srid", F.lit(4326))
     with pytest.raises(Exception, match="not EPSG:4326"):
-        zones.index_zones(in_degrees)
+        zones.index_zones(in_degrees).stored()
 
 
 def test_touching_boxes_match_brute_force(spark):
@@ -98,8 +98,8 @@ def test_touching_boxes_match_brute_force(spark):
     for n in range(150):
         x, y, size = rng.randint(-300, 300), rng.randint(-300, 300), 4 ** rng.randint(0, 4)
         boxes.append((n, *map(float, (x, y, x + rng.randint(0, size), y + rng.randint(0, size)))))
-    grid = BoxGrid.build(frame(spark, "n int, " + ", ".join(f"{s} double" for s in BOX), boxes))
-    once = grid.touching_pairs().where("a.level < b.level OR a.n < b.n")
+    grid = BoxGrid.of(frame(spark, "n int, " + ", ".join(f"{s} double" for s in BOX), boxes), 512)
+    once = grid.touching_pairs().where("a.cell_size < b.cell_size OR a.n < b.n")
     expected = [
         (a[0], b[0])
         for a, b in combinations(boxes, 2)
