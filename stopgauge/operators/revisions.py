@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopgauge.frames import join_null_safe
+from stopgauge.frames import join_null_safe, union_all
 from stopgauge.operators.service import FACT_KEY, WEEKLY
 from stopgauge.sources.schemas import FEED_COLUMNS
 
@@ -39,6 +39,20 @@ def apply_revisions(trips: DataFrame, winners: DataFrame) -> DataFrame:
     return trips.join(winners, "trip_id", "left_anti").unionByName(upserts, allowMissingColumns=True)
 
 
+def pending_revisions(trips: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winning revisions, less the upserts that ``trips`` holds already."""
+    if "revision_id" not in trips.columns:
+        return winners
+    return winners.join(trips, ["trip_id", "revision_id"], "left_anti")
+
+
+def affected_facts(calls: DataFrame, trips: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each ``stop_id`` and ``service_id`` that a revised trip counts for, before or after."""
+    before = trips.join(winners, "trip_id", "left_semi")
+    services = union_all(side.select("trip_id", "service_id") for side in (before, winners))
+    return calls.join(services.dropna().distinct(), "trip_id").select("stop_id", "service_id").distinct()
+
+
 def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The facts that differ: their ``change``, their old weekly figure and their new values."""
     values = ("days_per_week", *_COUNTS, WEEKLY)

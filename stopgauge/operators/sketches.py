@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopgauge.frames import column_named
-
 # 2**13 registers estimate a distinct count with a standard error of about 1.2%.
 HLL_LOG_REGISTERS = 13
 
@@ -54,20 +52,20 @@ def approx_operating_hours(calls: DataFrame) -> DataFrame:
 def approx_profile(table: DataFrame) -> DataFrame:
     """Per text column, in one pass: missing values, distinct values and the most frequent value."""
 
-    def profile(name: str) -> Column:
-        value = F.nullif(column_named(name), F.lit(""))
+    def profile(position: int, name: str) -> Column:
+        value = f"nullif(value_{position}, '')"
         # Null can take one of the two places.
-        top = F.call_function("approx_top_k", value, F.lit(2), F.lit(FREQUENT_ITEMS_TRACKED))
-        dominant = F.get(F.filter(top, lambda entry: entry["item"].isNotNull()), 0)
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LOG_REGISTERS))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("missing_count"),
-            distinct.alias("approx_distinct"),
-            dominant["item"].alias("dominant_value"),
-            dominant["count"].alias("dominant_rows"),
+        top = f"approx_top_k({value}, 2, {FREQUENT_ITEMS_TRACKED})"
+        dominant = f"get(filter({top}, entry -> entry.item IS NOT NULL), 0)"
+        measures = (
+            "count(*) AS row_count",
+            f"count_if({value} IS NULL) AS missing_count",
+            f"hll_sketch_estimate(hll_sketch_agg({value}, {HLL_LOG_REGISTERS})) AS approx_distinct",
+            f"{dominant}.item AS dominant_value",
+            f"{dominant}.count AS dominant_rows",
         )
+        return F.struct(F.lit(name).alias("column_name"), *map(F.expr, measures))
 
-    profiles = table.agg(F.array(*map(profile, table.columns)).alias("profiles"))
-    return profiles.select(F.inline("profiles"))
+    values = table.toDF(*(f"value_{position}" for position in range(len(table.columns))))
+    profiles = F.array(*(profile(position, name) for position, name in enumerate(table.columns)))
+    return values.agg(profiles.alias("profiles")).select(F.inline("profiles"))

@@ -1,7 +1,6 @@
 """The ten relations of the warehouse, and how each follows from the raw tables."""
 
 from functools import cached_property
-from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +41,8 @@ DERIVED = {
 
 RELATIONS = (*STAGED, *DERIVED)
 
+_WAVES = ((ASSIGNMENTS, FACTS), (STOP_SERVICE,), (ZONE_SERVICE,))
+
 
 def with_dependants(relation: str) -> list[str]:
     """The relation and everything that reads it, directly or not."""
@@ -56,12 +57,7 @@ def with_dependants(relation: str) -> list[str]:
 
 def build_waves(names: list[str]) -> list[list[str]]:
     """The derived tables among ``names``, in groups that can each be built side by side."""
-    sorter = TopologicalSorter(DERIVED)
-    sorter.prepare()
-    waves = []
-    while ready := sorter.get_ready():
-        sorter.done(*ready)
-        waves.append([name for name in ready if name in DERIVED and name in names])
+    waves = [[name for name in wave if name in names] for wave in _WAVES]
     return [wave for wave in waves if wave]
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from stopgauge.frames import join_null_safe, union_all
+from stopgauge.frames import join_null_safe
 from stopgauge.operators import revisions as changes
 from stopgauge.operators.service import departure_facts
 from stopgauge.plans.findings import warn_of
@@ -31,32 +31,25 @@ def merge_trip_revisions(revisions: DataFrame, target: Namespace) -> DataFrame:
 
 
 def refresh_facts(raw: Tables, revisions: DataFrame, target: Namespace) -> DataFrame:
-    """Merge revisions into the stored trips and the stored facts; return how the facts changed.
+    """Merge revisions into the stored trips and the facts built from them; return the changed facts.
 
-    Only the stops and services that a revised trip served before or serves now are counted again.
-    Counting them again, rather than adding differences, keeps ``distinct_routes`` exact and makes
-    the job safe to repeat. The trips are published last, so a repeat sees the same revised trips.
+    Only the stops and services that a newly revised trip served before or serves now are counted
+    again. Counting them again, rather than adding differences, keeps ``distinct_routes`` exact and
+    makes the job safe to repeat. The trips are published last, so after a stop the same revisions
+    are still pending.
     """
     trips, facts = target[STORED_TRIPS], target[FACTS]
-    winners = _record_winners(revisions, target)
-    revised_trips = changes.apply_revisions(trips, winners)
-
+    pending = changes.pending_revisions(trips, _record_winners(revisions, target))
     model = ServiceModel(raw)
-    before = trips.join(winners, "trip_id", "left_semi")
-    touched = union_all(side.select("trip_id", "service_id") for side in (before, winners))
-    pair = ["stop_id", "service_id"]
     affected, merged = run_together(
         target.spark,
-        lambda: materialize(
-            model[CALLS].join(touched.dropna().distinct(), "trip_id").select(*pair).distinct(),
-            "affected",
-        ),
-        lambda: target.draft(STORED_TRIPS, revised_trips),
+        lambda: materialize(changes.affected_facts(model[CALLS], trips, pending), "affected"),
+        lambda: target.draft(STORED_TRIPS, changes.apply_revisions(trips, pending)),
     )
 
     model[TRIPS] = merged.rows.join(affected.select("service_id").distinct(), "service_id", "left_semi")
-    recounted = departure_facts(join_null_safe(model.departures, affected, pair, "left_semi"))
-    stale = join_null_safe(facts, affected, pair, "left_semi")
+    recounted = departure_facts(join_null_safe(model.departures, affected, affected.columns, "left_semi"))
+    stale = join_null_safe(facts, affected, affected.columns, "left_semi")
     target.replace(FACT_CHANGES, changes.fact_changes(stale, recounted))
     target.replace(FACTS, changes.apply_fact_changes(facts, target[FACT_CHANGES]))
     target.publish(merged)

@@ -129,8 +129,15 @@ class Namespace:
         return sorted(self._batches.get(name, ()))
 
     def has_batch(self, name: str, batch_id: int) -> bool:
-        """Whether this batch, or a later one, was appended to the table."""
-        return any(known >= batch_id for known in self.batch_ids(name))
+        """Whether this is the batch that was appended last, and so a replay.
+
+        An earlier id means that a stream has lost its checkpoint. Ignoring its batches would lose
+        rows and taking them would double some, so that raises an error.
+        """
+        last = max(self.batch_ids(name), default=-1)
+        if batch_id < last:
+            raise StopgaugeError(f"{self.name}.{name} is at batch {last}, but was given {batch_id}")
+        return batch_id == last
 
     def append(self, name: str, rows: DataFrame, batch_id: int, *, whole: bool = False) -> None:
         """Add ``rows`` as the table's partition ``batch_id``. A replayed batch is ignored.
@@ -169,7 +176,7 @@ class Namespace:
         return table / f"v{latest + 1:06d}-{uuid.uuid4().hex[:6]}"
 
     def _finish(self, name: str, version: StoragePath, receipt: Receipt) -> None:
-        self._is_in_catalog(self.qualified(name))
+        self._refuse_if_managed(self.qualified(name))
         (version / _RECEIPT).write_text(json.dumps(asdict(receipt)))
         self._register(name, receipt)
 
@@ -203,19 +210,19 @@ class Namespace:
         if receipt.batched:
             columns, layout = f"{columns}, {BATCH_COLUMN} bigint", f"PARTITIONED BY ({BATCH_COLUMN})"
         location = f"LOCATION {_literal(receipt.path)}"
-        if self._is_in_catalog(table):
+        if self.spark.catalog.tableExists(table):
+            self._refuse_if_managed(table)
             if self.spark.table(table).dtypes == self.spark.createDataFrame([], columns).dtypes:
                 self.spark.sql(f"ALTER TABLE {table} SET {location}")
                 return
             self.spark.sql(f"DROP TABLE {table}")
         self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} {location}")
 
-    def _is_in_catalog(self, table: str) -> bool:
-        """Raises for a managed table: replacing that would delete somebody else's files."""
-        exists = self.spark.catalog.tableExists(table)
-        if exists and self.spark.catalog.getTable(table).tableType == "MANAGED":
+    def _refuse_if_managed(self, table: str) -> None:
+        """Replacing a managed table would delete somebody else's files."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(table) and catalog.getTable(table).tableType == "MANAGED":
             raise StopgaugeError(f"{table} exists and was not published by this library")
-        return exists
 
     def _finished_batches(self, path: str) -> dict[int, str]:
         batches: dict[int, str] = {}

@@ -60,6 +60,8 @@ def test_a_replayed_batch_is_appended_once(spark, target):
     target.append("log", spark.range(2), 0)
     target.append("log", spark.range(1), 1)
     assert_same_rows(target["log"], [(0, 0), (1, 0), (0, 1)])
+    with pytest.raises(StopgaugeError, match="is at batch 1"):
+        target.append("log", spark.range(9), 0)
 
 
 def test_keys_are_replaced_whole_also_through_compaction(spark, target):
