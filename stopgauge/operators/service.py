@@ -7,18 +7,18 @@ Calls are by far the largest table. Trips, routes and the calendar are combined
 pass through one join, and every sum over them is pre-aggregated before it is shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopgauge.frames import COPIES, Scope, count_copies
+from stopgauge.frames import COPIES, Scope, count_copies, with_column_once
 from stopgauge.functions.measures import exact_sum, from_hundredths, to_hundredths
+from stopgauge.functions.parsing import service_seconds
 from stopgauge.sources.schemas import ZONE_COLUMNS
 
 WEEKLY = "departures_per_week"
 FACT_KEY = ("stop_id", "service_id", "route_category")
 
 _TRIP_COLUMNS = ("service_id", "route_id", "route_category", "days_per_week")
-_DEPARTURE_COLUMNS = ("trip_id", "stop_id", *_TRIP_COLUMNS, "departure_seconds")
 
 
 def join_trips(
@@ -31,6 +31,12 @@ def join_trips(
     return calls.join(per_trip.hint("shuffle_hash"), [*scope, "trip_id"], how)
 
 
+def _departure_columns() -> list[Column | str]:
+    # The time is read again after the join, so that it is never read for calls that drop out.
+    seconds = service_seconds("departure_time_raw").alias("departure_seconds")
+    return ["trip_id", "stop_id", *_TRIP_COLUMNS, seconds]
+
+
 def scheduled_departures(
     calls: DataFrame, trips: DataFrame, calendar: DataFrame, routes: DataFrame, scope: Scope = ()
 ) -> DataFrame:
@@ -40,7 +46,7 @@ def scheduled_departures(
     not consulted, so calls at stations and unknown stops stay.
     """
     rated = trips.join(routes, [*scope, "route_id"]).join(calendar, [*scope, "service_id"])
-    return join_trips(calls, rated, scope).select(*scope, *_DEPARTURE_COLUMNS)
+    return join_trips(calls, rated, scope).select(*scope, *_departure_columns())
 
 
 def rated_trips(
@@ -59,7 +65,13 @@ def rated_trips(
 
 def counted_departures(calls: DataFrame, rated: DataFrame, scope: Scope = ()) -> DataFrame:
     """``scheduled_departures`` for aggregating: a call is not multiplied but carries ``copies``."""
-    return join_trips(calls, rated, scope).select(*scope, *_DEPARTURE_COLUMNS, COPIES)
+    return join_trips(calls, rated, scope).select(*scope, *_departure_columns(), COPIES)
+
+
+def with_known_time(departures: DataFrame) -> DataFrame:
+    """The departures that have a stop and a readable time."""
+    parsed = with_column_once(departures, "departure_seconds", F.col("departure_seconds"))
+    return parsed.dropna(subset=["stop_id", "departure_seconds"])
 
 
 def departures_by_route(departures: DataFrame, scope: Scope = ()) -> DataFrame:

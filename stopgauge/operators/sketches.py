@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 # 2**13 registers estimate a distinct count with a standard error of about 1.2%.
 HLL_LOG_REGISTERS = 13
 
+# Keeping the 2**12 smallest hashes counts exactly up to that many values, and with a standard error
+# of 1.6% beyond. The estimate does not depend on the order in which sketches are merged.
+THETA_LOG_ENTRIES = 12
+
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 1000
 
@@ -23,14 +27,15 @@ def approx_trips_by_area(calls: DataFrame, assignments: DataFrame) -> DataFrame:
         AS (level, area_code)"""
     areas = assignments.selectExpr("stop_id", levels).dropna().distinct()
     # The id is hashed first because the sketch would skip an empty string.
-    trips = F.hll_sketch_agg(F.xxhash64("trip_id"), HLL_LOG_REGISTERS)
+    trips = F.theta_sketch_agg(F.xxhash64("trip_id"), THETA_LOG_ENTRIES)
+    merged = F.theta_union_agg("trips", THETA_LOG_ENTRIES)
     return (
         calls.dropna(subset=["trip_id", "stop_id"])
         .groupBy("stop_id")
         .agg(trips.alias("trips"))
         .join(areas, "stop_id")
         .groupBy("level", "area_code")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("trips")).alias("approx_trips"))
+        .agg(F.theta_sketch_estimate(merged).alias("approx_trips"))
     )
 
 

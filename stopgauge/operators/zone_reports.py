@@ -14,7 +14,7 @@ from stopgauge.functions.sphere import METRES_PER_DEGREE
 from stopgauge.operators.calls import OrderedCalls, pattern_calls, stop_patterns
 from stopgauge.operators.containment import AreaIndex
 from stopgauge.operators.graph import connected_components, with_component_totals
-from stopgauge.operators.service import WEEKLY, join_trips, service_by_group
+from stopgauge.operators.service import WEEKLY, join_trips, service_by_group, with_known_time
 from stopgauge.operators.staging import ROUTE_CATEGORIES
 from stopgauge.operators.topology import zone_neighbours
 from stopgauge.sources.schemas import POPULATION
@@ -136,9 +136,10 @@ def zone_hourly_profile(departures: DataFrame, codes: DataFrame) -> DataFrame:
     hour = F.expr(f"int(departure_seconds DIV {SECONDS_PER_HOUR} % {HOURS_PER_DAY}) AS clock_hour")
     zone_total = F.sum(to_hundredths(WEEKLY)).over(Window.partitionBy("buurtcode"))
     return (
-        departures.groupBy("stop_id", hour)
+        with_known_time(departures)
+        .groupBy("stop_id", hour)
         .agg(exact_sum("days_per_week", times=COPIES).alias(WEEKLY))
-        .where(F.col("clock_hour").isNotNull() & (F.col(WEEKLY) > 0))
+        .where(F.col(WEEKLY) > 0)
         .join(codes, "stop_id")
         .groupBy("buurtcode", "clock_hour")
         .agg(exact_sum(WEEKLY).alias(WEEKLY))

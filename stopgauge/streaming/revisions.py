@@ -1,8 +1,8 @@
 """Streams of trip revisions.
 
 A revision may come days late or many times, and none may be dropped or counted twice. These streams
-therefore set no watermark, and their state keeps every revision id. That state is spread by id;
-give it the RocksDB state store once it outgrows the executors' memory.
+therefore set no watermark, and their state keeps every revision id. That state is spread by id and
+kept in RocksDB, so it is not limited by the executors' memory.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stopgauge.operators.revisions import DELETE, UPSERT, is_usable, winning_revision
+from stopgauge.session import temporary_settings
 from stopgauge.sources.keyed_table import KeyedTable
 from stopgauge.sources.namespace import Namespace
 from stopgauge.streaming.inbox import Inbox
@@ -19,6 +20,14 @@ REVISION_ACTIVITY = "revision_activity"
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def trip_state(revisions: DataFrame) -> DataFrame:
     """Each revised trip's winning revision and number of revisions, from a table or a stream.
@@ -77,4 +86,8 @@ def _upsert(inbox: Inbox, stream: DataFrame, table: KeyedTable) -> StreamingQuer
             changed.write.format("noop").mode("append").save()
         table.replace_keys(changed, batch_id=batch_id)
 
-    return inbox.start(table.name, stream, table.namespace, store)
+    # A stream keeps the settings that it first started with. Every batch commits every partition
+    # of the state, so there is one per core rather than as many as a large batch job shuffles to.
+    cores = stream.sparkSession.sparkContext.defaultParallelism
+    with temporary_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": str(cores), **STATE_STORE}):
+        return inbox.start(table.name, stream, table.namespace, store)

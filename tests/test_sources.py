@@ -8,6 +8,7 @@ import pytest
 
 from stopgauge.errors import MalformedFileError, MissingTableError
 from stopgauge.plans import ingest
+from stopgauge.session import temporary_settings
 from stopgauge.sources import archives
 from stopgauge.sources.csv_folder import read_text_table, readable_errors
 from stopgauge.sources.geopackage import read_boundaries, read_geopackage_files
@@ -22,11 +23,8 @@ BROKEN = ["two\nlines", "cr\r\nlf", "lone\rreturn", "ends\r", "\n", 'a\n\n"b"\r\
 
 @pytest.fixture
 def tiny_splits(spark):
-    setting = "spark.sql.files.maxPartitionBytes"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, 700)
-    yield
-    spark.conf.set(setting, before)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        yield
 
 
 @pytest.mark.parametrize("values", [AWKWARD, AWKWARD + BROKEN], ids=["single lines", "line breaks"])
