@@ -52,6 +52,15 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def lookup(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own key with rows among which that key may be hot.
+
+    Spark splits an oversized join partition only if both sides were shuffled for the join. An
+    aggregate is already partitioned by its key and would not be, so it is rebalanced.
+    """
+    return aggregate.hint("rebalance")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner or left-sided join on equally named columns, in which null equals null."""
     renamed = {column: f"right_{column}" for column in on}

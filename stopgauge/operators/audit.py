@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopgauge.frames import COPIES, count_copies
+from stopgauge.frames import COPIES, count_copies, lookup
 from stopgauge.functions.measures import exact_sum
 from stopgauge.functions.parsing import compact_date, is_missing
 from stopgauge.operators.service import departures_by_route, join_trips
@@ -25,7 +25,7 @@ def call_funnel(
     """
 
     def flagged(rows: DataFrame, key: str, flag: str) -> DataFrame:
-        return rows.selectExpr(key, f"true AS {flag}").distinct()
+        return lookup(rows.selectExpr(key, f"true AS {flag}").distinct())
 
     known_trips = (
         trips.join(flagged(calendar, "service_id", "runs"), "service_id", "left")
@@ -45,7 +45,7 @@ def call_funnel(
         .otherwise("reported")
     )
     return (
-        join_trips(stop_times, known_trips.hint("rebalance"), how="left")
+        join_trips(stop_times, lookup(known_trips), how="left")
         .groupBy("stop_id", lost_early.alias("fate"))
         .count()
         .join(flagged(stops, "stop_id", "boards"), "stop_id", "left")
@@ -90,7 +90,7 @@ def weekly_rate_bias(departures: DataFrame, calendar_dates: DataFrame) -> DataFr
     period = services.select(F.datediff(F.max("last"), F.min("first")) + 1).scalar()
     return (
         count_copies(departures.dropna(subset="stop_id"), "stop_id", "service_id", "days_per_week")
-        .join(services, "service_id", "left")
+        .join(lookup(services), "service_id", "left")
         .groupBy("stop_id")
         .agg(
             exact_sum("days_per_week", times=COPIES).alias("reported_per_week"),

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopgauge.frames import lookup
 from stopgauge.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 EDGES_PER_TASK = 250_000
@@ -48,13 +49,9 @@ def connected_components(
 
 
 def with_component_totals(labelled: DataFrame, **totals: Column) -> DataFrame:
-    """Add aggregates over each row's ``component``.
-
-    One component often holds most rows. Spark splits such a key only if both sides of the join are
-    shuffled for it, which the rebalancing of the totals brings about.
-    """
+    """Add aggregates over each row's ``component``, one of which often holds most rows."""
     named = [total.alias(name) for name, total in totals.items()]
-    return labelled.join(labelled.groupBy("component").agg(*named).hint("rebalance"), "component")
+    return labelled.join(lookup(labelled.groupBy("component").agg(*named)), "component")
 
 
 def _to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +81,7 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
     above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
     return (
-        links.join(above, "parent", "left")
+        links.join(lookup(above), "parent", "left")
         .selectExpr("node", "coalesce(grandparent, parent) AS parent")
         .distinct()
     )
@@ -148,7 +145,7 @@ def _weighted_links(edges: DataFrame, damping: float, edges_per_task: int) -> tu
         F.sum("count").alias("total"),
         F.expr(f"int(1 + count_if(count > 0) DIV {edges_per_task}) AS salts"),
     )
-    to_others = weights.join(nodes.hint("rebalance"), "src").selectExpr(
+    to_others = weights.join(lookup(nodes), "src").selectExpr(
         "src AS node", "dst", f"{damping!r}D * count / total AS share", "salts"
     )
     to_itself = nodes.selectExpr("src AS node", "src AS dst", "0D AS share", "salts")

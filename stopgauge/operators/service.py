@@ -10,7 +10,7 @@ pass through one join, and every sum over them is pre-aggregated before it is sh
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopgauge.frames import COPIES, Scope, count_copies, with_column_once
+from stopgauge.frames import COPIES, Scope, count_copies, lookup, with_column_once
 from stopgauge.functions.measures import exact_sum, from_hundredths, to_hundredths
 from stopgauge.functions.parsing import service_seconds
 from stopgauge.sources.schemas import ZONE_COLUMNS
@@ -45,7 +45,7 @@ def scheduled_departures(
     A call that lacks any of those drops out, and repeated trips and routes multiply it. Stops are
     not consulted, so calls at stations and unknown stops stay.
     """
-    rated = trips.join(routes, [*scope, "route_id"]).join(calendar, [*scope, "service_id"])
+    rated = trips.join(routes, [*scope, "route_id"]).join(lookup(calendar), [*scope, "service_id"])
     return join_trips(calls, rated, scope).select(*scope, *_departure_columns())
 
 
@@ -58,7 +58,7 @@ def rated_trips(
     copies = F.col("trip_copies") * F.col("route_copies")
     return (
         trips.join(routes, [*scope, "route_id"])
-        .join(calendar, [*scope, "service_id"])
+        .join(lookup(calendar), [*scope, "service_id"])
         .select(*scope, "trip_id", *_TRIP_COLUMNS, copies.alias(COPIES))
     )
 
@@ -108,7 +108,7 @@ def service_by_stop(facts: DataFrame, stops: DataFrame, scope: Scope = ()) -> Da
     )
     return (
         stops.select(*scope, "stop_id", "stop_name", "stop_latitude", "stop_longitude")
-        .join(totals, [*scope, "stop_id"], "left")
+        .join(lookup(totals), [*scope, "stop_id"], "left")
         .fillna(0, [WEEKLY, "routes_serving_stop"])
     )
 

@@ -3,13 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopgauge.frames import (
-    COPIES,
-    count_copies,
-    expand_copies,
-    join_null_safe,
-    with_column_once,
-)
+from stopgauge.frames import COPIES, count_copies, expand_copies, join_null_safe, lookup, with_column_once
 from stopgauge.functions.outlines import area_and_centroid, outline_counts, square
 from stopgauge.functions.parsing import decimal_number, is_missing, whole_number
 from stopgauge.functions.projection import GRID_SRID, project_outline, projection_steps
@@ -158,7 +152,7 @@ def unassigned_stops(stop_service: DataFrame, raw_zones: DataFrame) -> DataFrame
         .otherwise("outside")
     )
     return (
-        stop_service.join(found, position, "left")
+        stop_service.join(lookup(found), position, "left")
         .where("assigned IS NOT TRUE")
         .select("stop_id", *position, WEEKLY, reason.alias("reason"))
     )

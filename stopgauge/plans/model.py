@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopgauge.frames import Scope
+from stopgauge.frames import Scope, lookup
 from stopgauge.operators import service, staging, zones
 from stopgauge.operators.containment import AreaIndex
 from stopgauge.session import side_by_side
@@ -118,7 +118,7 @@ class ServiceModel:
         """Each stop row with its weekly departures. Routes are not counted just for this."""
         if self._given & {FACTS, STOP_SERVICE}:
             return self[STOP_SERVICE]
-        return self[STOPS].join(self.weekly, "stop_id", "left").fillna(0, [service.WEEKLY])
+        return self[STOPS].join(lookup(self.weekly), "stop_id", "left").fillna(0, [service.WEEKLY])
 
     @cached_property
     def zone_index(self) -> AreaIndex:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from stopgauge.frames import join_null_safe
+from stopgauge.frames import join_null_safe, lookup
 from stopgauge.operators import revisions as changes
 from stopgauge.operators.service import departure_facts
 from stopgauge.plans.findings import warn_of
@@ -47,7 +47,8 @@ def refresh_facts(raw: Tables, revisions: DataFrame, target: Namespace) -> DataF
         lambda: target.draft(STORED_TRIPS, changes.apply_revisions(trips, pending)),
     )
 
-    model[TRIPS] = merged.rows.join(affected.select("service_id").distinct(), "service_id", "left_semi")
+    services = lookup(affected.select("service_id").distinct())
+    model[TRIPS] = merged.rows.join(services, "service_id", "left_semi")
     recounted = departure_facts(join_null_safe(model.departures, affected, affected.columns, "left_semi"))
     stale = join_null_safe(facts, affected, affected.columns, "left_semi")
     target.replace(FACT_CHANGES, changes.fact_changes(stale, recounted))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopgauge.frames import spread
+from stopgauge.frames import lookup, spread
 from stopgauge.operators import zone_reports
 from stopgauge.operators.calls import order_stops
 from stopgauge.operators.staging import clean_zones
@@ -63,7 +63,7 @@ def zone_trips_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def direct_zone_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly journeys from one neighbourhood to another without a change."""
     model = ServiceModel.of_folder(spark, data_dir)
-    journeys = zone_reports.journeys_per_trip(model[TRIPS].join(model[CALENDAR], "service_id"))
+    journeys = zone_reports.journeys_per_trip(model[TRIPS].join(lookup(model[CALENDAR]), "service_id"))
     calls = order_stops(model.raw["stop_times"])
     return zone_reports.direct_zone_connections(calls, journeys, model.stop_codes)
 

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from stopgauge.frames import lookup
 from stopgauge.queries import geometry, network, warehouse, zones
+from stopgauge.session import temporary_settings
 
 
 @pytest.fixture
@@ -53,3 +55,17 @@ def test_legs_take_one_shuffle_and_one_sort(plan_of):
 
 def test_top_stops_are_cut_down_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(zones.top_stops_by_municipality))
+
+
+def test_a_hot_key_is_split_when_it_meets_a_lookup_too_large_to_broadcast(spark, capsys):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    rows = spark.range(50_000).selectExpr("if(id % 10 = 0, id, 0) AS key", "xxhash64(id) AS value")
+    with temporary_settings(spark, as_if_large):
+        joined = rows.join(lookup(rows.groupBy("key").count()), "key")
+        assert joined.toArrow().num_rows == 50_000
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
