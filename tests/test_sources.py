@@ -46,6 +46,11 @@ def test_records_are_rejoined_across_splits(spark, tmp_path, tiny_splits):
     assert_same_rows(read_text_table(spark, str(tmp_path / "t.txt")), rows)
 
 
+def test_a_quote_inside_an_unquoted_value_is_text(spark, tmp_path):
+    path = write_files(tmp_path, {"t.txt": b'a,b\n1,5" disk\n"2",3" disk\n'}) + "/t.txt"
+    assert_same_rows(read_text_table(spark, path), [("1", '5" disk'), ("2", '3" disk')])
+
+
 def test_each_file_binds_by_its_own_header(spark, tmp_path):
     files = {"t/1.csv": b"a,b\n1,2\n", "t/2.csv": b"b,a,c\n4,3,5\n", "t/3.csv": b"a,b\n", "t/4.csv": b""}
     table = read_text_table(spark, write_files(tmp_path, files) + "/t")
@@ -59,7 +64,7 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
         (b"a,b\n1,2\nshort\n", "expected 2 .* short"),
         (b'a,b\n"x\ny",2\n1,2,3\n', "expected 2 .* 1,2,3"),
         (b'a,b\n1,"open\n3,4\n', "expected 2 .*open"),
-        (b'a,b\n1,5" disk\n2,3" disk\n', "expected 2 .*disk"),
+        (b'a,b\n"x\ny",2\n1,5" disk\n2,3" disk\n', "expected 2 .*disk"),
         (b"a,b\n\xff,2\n", "not UTF-8"),
         (b"a,A\n1,2\n", "distinct names"),
         (b"", "no header"),
