@@ -133,6 +133,12 @@ class Commands:
         """Merge a Parquet table of trip revisions into the loaded trips."""
         revisions.merge_trip_revisions(self._delivered("trip_revisions"), self.raw)
 
+    def refresh_facts(self) -> None:
+        """Merge trip revisions, update the published facts and rebuild the two reports."""
+        raw, target = self.raw, self._namespace("warehouse")
+        revisions.refresh_facts(self._delivered("trip_revisions"), raw, target)
+        build.build_warehouse(raw, target, select=STOP_SERVICE)
+
     def stream(self) -> None:
         """Keep a table current from Parquet files that arrive in a folder."""
         inbox = Inbox(self.args.path, interval=self.args.interval)
@@ -198,6 +204,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.accept_archives, "path")
     command(Commands.update_feeds, "path")
     command(Commands.merge_revisions, "path")
+    command(Commands.refresh_facts, "path")
     stream = command(Commands.stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("path")

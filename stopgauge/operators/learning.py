@@ -20,7 +20,7 @@ from stopgauge.operators.zones import measure_zones
 from stopgauge.session import side_by_side
 from stopgauge.sources.scratch import materialize, materialize_counted, materialize_measured
 
-TRAINING_ROWS_PER_TASK = 100_000
+TRAINING_ROWS_PER_TASK = 10_000
 DEFAULT_CATEGORY = "bus"
 
 _FALLBACK_LABEL = float(ROUTE_CATEGORIES.index(DEFAULT_CATEGORY))
@@ -66,9 +66,7 @@ def cluster_zone_profiles(hourly: DataFrame, clusters: int = 4, restarts: int =
     """
     hours = range(HOURS_PER_DAY)
     shares = ", ".join(f"sum(if(clock_hour = {hour}, share, 0D))" for hour in hours)
-    zones, count = materialize_counted(
-        hourly.groupBy("buurtcode").agg(F.expr(f"array({shares}) AS profile")), "profiles"
-    )
+    zones = materialize(hourly.groupBy("buurtcode").agg(F.expr(f"array({shares}) AS profile")), "profiles")
     points, distinct = materialize_counted(
         zones.groupBy("profile").agg(F.count("*").alias("weight"), F.min("buurtcode").alias("code")),
         "points",
@@ -77,7 +75,10 @@ def cluster_zone_profiles(hourly: DataFrame, clusters: int = 4, restarts: int =
         labelled = points.withColumn("prediction", F.col("code"))
     else:
         points = points.withColumn("features", array_to_vector(F.col("profile")))
-        labelled = _best_k_means(_in_fixed_order(points, "code", count), clusters, restarts).transform(points)
+        fitted = _best_k_means(_in_fixed_order(points, "code", distinct), clusters, restarts)
+        labelled = fitted.transform(points)
+
+    # There is one centre per cluster, so they are safe to broadcast.
     mean = ", ".join(f"sum(profile[{hour}] * weight) / sum(weight)" for hour in hours)
     centres = labelled.groupBy("prediction").agg(
         F.min("code").alias("cluster_id"), F.expr(f"array({mean}) AS centre")
@@ -160,7 +161,7 @@ def infer_route_category(behaviour: DataFrame, known: DataFrame, folds: int = 4)
     the others. No route sees its own label, so a disagreement is a real reason to doubt that label.
     """
     routes, count = materialize_counted(
-        behaviour.join(known, "route_id").withColumn("fold", F.pmod(F.hash("route_id"), folds)),
+        behaviour.join(known, "route_id").withColumn("fold", F.pmod(F.xxhash64("route_id"), folds)),
         "routes",
     )
     label = F.array_position(F.lit(list(ROUTE_CATEGORIES)), F.col("known_category")) - 1.0

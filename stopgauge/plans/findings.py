@@ -8,7 +8,7 @@ from stopgauge.sources.namespace import Namespace
 
 log = logging.getLogger(__name__)
 
-LOGGED_FINDINGS = 20
+LOGGED_FINDINGS = 100
 
 
 def record_findings(target: Namespace, name: str, findings: DataFrame) -> int:

@@ -4,56 +4,55 @@ from pyspark.sql import DataFrame
 
 from stopgauge.frames import join_null_safe, lookup
 from stopgauge.operators import revisions as changes
-from stopgauge.operators.service import departure_facts
+from stopgauge.operators.service import departure_facts, departures_by_route
 from stopgauge.plans.findings import warn_of
 from stopgauge.plans.model import CALLS, FACTS, TRIPS, ServiceModel
 from stopgauge.session import run_together
 from stopgauge.sources.keyed_table import KeyedTable
 from stopgauge.sources.namespace import Namespace
-from stopgauge.sources.scratch import materialize
-from stopgauge.sources.tables import Tables
+from stopgauge.sources.scratch import materialize, release
 
-STORED_TRIPS = "trips"
 WINNING_REVISIONS = "winning_revisions"
 UNUSABLE_REVISIONS = "unusable_revisions"
 FACT_CHANGES = "last_fact_changes"
 
 
-def merge_trip_revisions(revisions: DataFrame, target: Namespace) -> DataFrame:
-    """Merge upserts and deletes into the table ``trips`` of ``target``, and return it.
+def merge_trip_revisions(revisions: DataFrame, raw: Namespace) -> DataFrame:
+    """Merge upserts and deletes into the raw table ``trips``, and return it.
 
     Merging the same revisions again changes nothing, and until the merged table is whole, readers
     see the earlier one.
     """
-    winners = _record_winners(revisions, target)
-    target.replace(STORED_TRIPS, changes.apply_revisions(target[STORED_TRIPS], winners))
-    return target[STORED_TRIPS]
+    raw.replace("trips", changes.apply_revisions(raw["trips"], _record_winners(revisions, raw)))
+    return raw["trips"]
 
 
-def refresh_facts(raw: Tables, revisions: DataFrame, target: Namespace) -> DataFrame:
-    """Merge revisions into the stored trips and the facts built from them; return the changed facts.
+def refresh_facts(revisions: DataFrame, raw: Namespace, target: Namespace) -> DataFrame:
+    """``merge_trip_revisions`` that also updates the facts in ``target``; returns those that changed.
 
     Only the stops and services that a newly revised trip served before or serves now are counted
     again. Counting them again, rather than adding differences, keeps ``distinct_routes`` exact and
     makes the job safe to repeat. The trips are published last, so after a stop the same revisions
     are still pending.
     """
-    trips, facts = target[STORED_TRIPS], target[FACTS]
-    pending = changes.pending_revisions(trips, _record_winners(revisions, target))
-    model = ServiceModel(raw)
+    model, trips, facts = ServiceModel(raw), raw["trips"], target[FACTS]
+    pending = changes.pending_revisions(trips, _record_winners(revisions, raw))
     affected, merged = run_together(
-        target.spark,
+        raw.spark,
         lambda: materialize(changes.affected_facts(model[CALLS], trips, pending), "affected"),
-        lambda: target.draft(STORED_TRIPS, changes.apply_revisions(trips, pending)),
+        lambda: raw.draft("trips", changes.apply_revisions(trips, pending)),
     )
 
+    def only_affected(rows: DataFrame) -> DataFrame:
+        return join_null_safe(rows, affected, affected.columns, "left_semi")
+
     services = lookup(affected.select("service_id").distinct())
     model[TRIPS] = merged.rows.join(services, "service_id", "left_semi")
-    recounted = departure_facts(join_null_safe(model.departures, affected, affected.columns, "left_semi"))
-    stale = join_null_safe(facts, affected, affected.columns, "left_semi")
-    target.replace(FACT_CHANGES, changes.fact_changes(stale, recounted))
+    recounted = departure_facts(only_affected(departures_by_route(model.departures)))
+    target.replace(FACT_CHANGES, changes.fact_changes(only_affected(facts), recounted))
     target.replace(FACTS, changes.apply_fact_changes(facts, target[FACT_CHANGES]))
-    target.publish(merged)
+    raw.publish(merged)
+    release(affected)
     return target[FACT_CHANGES]
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopgauge.plans import feeds, revisions
-from stopgauge.plans.model import FACTS, ServiceModel
+from stopgauge.plans.ingest import link_raw_tables
+from stopgauge.plans.model import DERIVED, FACTS, STAGED, ServiceModel
 from stopgauge.sources.namespace import Namespace
-from stopgauge.sources.schemas import SCHEMAS
 from stopgauge.sources.tables import ParquetFolder
 
 
@@ -39,22 +39,17 @@ def feed_stop_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.feed_stop_changes(ParquetFolder(spark, data_dir)["feed_archives"])
 
 
-def _with_stored_trips(raw: ParquetFolder) -> Namespace:
-    """A namespace whose ``trips`` start as the folder's. Merging never touches those files."""
-    target = Namespace.scratch(raw.spark, "revised")
-    target.link(revisions.STORED_TRIPS, raw.path("trips"), SCHEMAS["trips"])
-    return target
-
-
 def merge_trip_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips after all delivered upserts and deletes."""
-    raw = ParquetFolder(spark, data_dir)
-    return revisions.merge_trip_revisions(raw["trip_revisions"], _with_stored_trips(raw))
+    folder = ParquetFolder(spark, data_dir)
+    raw = link_raw_tables(folder, Namespace.scratch(spark, "raw"), ["trips"])
+    return revisions.merge_trip_revisions(folder["trip_revisions"], raw)
 
 
 def refresh_facts_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts and update them for the revised trips; the facts that changed."""
-    raw = ParquetFolder(spark, data_dir)
-    target = _with_stored_trips(raw)
+    folder, target = ParquetFolder(spark, data_dir), Namespace.scratch(spark, "warehouse")
+    sources = [STAGED[name].source for name in DERIVED[FACTS]]
+    raw = link_raw_tables(folder, Namespace.scratch(spark, "raw"), sources)
     target.replace(FACTS, ServiceModel(raw)[FACTS])
-    return revisions.refresh_facts(raw, raw["trip_revisions"], target).drop("days_per_week")
+    return revisions.refresh_facts(folder["trip_revisions"], raw, target).drop("days_per_week")

@@ -82,16 +82,21 @@ class Namespace:
         return name in self._receipts
 
     def __getitem__(self, name: str) -> DataFrame:
-        self.receipt(name)
+        self.require(name)
         return self.spark.table(self.qualified(name))
 
     def qualified(self, name: str) -> str:
         """The name by which SQL finds the relation."""
         return f"`{self.name}`.`{_identifier(name)}`"
 
-    def receipt(self, name: str) -> Receipt:
+    def require(self, name: str) -> None:
+        """Raise ``MissingTableError`` unless something was published under the name."""
         if name not in self:
             raise MissingTableError(f"there is no table {name} in namespace {self.name}")
+
+    def receipt(self, name: str) -> Receipt:
+        """What was last published under the name."""
+        self.require(name)
         return self._receipts[name]
 
     def draft(self, name: str, rows: DataFrame) -> Draft:

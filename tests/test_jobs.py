@@ -122,3 +122,27 @@ def test_the_command_line_signals_failure_by_its_exit_status(spark, delivery, tm
     assert spark.table(f"cli_warehouse.{ZONE_SERVICE}").count() == 6
     assert run("load-folder", delivery) == 0
     assert run("reconcile") == 1
+
+
+def test_the_command_line_takes_deliveries(spark, delivery, tmp_path):
+    def run(*arguments: str) -> None:
+        assert cli.main(["--store", str(tmp_path / "store"), "--prefix", "more_", *arguments]) == 0
+
+    sent = builders.march(1)
+    tables = {
+        "feed_archives": [builders.delivery(1, "operator", 1, builders.sound_feed())],
+        "trip_revisions": [(1, "T0", None, None, None, None, "delete", sent, sent)],
+    }
+    folder = builders.write_tables(tmp_path / "tables", tables)
+    run("load-folder", delivery)
+    run("load-squares", f"{delivery}/centres.csv")
+    run("build-unchecked")
+    run("refresh-facts", f"{folder}/trip_revisions.parquet")
+    run("update-feeds", f"{folder}/feed_archives.parquet")
+    run("stream", "trip-state", f"{folder}/trip_rev*")
+    totals = f"""SELECT
+        (SELECT sum(departures_per_week) FROM more_feeds.feed_{FACTS}),
+        (SELECT sum(departures_per_week) FROM more_warehouse.{ZONE_SERVICE}) AS revised,
+        (SELECT count_if(is_deleted) FROM more_live.trip_state) AS deleted"""
+    run("sql", totals, "--output", str(tmp_path / "totals"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "totals")), [(1440.96, 1440.96 - 4 * 5.28, 1)])

@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stopgauge.plans import feeds, revisions
+from stopgauge.plans.ingest import link_raw_tables
 from stopgauge.plans.model import FACTS, STOP_SERVICE, ServiceModel
 from stopgauge.sources.namespace import Namespace
+from stopgauge.sources.tables import ParquetFolder
 from stopgauge.streaming import calls as call_streams
 from stopgauge.streaming import revisions as revision_streams
 from stopgauge.streaming.feeds import stream_feed_service
@@ -81,9 +83,8 @@ def test_only_accepted_archives_are_published(spark, target):
     assert "bad_archive" in reasons[4]
 
 
-def test_revisions_merge_in_any_order_and_refresh_the_facts_exactly(spark, target):
-    raw = frames(spark, sound_feed())
-    target.replace(revisions.STORED_TRIPS, raw["trips"])
+def test_revisions_merge_in_any_order_and_refresh_the_facts_exactly(spark, tmp_path, raw, target):
+    link_raw_tables(ParquetFolder(spark, builders.write_tables(tmp_path, sound_feed())), raw)
     target.replace(FACTS, ServiceModel(raw)[FACTS])
     first = [
         revision(2, "T0", "delete", 5),
@@ -92,17 +93,17 @@ def test_revisions_merge_in_any_order_and_refresh_the_facts_exactly(spark, targe
         revision(5, None, "delete", 5),
         revision(6, "T2", "UPSERT", 5),
     ]
-    changes = revisions.refresh_facts(raw, frame(spark, "trip_revisions", first), target)
+    changes = revisions.refresh_facts(frame(spark, "trip_revisions", first), raw, target)
     # Four stops lose weekday buses and gain a Sunday train; one of them had Sunday trains before.
     assert_same_rows(changes.groupBy("change").count(), [("insert", 3), ("update", 5)])
 
     older = frame(spark, "trip_revisions", [revision(1, "T0", "upsert", 4, "B1", "week"), *first[1:4]])
-    assert revisions.refresh_facts(raw, older, target).isEmpty()
-    trips = revisions.merge_trip_revisions(older, target)
+    assert revisions.refresh_facts(older, raw, target).isEmpty()
+    trips = revisions.merge_trip_revisions(older, raw)
     assert_same_rows(trips.where("trip_id IN ('T0', 'T1')"), [("T1", "R2", "sun", None, None, 4)])
     assert trips.count() == 108
-    assert_same_rows(target[FACTS], ServiceModel(raw | {"trips": trips})[FACTS])
-    assert_same_rows(target[revisions.UNUSABLE_REVISIONS].select("revision_id"), [(5,), (6,)])
+    assert_same_rows(target[FACTS], ServiceModel(raw)[FACTS])
+    assert_same_rows(raw[revisions.UNUSABLE_REVISIONS].select("revision_id"), [(5,), (6,)])
 
 
 @contextmanager
