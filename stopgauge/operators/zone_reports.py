@@ -7,7 +7,7 @@ Departures are added up per stop before they meet it, so a hub reaches the join
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopgauge.frames import COPIES
+from stopgauge.frames import COPIES, lookup
 from stopgauge.functions.measures import exact_sum, to_hundredths
 from stopgauge.functions.parsing import SECONDS_PER_HOUR
 from stopgauge.functions.sphere import METRES_PER_DEGREE
@@ -165,8 +165,10 @@ def _sum_journeys(rows: DataFrame, *group: str) -> DataFrame:
 
 def zone_trips_per_week(calls: DataFrame, journeys: DataFrame, codes: DataFrame) -> DataFrame:
     """The journeys that serve each zone. One bus that calls at five stops there counts once."""
-    visits = calls.join(materialize(codes, "codes"), "stop_id").select("trip_id", "buurtcode").distinct()
-    return _sum_journeys(join_trips(visits, journeys), "buurtcode")
+    # Stored, the codes have a known size, and calls need no shuffle by stop if they are few. Visits
+    # are made distinct last, when they lie by trip anyway.
+    visits = join_trips(calls.join(materialize(codes, "codes"), "stop_id"), lookup(journeys))
+    return _sum_journeys(visits.select("buurtcode", *journeys.columns).distinct(), "buurtcode")
 
 
 def direct_zone_connections(calls: OrderedCalls, journeys: DataFrame, codes: DataFrame) -> DataFrame:
