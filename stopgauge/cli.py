@@ -173,6 +173,7 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The options of every subcommand. Their help texts are the docstrings of ``Commands``."""
     parser = argparse.ArgumentParser("stopgauge", description=__doc__)
     parser.add_argument("--store", help="folder under which all tables are kept")
     parser.add_argument("--prefix", default="", help="text to put before each namespace's name")
@@ -218,6 +219,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one subcommand, and return the exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("stopgauge").setLevel(logging.INFO)
