@@ -11,6 +11,7 @@ otherwise:
 """
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +54,13 @@ def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     return enclose(documents).join(findings, KEY, "left")
 
 
+def rewrite_text(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``operator`` returns, with its ``text`` and otherwise just their own columns."""
+    others = F.col("input").withField("text", F.lit("")).alias("input")
+    result = operator(enclose(documents).select(others, "input.doc_id", "input.text"))
+    return disclose(result, text=F.col("text"))
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and every other character as it is."""
     by_character = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopgauge.frames import with_column_once
-from stopgauge.llm.documents import WHITESPACE, disclose, enclose, input_text
+from stopgauge.llm.documents import WHITESPACE, disclose, enclose, input_text, rewrite_text
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -135,8 +135,9 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
 
 def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with their own columns and ``text`` cleaned."""
-    enclosed = enclose(documents).select("input", "input.doc_id", "input.text")
-    return disclose(assess_quality(enclosed, rules).where("kept"), text=F.col("clean_text"))
+    return rewrite_text(
+        documents, lambda rows: assess_quality(rows, rules).where("kept").withColumn("text", F.col("clean_text"))
+    )
 
 
 def _repeat_steps(width: int) -> dict[str, Column]:

@@ -3,15 +3,22 @@
 Reports give digests in place of long texts, so that two runs can be compared row by row.
 """
 
+import logging
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopgauge.llm.chat import format_conversations, read_windows
+from stopgauge.llm.decontamination import find_contamination
 from stopgauge.llm.line_dedup import remove_shared_lines
+from stopgauge.llm.near_dedup import group_near_duplicates
+from stopgauge.llm.pii import replace_personal_data
 from stopgauge.llm.quality import assess_quality
 from stopgauge.llm.secret_scan import scan_secrets
+from stopgauge.llm.shingles import Similarity
+from stopgauge.llm.substring_dedup import remove_repeated_substrings
 from stopgauge.llm.token_shards import read_token_shards, write_token_shards
 from stopgauge.llm.unigram import UnigramModel, decode_pieces, encode_pieces
 from stopgauge.sources.scratch import scratch_path
@@ -21,6 +28,10 @@ PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 GENERIC_SECRETS = ("assign", "access", "hex")
+SURROGATE_KEY_SETTING = "spark.stopgauge.surrogate.secret"
+TRIAL_KEY = b"trial"
+
+log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +94,89 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_shared_lines(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256"
     )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies by word pairs, and whether it is the one that stays."""
+    documents = read_table(spark, data_dir, "documents")
+    return group_near_duplicates(documents, Similarity(shingle_words=2)).select(
+        "doc_id", "n_shingles", "component_id", "kept"
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200 bytes that also occur elsewhere, and a digest of the rest."""
+    documents = read_table(spark, data_dir, "documents")
+    return remove_repeated_substrings(documents, keep_first=False).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in a passage of the benchmark, and of which items."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(documents, benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(concat_ws(',', items), 256) AS items_sha256",
+        "contaminated",
+        "n_near",
+    )
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Each document with surrogates in place of its personal data, and where they went.
+
+    Without ``key`` the session's setting is used. If that is unset too, a public trial key stands in,
+    with a warning: anyone could use it to test guesses of the real values.
+    """
+    key = key or spark.conf.get(SURROGATE_KEY_SETTING, "").encode()
+    if not key:
+        log.warning("%s is not set, so these surrogates are not fit for release", SURROGATE_KEY_SETTING)
+        key = TRIAL_KEY
+    return replace_personal_data(read_table(spark, data_dir, "documents"), key).selectExpr(
+        "doc_id",
+        "text",
+        "bigint(size(entities)) AS n_entities",
+        "concat_ws(',', transform(entities, e -> concat_ws(':', e.kind, e.start, e.end))) AS spans",
+    )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations; the size and digests of each one's turns and targets, read back.
+
+    A digest cannot be merged from parts, so this report, unlike the formatting, needs each
+    conversation's text in one row.
+    """
+    parts = read_windows(format_conversations(turns)).selectExpr(
+        "conv_id",
+        "size(turns) AS n_turns",
+        "length(formatted) AS n_chars",
+        r"""struct(
+            first_turn,
+            concat_ws('', transform(turns, t -> t.role || '\n' || t.text || '\n')) AS spoken,
+            concat_ws('', targets) AS target) AS part""",
+    )
+    return (
+        parts.groupBy("conv_id")
+        .agg(
+            F.sum("n_turns").alias("n_turns"),
+            F.sum("n_chars").alias("formatted_chars"),
+            F.sort_array(F.collect_list("part")).alias("parts"),
+        )
+        .selectExpr(
+            "conv_id",
+            "n_turns",
+            "sha2(concat_ws('', parts.spoken), 256) AS turns_sha256",
+            "bigint(length(concat_ws('', parts.target))) AS loss_chars",
+            "sha2(concat_ws('', parts.target), 256) AS loss_sha256",
+            "formatted_chars",
+            "bigint(size(parts)) AS n_windows",
+        )
+    )
