@@ -50,8 +50,11 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """Enclosed rows with the columns of ``findings``, which has at most one row for each ``KEY``."""
-    return enclose(documents).join(findings, KEY, "left")
+    """Enclosed rows with the columns of ``findings``, which has at most one row for each ``KEY``.
+
+    Findings grow with the corpus, so they are not broadcast however small their files are.
+    """
+    return enclose(documents).join(findings.hint("merge"), KEY, "left")
 
 
 def rewrite_text(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:

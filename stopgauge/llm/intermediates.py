@@ -10,9 +10,11 @@ from stopgauge.sources.scratch import materialize, materialize_measured
 
 MAX_BROADCAST_BYTES = 32 << 20
 
-# A shuffle of a corpus is as large as the corpus. Once its result is stored nothing reads its files
-# again, so Spark may free them at once rather than at some later garbage collection.
 _WHILE_STORING = {
+    # Tables that grow with the corpus compress so well that file sizes must not decide on a broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # A shuffle of a corpus is as large as the corpus. Once its result is stored nothing reads its files
+    # again, so Spark may free them at once rather than at some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
