@@ -9,6 +9,14 @@ class MissingTableError(StopgaugeError, LookupError):
     """A job needs a table that was never loaded or built."""
 
 
+class MissingColumnError(StopgaugeError, LookupError):
+    """A raw table lacks a column that staging reads."""
+
+
+class CoordinateSystemError(StopgaugeError):
+    """A map is not in the coordinate system in which stops are placed."""
+
+
 class MalformedFileError(StopgaugeError):
     """A delivered file cannot be read as a table."""
 

@@ -29,42 +29,53 @@ class KeyedTable:
     max_batches: int = MAX_BATCHES
 
     @property
-    def _changes(self) -> str:
+    def changes(self) -> str:
         return f"{self.name}_changes"
 
     def exists(self) -> bool:
         return self.name in self.namespace
 
     def has_batch(self, batch_id: int) -> bool:
-        return self.namespace.has_batch(self._changes, batch_id)
+        return self.namespace.has_batch(self.changes, batch_id)
 
     def read(self) -> DataFrame:
         return self.namespace[self.name]
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows of just these keys. If ``keys`` is broadcast, no other rows are shuffled."""
+        changes = join_null_safe(self.namespace[self.changes], keys, self.key, "left_semi")
+        latest = changes.groupBy(*self.key).agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+        rows = join_null_safe(changes, latest, latest.columns, "left_semi")
+        return rows.where(~F.col(_PLACEHOLDER)).drop(_PLACEHOLDER, BATCH_COLUMN)
+
+    def last_batch(self) -> int:
+        """The id of the newest batch, or -1."""
+        return max(self.namespace.batch_ids(self.changes), default=-1)
+
     def replace_keys(
-        self, rows: DataFrame, *, keys: DataFrame | None = None, batch_id: int | None = None
+        self, rows: DataFrame, *, keys: DataFrame | None = None, batch_id: int | None = None, whole: bool = False
     ) -> None:
         """Let ``rows`` take the place of all stored rows with their keys. Null is a key too.
 
         ``keys`` lists further keys to replace; those without new rows end up with none. A stream
-        passes its ``batch_id``, so that a replayed batch is ignored.
+        passes its ``batch_id``, so that a replayed batch is ignored. ``whole`` replaces every key.
         """
-        batches = self.namespace.batch_ids(self._changes)
+        batches = self.namespace.batch_ids(self.changes)
         if batch_id is None:
-            batch_id = batches[-1] + 1 if batches else 0
+            batch_id = self.last_batch() + 1
         changes = rows.withColumn(_PLACEHOLDER, F.lit(False))
         if keys is not None:
             placeholders = keys.select(*self.key, F.lit(True).alias(_PLACEHOLDER))
             changes = changes.unionByName(placeholders, allowMissingColumns=True)
-        compact = len(batches) >= self.max_batches and self.exists()
+        compact = not whole and len(batches) >= self.max_batches and self.exists()
         if compact:
             kept = join_null_safe(self.read(), changes.select(*self.key), self.key, "left_anti")
             changes = changes.unionByName(kept.withColumn(_PLACEHOLDER, F.lit(False)))
-        self.namespace.append(self._changes, changes, batch_id, whole=compact)
+        self.namespace.append(self.changes, changes, batch_id, whole=whole or compact)
         self.namespace.create_view(self.name, self._latest_rows_sql(rows.columns))
 
     def _latest_rows_sql(self, columns: list[str]) -> str:
-        changes = self.namespace.qualified(self._changes)
+        changes = self.namespace.qualified(self.changes)
         key = ", ".join(f"`{column}`" for column in self.key)
         same = " AND ".join(f"c.`{name}` <=> latest.`{name}`" for name in (*self.key, BATCH_COLUMN))
         return f"""

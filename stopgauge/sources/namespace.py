@@ -14,11 +14,13 @@ writer at a time.
 from __future__ import annotations
 
 import atexit
+import hashlib
 import json
 import logging
 import re
 import uuid
 from dataclasses import asdict, dataclass, field
+from graphlib import TopologicalSorter
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -35,11 +37,15 @@ BATCH_COLUMN = "batch_id"
 
 _RECEIPT = "_receipt.json"
 _BATCH_MARKER = "_SUCCESS"
+_READERS = "_readers"
 
 
 @dataclass(frozen=True)
 class Receipt:
-    """What was published under a name: a table's ``columns`` and ``path``, or a view's ``query``."""
+    """What was published under a name: a table's ``columns`` and ``path``, or a view's ``query``.
+
+    A view has a ``path`` too if it is tied to one stored version of a table.
+    """
 
     columns: str | None = None
     path: str | None = None
@@ -78,6 +84,11 @@ class Namespace:
             atexit.register(_drop_scratch_database, name)
         return cls(spark, name, scratch_path(spark, label))
 
+    @classmethod
+    def in_warehouse(cls, spark: SparkSession, name: str) -> Namespace:
+        """A lasting namespace in the session's warehouse folder."""
+        return cls(spark, name, f"{spark.conf.get('spark.sql.warehouse.dir')}/{_identifier(name)}.db")
+
     def __contains__(self, name: str) -> bool:
         return name in self._receipts
 
@@ -123,9 +134,22 @@ class Namespace:
         receipt = Receipt(columns, StoragePath(self.spark, path).uri)
         self._finish(name, self._new_version(name), receipt)
 
-    def create_view(self, name: str, query: str) -> None:
-        """Publish a SQL query as a view."""
-        receipt = Receipt(query=query)
+    def create_view(
+        self, name: str, query: str, reading: tuple[Namespace, str] | None = None, **notes: Any
+    ) -> None:
+        """Publish a SQL query as a view, and record ``notes`` with it.
+
+        ``reading`` names a namespace and a table whose current files the query needs. That namespace
+        will not list them as superseded for as long as the view stands.
+        """
+        path = None
+        if reading:
+            source, table = reading
+            path = source.receipt(table).path
+            notice = source.folder / _READERS / hashlib.sha256(self.folder.uri.encode()).hexdigest()
+            if not notice.exists():
+                notice.write_text(self.folder.uri)
+        receipt = Receipt(path=path, query=query, notes=notes)
         if self._receipts.get(name) != receipt:
             self._finish(name, self._new_version(name), receipt)
 
@@ -160,16 +184,14 @@ class Namespace:
         kind = "whole" if whole else "part"
         path = f"{receipt.path}/{batch_id:012d}-{kind}-{uuid.uuid4().hex[:6]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        earlier = self.batch_ids(name)
-        self._add_partitions(name, {batch_id: path})
-        if whole and earlier:
-            partitions = ", ".join(f"PARTITION ({BATCH_COLUMN} = {old})" for old in earlier)
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {partitions}")
-            self._batches[name] = {batch_id: path}
+        self._set_partitions(name, {**({} if whole else self._batches[name]), batch_id: path})
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that no published table reads: earlier versions and abandoned writes."""
+        """Data folders that no published table or view reads: earlier versions and abandoned writes."""
         live = {receipt.path for receipt in self._receipts.values()}
+        for notice in self.folder.glob(f"{_READERS}/*"):
+            reader = StoragePath(self.spark, (self.folder / notice).read_text())
+            live.update(receipt.path for receipt in _newest_receipts(reader).values())
         live.update(path for batches in self._batches.values() for path in batches.values())
         written = self.folder.glob("*/v*/{_SUCCESS,_temporary}")
         written += self.folder.glob("*/v*/*/{_SUCCESS,_temporary}")
@@ -187,12 +209,12 @@ class Namespace:
 
     def _attach_finished(self) -> None:
         """Bring the catalog in line with the newest finished version of everything in storage."""
-        newest = {found.split("/")[0]: found for found in self.folder.glob(f"*/v*/{_RECEIPT}")}
-        receipts = {
-            name: Receipt(**json.loads((self.folder / found).read_text()))
-            for name, found in newest.items()
+        receipts = _newest_receipts(self.folder)
+        reads = {
+            name: [other for other in receipts if self.qualified(other) in (receipt.query or "")]
+            for name, receipt in receipts.items()
         }
-        for name in sorted(receipts, key=lambda name: receipts[name].query is not None):
+        for name in TopologicalSorter(reads).static_order():
             try:
                 self._register(name, receipts[name])
             except AnalysisException as error:
@@ -201,14 +223,20 @@ class Namespace:
                 log.warning("view %s.%s reads a namespace that is not open", self.name, name)
 
     def _register(self, name: str, receipt: Receipt) -> None:
+        relation, catalog = self.qualified(name), self.spark.catalog
+        if catalog.tableExists(relation):
+            self._refuse_if_managed(relation)
+            is_view = catalog.getTable(relation).tableType == "VIEW"
+            if is_view != bool(receipt.query):
+                self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {relation}")
         if receipt.query:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {receipt.query}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {relation} AS {receipt.query}")
         else:
-            self._point_table_at(self.qualified(name), receipt)
+            self._point_table_at(relation, receipt)
         self._receipts[name] = receipt
         self._batches.pop(name, None)
         if receipt.batched:
-            self._add_partitions(name, self._finished_batches(receipt.path))
+            self._set_partitions(name, self._finished_batches(receipt.path))
 
     def _point_table_at(self, table: str, receipt: Receipt) -> None:
         columns, layout = receipt.columns, ""
@@ -216,7 +244,6 @@ class Namespace:
             columns, layout = f"{columns}, {BATCH_COLUMN} bigint", f"PARTITIONED BY ({BATCH_COLUMN})"
         location = f"LOCATION {_literal(receipt.path)}"
         if self.spark.catalog.tableExists(table):
-            self._refuse_if_managed(table)
             if self.spark.table(table).dtypes == self.spark.createDataFrame([], columns).dtypes:
                 self.spark.sql(f"ALTER TABLE {table} SET {location}")
                 return
@@ -239,14 +266,22 @@ class Namespace:
             batches[int(batch_id)] = f"{path}/{folder}"
         return batches
 
-    def _add_partitions(self, name: str, batches: dict[int, str]) -> None:
-        partitions = " ".join(
-            f"PARTITION ({BATCH_COLUMN} = {batch_id}) LOCATION {_literal(path)}"
-            for batch_id, path in batches.items()
-        )
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {partitions}")
-        self._batches.setdefault(name, {}).update(batches)
+    def _set_partitions(self, name: str, batches: dict[int, str]) -> None:
+        """Make the catalog list exactly these batches, whatever a job that stopped left in it."""
+        table = self.qualified(name)
+        listed = {int(row[0].partition("=")[2]) for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        added = [f"PARTITION ({BATCH_COLUMN} = {n}) LOCATION {_literal(batches[n])}" for n in batches.keys() - listed]
+        dropped = [f"PARTITION ({BATCH_COLUMN} = {n})" for n in listed - batches.keys()]
+        if added:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")
+        if dropped:
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(dropped)}")
+        self._batches[name] = batches
+
+
+def _newest_receipts(folder: StoragePath) -> dict[str, Receipt]:
+    newest = {found.split("/")[0]: found for found in folder.glob(f"*/v*/{_RECEIPT}")}
+    return {name: Receipt(**json.loads((folder / found).read_text())) for name, found in newest.items()}
 
 
 def _drop_scratch_database(name: str) -> None:

@@ -20,6 +20,7 @@ from stopgauge.session import side_by_side
 from stopgauge.sources.storage import StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 32 << 20
 
 _application_folders: dict[str, str] = {}
 _stored_at: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
@@ -82,6 +83,15 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return _read_back(rows, path)
 
 
+def materialize_lookup(rows: DataFrame, label: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``materialize`` rows that joins will broadcast if they measure at most ``max_bytes`` as text."""
+    size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
+    stored, measured = materialize_measured(rows, label, size=size)
+    hinted = stored.hint("broadcast" if (measured["size"] or 0) <= max_bytes else "merge")
+    _stored_at[hinted] = _stored_at[stored]
+    return hinted
+
+
 def materialize_together(**frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several unrelated frames side by side, each labelled by its keyword."""
     spark = next(iter(frames.values())).sparkSession

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -69,6 +70,12 @@ class StoragePath:
         self._fs.delete(self._path, True)
 
 
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a Python task reaches the ``uri`` of a ``StoragePath``."""
+    scheme, _, rest = uri.partition(":")
+    return FileSystem.from_uri({"file": "", "s3a": "s3:"}.get(scheme, f"{scheme}:") + rest)
+
+
 def escape_glob(path: str) -> str:
     """The pattern that matches exactly this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

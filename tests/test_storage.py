@@ -33,6 +33,16 @@ def test_a_table_can_be_replaced_from_itself_and_change_its_columns(spark, targe
     assert len(old) == 2 and all(Path(urlparse(folder).path).is_dir() for folder in old)
 
 
+def test_a_version_is_superseded_only_once_no_view_reads_it(spark, raw, target):
+    raw.replace("numbers", spark.range(2))
+    first = raw.receipt("numbers").path
+    target.create_view("seen", f"SELECT * FROM parquet.`{first}`", reading=(raw, "numbers"))
+    raw.replace("numbers", spark.range(3))
+    assert reopened(raw).superseded_folders() == []
+    target.replace("seen", raw["numbers"])
+    assert raw.superseded_folders() == [first] and target["seen"].count() == 3
+
+
 def test_unfinished_versions_are_never_visible(spark, target):
     target.replace("numbers", spark.range(2))
     target.draft("numbers", spark.range(5))
