@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stopgauge.operators.calls import OrderedCalls, pattern_calls, stop_patterns, trip_legs
 from stopgauge.operators.graph import connected_components, page_rank, with_component_totals
-from stopgauge.sources.scratch import materialize, materialize_measured, release
+from stopgauge.sources.scratch import materialize, materialize_lookup, materialize_measured, release
 
 
 def origin_stop(stop_times: DataFrame, stop_id: str | None = None) -> DataFrame:
@@ -75,8 +75,8 @@ def earliest_arrival(calls: OrderedCalls, origins: DataFrame, start_seconds: int
     """The earliest ``arrival_seconds`` at each stop for someone at the ``origins`` at the start.
 
     One boards at a departure no earlier than one's own arrival, and leaves at any later call that
-    does not arrive before that departure. A pass adds one ride, and shuffles only the calls that
-    have just become catchable or that would improve on their stop's time.
+    does not arrive before that departure. A pass adds one ride. It starts from the stops whose time has
+    just improved, and shuffles only the trips that have thereby become catchable.
     """
     usable = F.greatest("arrival", "departure") >= start_seconds
     timetable = materialize(calls.rows.where(usable), "timetable")
@@ -84,13 +84,14 @@ def earliest_arrival(calls: OrderedCalls, origins: DataFrame, start_seconds: int
     start = origins.selectExpr("stop_id", f"{int(start_seconds)} AS best", "int(NULL) AS best_before")
     times = materialize(start, "arrivals")
     catchable = "departure >= best AND (best_before IS NULL OR departure < best_before)"
-    improving = "(best IS NULL OR arrival < best)"
     while True:
-        relevant = timetable.join(times, "stop_id", "left").where(f"{catchable} OR {improving}")
-        boarding = F.when(F.expr(catchable), F.col("departure"))
+        frontier = materialize_lookup(times.where("best IS DISTINCT FROM best_before"), "frontier")
+        boardings = timetable.join(frontier, "stop_id").where(catchable)
+        boardings = materialize_lookup(boardings.selectExpr("trip_id", "stop_sequence", "true AS boards"), "boardings")
+        ridden = timetable.join(boardings, "trip_id", "left_semi").join(boardings, ["trip_id", "stop_sequence"], "left")
         improved = (
-            calls.along_trip.min_before(relevant, "boarded", boarding)
-            .where(f"arrival >= boarded AND {improving}")
+            calls.along_trip.min_before(ridden, "boarded", F.when(F.col("boards"), F.col("departure")))
+            .where("arrival >= boarded")
             .selectExpr("stop_id", "arrival AS best", "int(NULL) AS best_before")
         )
         earlier = times
@@ -101,6 +102,6 @@ def earliest_arrival(calls: OrderedCalls, origins: DataFrame, start_seconds: int
             "arrivals",
             changed=F.expr("count_if(best IS DISTINCT FROM best_before)"),
         )
-        release(earlier)
+        release(earlier, frontier, boardings)
         if not found["changed"]:
             return times.selectExpr("stop_id", "best AS arrival_seconds")

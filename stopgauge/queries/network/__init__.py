@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stopgauge.functions.parsing import SECONDS_PER_HOUR
 from stopgauge.operators import accessibility, calls, network
 from stopgauge.operators.proximity import placed_stops
-from stopgauge.operators.service import join_trips
 from stopgauge.operators.stop_reports import running_on
 from stopgauge.plans.model import STOPS, ZONES, ServiceModel
 from stopgauge.queries.stops import TYPICAL_WEEKDAY
@@ -75,9 +74,12 @@ def earliest_arrival(
 
 
 def zone_accessibility(
-    spark: SparkSession, data_dir: str, day: datetime.date = TYPICAL_WEEKDAY
+    spark: SparkSession,
+    data_dir: str,
+    day: datetime.date = TYPICAL_WEEKDAY,
+    travel: accessibility.TravelModel = accessibility.TravelModel(),
 ) -> DataFrame:
-    """The residents within 45 minutes of each neighbourhood, door to door, leaving at 08:00."""
+    """The residents within 45 minutes of each neighbourhood, door to door, in the morning peak."""
     model = ServiceModel.of_folder(spark, data_dir)
-    running = join_trips(model.raw["stop_times"], _trips_of_day(model.raw, day), how="left_semi")
-    return accessibility.zone_accessibility(model[ZONES], placed_stops(model[STOPS]), running)
+    running = calls.order_calls(model.raw["stop_times"], _trips_of_day(model.raw, day))
+    return accessibility.zone_accessibility(model[ZONES], placed_stops(model[STOPS]), running, travel)

@@ -11,7 +11,7 @@ from stopgauge.operators import accessibility, calls, graph, network, zone_repor
 from stopgauge.operators.staging import clean_zones
 from stopgauge.operators.zones import project_points
 from tests import brute_force
-from tests.builders import box, clock, frame, polygon, trip_calls, zone
+from tests.builders import box, clock, frame, polygon, zone
 from tests.compare import assert_same_rows
 
 
@@ -143,45 +143,45 @@ def test_page_rank_is_within_its_tolerance_of_the_solved_system(spark, edges_per
 
 
 def test_accessibility_matches_a_search_from_every_zone(spark):
+    """Times are whole minutes, so many are equal. Some run backwards or are absent."""
     rng = random.Random(9)
-    model = accessibility.TravelModel(budget_s=1500, max_stop_walk_m=500)
-    stops = {f"S{n}": (52.1 + rng.random() / 12, 5.3 + rng.random() / 8) for n in range(14)}
-    stops |= {f"{stop}b": (lat + 0.001, lon) for stop, (lat, lon) in stops.items()}
+    model = accessibility.TravelModel(starts_s=(28800, 29220), budget_s=1500)
+    stops = {f"S{n}": (52.1 + rng.random() / 6, 5.3 + rng.random() / 4) for n in range(40)}
     placed = frame(spark, "stop_id string, position struct<lat double, lon double>", [*stops.items()])
     on_grid = project_points(placed.select("stop_id", "position.*"), lon="lon", lat="lat").collect()
-    cell_of = {row.stop_id: (row.x // 100, row.y // 100) for row in on_grid}
-    trips = [(rng.sample(list(stops), 4), rng.randrange(-200, 1400)) for _ in range(45)]
-    raw_calls = [c for n, (ids, t) in enumerate(trips) for c in trip_calls(str(n), ids, 28800 + t, 90)]
-    homes = [(rng.randrange(1490, 1580), rng.randrange(4565, 4660), n) for n in range(1300)]
-    rows = [
-        zone(str(n), polygon(box(100 * x, 100 * y, 100 * x + 60, 100 * y + 60)), n) for x, y, n in homes
-    ]
-    cells = np.array([home[:2] for home in homes])
-
-    def walks(cell: tuple, to: np.ndarray, max_m: float) -> np.ndarray:
-        metres = np.sqrt((((to - cell) * 100) ** 2).sum(axis=1))
-        return np.where(metres <= max_m, np.ceil(metres / model.walk_m_per_s), np.inf)
-
-    names, stop_cells = list(cell_of), np.array(list(cell_of.values()))
-    changes = [np.maximum(walks(cell, stop_cells, 150), model.min_change_s) for cell in stop_cells]
-    to_homes = np.array([walks(cell, cells, 500) for cell in stop_cells])
-    rides = sorted(
-        (start + 90 * i, names.index(ids[i]), start + 90 * j, names.index(ids[j]))
-        for ids, start in trips
-        for i, j in combinations(range(4), 2)
-    )
-    expected = [("unmapped", 5, None, None)]
-    for x, y, n in homes:
-        ready, alighted = to_homes[:, n].copy(), np.full(len(names), np.inf)
-        for departure, a, arrival, b in rides:
-            if ready[a] <= departure and arrival < alighted[b]:
-                alighted[b], ready = arrival, np.minimum(ready, arrival + changes[b])
-        on_foot = walks((x, y), cells, np.inf) <= model.budget_s
-        by_transit = (alighted[:, None] + to_homes).min(axis=0) <= model.budget_s
-        sums = (int(np.flatnonzero(reach).sum()) for reach in (on_foot, on_foot | by_transit))
-        expected.append((str(n), n, *sums))
-
+    names, stop_points = [row.stop_id for row in on_grid], np.array([(row.x, row.y) for row in on_grid])
+
+    raw_calls, rides = [], []
+    for trip in range(30):
+        time, own = 28500 + 60 * rng.randrange(35), []
+        for stop in rng.sample(range(len(names)), 5):
+            time += rng.choice([0, 0, 120, 180, 240, -180])
+            own.append((stop, rng.choice([time] * 7 + [None]), rng.choice([time] * 5 + [time + 60, time - 60, None])))
+        raw_calls += [(str(trip), clock(a), clock(d), names[s], str(5 * n - 7)) for n, (s, a, d) in enumerate(own)]
+        pairs = [(a, left, b, came) for (a, _, left), (b, came, _) in combinations(own, 2) if left and came]
+        rides += [(a, left, b, came) for a, left, b, came in pairs if came >= left]
+
+    def walks(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.ceil(np.sqrt(((a[:, None] - b) ** 2).sum(axis=2)) / model.walk_m_per_s)
+
+    homes = np.array([(rng.randrange(149_000, 166_000), rng.randrange(456_500, 475_000)) for _ in range(1300)])
+    population, to_stops, changes = np.arange(len(homes)), walks(homes, stop_points), walks(stop_points, stop_points)
+    on_foot, totals = walks(homes, homes) <= model.budget_s, []
+    for start in model.starts_s:
+        ready, alighted, before = start + to_stops, np.full(to_stops.shape, np.inf), None
+        while not np.array_equal(alighted, before):
+            before = alighted.copy()
+            for a, left, b, came in rides:
+                better = (ready[:, a] <= left) & (came < alighted[:, b])
+                alighted[better, b], ready[better] = came, np.minimum(ready[better], came + changes[b])
+        by_transit = np.array([(times + to_stops).min(axis=1) <= start + model.budget_s for times in alighted])
+        totals.append((on_foot | by_transit) @ population)
+    figures = [on_foot @ population, (sum(totals) + 1) // 2, np.minimum(*totals), np.maximum(*totals)]
+    expected = [(str(n), n, *own) for n, own in enumerate(np.transpose(figures).tolist())]
+
+    rows = [zone(str(n), polygon(box(x - 8, y - 8, x + 8, y + 8)), n) for n, (x, y) in enumerate(homes)]
     zones = clean_zones(frame(spark, "buurten", [*rows, zone("unmapped", None, 5)]))
-    found = accessibility.zone_accessibility(zones, placed, frame(spark, "stop_times", raw_calls), model)
-    assert sum(row[3] > 1.5 * row[2] for row in expected[1:]) > 50
-    assert_same_rows(found, expected)
+    ordered_calls = calls.order_calls(frame(spark, "stop_times", raw_calls))
+    assert sum(row[3] > 1.5 * row[2] and row[4] < row[5] for row in expected) > 50
+    found = accessibility.zone_accessibility(zones, placed, ordered_calls, model)
+    assert_same_rows(found, [*expected, ("unmapped", 5, *[None] * 4)])
