@@ -93,10 +93,6 @@ class AreaIndex:
         strips = ring_strips(areas.select(*columns, copies.alias("area_copies"), "outline"))
         return cls(BoxGrid.of(strips.drop("winding"), unit_m), columns)
 
-    def stored(self) -> AreaIndex:
-        """Prepare the areas now, so that many lookups need not each do so."""
-        return AreaIndex(self.grid.stored(), self.columns)
-
     def locate(self, points: DataFrame) -> DataFrame:
         """Each distinct point row (``x``, ``y``) with each area that strictly contains it.
 

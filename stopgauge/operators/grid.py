@@ -5,7 +5,7 @@ it touches, and only rows that share a cell are compared.
 
 One cell size cannot suit both a city block and a province, so there is a ladder of grids. A box
 goes on the finest grid whose cells are at least its own size, where it touches four cells at most.
-A point is looked up in one cell of each grid.
+A point is looked up in one cell of each grid that holds a box.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ class Grid(NamedTuple):
     salts: int
 
 
-LADDER_M = (Grid(128, 1), Grid(1024, 1), Grid(8192, 2), Grid(65536, 16), Grid(math.inf, 256))
+LADDER_M = (Grid(128, 1), Grid(1024, 1), Grid(8192, 2), Grid(65536, 16))
 
 _CELL = ["cell_size", "cell_x", "cell_y", "salt"]
 
@@ -47,18 +47,17 @@ class BoxGrid:
 
     @classmethod
     def of(cls, boxes: DataFrame, unit_m: float = 1.0) -> BoxGrid:
-        """File boxes whose coordinates are in units of about ``unit_m`` metres."""
-        ladder = tuple(Grid(grid.cell_size / unit_m, grid.salts) for grid in LADDER_M)
+        """Store boxes whose coordinates are in units of about ``unit_m`` metres, for any number of joins."""
+        # The top grid has a single cell, whose points must fill all tasks of a shuffle.
+        tasks = int(boxes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ladder = [*(Grid(size / unit_m, salts) for size, salts in LADDER_M), Grid(math.inf, tasks)]
         extent = "greatest(east - west, north - south)"
         sizes = [_double_sql(grid.cell_size) for grid in ladder]
         fitting = " ".join(f"WHEN {extent} <= {size} THEN {size}" for size in sizes)
-        return cls(boxes.selectExpr("*", f"explode(array(CASE {fitting} END)) AS cell_size"), ladder)
-
-    def stored(self) -> BoxGrid:
-        """Compute the boxes now, for use in many joins, and leave out the grids that are empty."""
-        boxes, found = materialize_measured(self.boxes, "boxes", sizes=F.collect_set("cell_size"))
-        in_use = tuple(grid for grid in self.ladder if grid.cell_size in found["sizes"])
-        return BoxGrid(boxes, in_use or self.ladder)
+        boxes, found = materialize_measured(
+            boxes.selectExpr("*", f"CASE {fitting} END AS cell_size"), "boxes", sizes=F.collect_set("cell_size")
+        )
+        return cls(boxes, tuple(grid for grid in ladder if grid.cell_size in found["sizes"]) or (ladder[0],))
 
     def join_points(self, points: DataFrame) -> DataFrame:
         """Each point (``x``, ``y``) with each box that holds it, edges included."""

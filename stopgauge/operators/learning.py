@@ -1,12 +1,13 @@
 """Models that are learned from the timetable: expected service, service types and route kinds."""
 
+import itertools
 import math
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopgauge.frames import union_all
@@ -21,6 +22,7 @@ from stopgauge.session import side_by_side
 from stopgauge.sources.scratch import materialize, materialize_counted, materialize_measured
 
 TRAINING_ROWS_PER_TASK = 10_000
+SETTLED_SHARE = 0.97
 DEFAULT_CATEGORY = "bus"
 
 _FALLBACK_LABEL = float(ROUTE_CATEGORIES.index(DEFAULT_CATEGORY))
@@ -79,10 +81,7 @@ def cluster_zone_profiles(hourly: DataFrame, clusters: int = 4, restarts: int =
         labelled = fitted.transform(points)
 
     # There is one centre per cluster, so they are safe to broadcast.
-    mean = ", ".join(f"sum(profile[{hour}] * weight) / sum(weight)" for hour in hours)
-    centres = labelled.groupBy("prediction").agg(
-        F.min("code").alias("cluster_id"), F.expr(f"array({mean}) AS centre")
-    )
+    centres = labelled.groupBy("prediction").agg(F.min("code").alias("cluster_id"), _mean_profile().alias("centre"))
     squares = " + ".join(f"pow(profile[{hour}] - centre[{hour}], 2)" for hour in hours)
     return (
         labelled.join(F.broadcast(centres), "prediction")
@@ -93,12 +92,38 @@ def cluster_zone_profiles(hourly: DataFrame, clusters: int = 4, restarts: int =
 
 
 def _best_k_means(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
+    """The cheapest settled model. While there is none, new seeds get more and stricter iterations."""
+
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=1e-3).fit(points)
+        effort = 4 ** (seed // restarts)
+        return KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100 * effort, tol=1e-3 / effort).fit(points)
+
+    for first_seed in itertools.count(0, restarts):
+        fitted = side_by_side(points.sparkSession, fit, range(first_seed, first_seed + restarts)).values()
+        for model in sorted(fitted, key=lambda model: round(model.summary.trainingCost, 9)):
+            if _is_settled(model.transform(points), clusters):
+                return model
+
+
+def _is_settled(labelled: DataFrame, clusters: int) -> bool:
+    """Whether no cluster is empty and nearly every zone is nearest to the mean of its own."""
+    means = dict(labelled.groupBy("prediction").agg(_mean_profile()).collect())
+    if len(means) < clusters:
+        return False
+
+    def squared_distance(mean: list[float]) -> Column:
+        squares = F.zip_with("profile", F.lit(mean), lambda a, b: (a - b) * (a - b))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    distances = F.array(*(squared_distance(means[cluster]) for cluster in range(clusters)))
+    share = F.expr("sum(if(distances[prediction] = array_min(distances), weight, 0)) / sum(weight)")
+    return labelled.withColumn("distances", distances).agg(share).first()[0] >= SETTLED_SHARE
+
 
-    fitted = side_by_side(points.sparkSession, fit, range(restarts)).values()
-    best_first = sorted(fitted, key=lambda model: round(model.summary.trainingCost, 9))
-    return next((model for model in best_first if all(model.summary.clusterSizes)), best_first[0])
+def _mean_profile() -> Column:
+    """Aggregate: the weighted mean of profiles."""
+    means = ", ".join(f"sum(profile[{hour}] * weight) / sum(weight)" for hour in range(HOURS_PER_DAY))
+    return F.expr(f"array({means})")
 
 
 def _in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:

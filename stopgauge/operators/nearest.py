@@ -32,8 +32,10 @@ def nearest_points(queries: DataFrame, targets: DataFrame, label: str) -> DataFr
     pyramid, steps = _pyramid(targets)
     open_cells = materialize(queries.selectExpr("x", "y", "0L AS cell").distinct(), "queries")
     for step in range(1, steps + 1):
+        children = pyramid.where(F.col("step") == step)
+        # Every query starts in the one root cell, which has a fixed number of children.
         open_cells = (
-            open_cells.join(pyramid.where(F.col("step") == step), "cell")
+            open_cells.join(F.broadcast(children) if step == 1 else children, "cell")
             .withColumn("sure_of", F.min(F.expr(_AT_MOST)).over(Window.partitionBy("x", "y")))
             .where(f"{_AT_LEAST} <= sure_of")
             .selectExpr("x", "y", "child AS cell")

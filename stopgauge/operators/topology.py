@@ -53,7 +53,6 @@ def overlapping_zones(zones: DataFrame, min_area: float = MIN_OVERLAP_M2) -> Dat
     outlines = distinct_outlines(zones.dropna(subset="buurtcode"), "buurtcode")
     strips = (
         BoxGrid.of(ring_strips(outlines.select("buurtcode", "shape", "outline")))
-        .stored()
         .touching_pairs()
         .where("a.buurtcode < b.buurtcode OR (a.buurtcode > b.buurtcode AND a.cell_size < b.cell_size)")
         .selectExpr(

@@ -44,6 +44,11 @@ def test_spatial_joins_are_equi_joins_and_use_python_only_to_decode_zones(plan_o
     assert not re.search("NestedLoop|Cartesian|Python", plan)
 
 
+def test_points_probe_only_the_grids_that_hold_a_zone(plan_of):
+    probed = re.search(r"Generate inline\((\[\[.*?\]\])\)", plan_of(warehouse.assign_stops_to_zones))
+    assert probed[1] == "[[1024.0,1],[8192.0,2]]"
+
+
 def test_the_projection_is_evaluated_once_per_stop(plan_of):
     assert plan_of(warehouse.assign_stops_to_zones).count("ATAN2") == 2
 
