@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stopgauge import queries
 from stopgauge.errors import StopgaugeError
 from stopgauge.functions.sphere import NOORD_HOLLAND, BoundingBox
+from stopgauge.operators.delivery_checks import GRID_CRS
 from stopgauge.operators.zones import DEFAULT_HALF_WIDTH
-from stopgauge.plans import build, end_to_end, feeds, ingest, reconciliation, revisions
-from stopgauge.plans.model import FACTS, RELATIONS, STOP_SERVICE
+from stopgauge.plans import build, end_to_end, feeds, findings, ingest, quarantine, reconciliation, revisions
+from stopgauge.plans.model import FACTS, RELATIONS, STOP_SERVICE, ServiceModel
 from stopgauge.session import build_session
 from stopgauge.sources.csv_folder import read_text_table, readable_errors
 from stopgauge.sources.geopackage import DEFAULT_LAYER, read_geopackage_files
@@ -71,8 +72,8 @@ class Commands:
         ingest.load_feed_folder(self.args.path, self.raw)
 
     def load_zip(self) -> None:
-        """Load one zipped timetable."""
-        ingest.load_feed_zip(self.args.path, self.raw)
+        """Load one zipped timetable of any size, clipped if a box is given."""
+        ingest.load_feed_zip(self.args.path, self.raw, self._box if self.args.box else None)
 
     def clip(self) -> None:
         """Cut the loaded timetable down to a bounding box."""
@@ -83,6 +84,11 @@ class Commands:
         files = read_geopackage_files(self.spark, self.args.path)
         ingest.load_boundaries(files, self.raw, self.args.layer)
 
+    def check_boundaries(self) -> None:
+        """Record the coordinate system of GeoPackage files, and fail if one is not the expected one."""
+        files = read_geopackage_files(self.spark, self.args.path)
+        ingest.check_boundary_crs(files, self.raw, self.args.layer, self.args.crs)
+
     def load_squares(self) -> None:
         """Load square zones from a CSV file of centres."""
         with readable_errors():
@@ -93,6 +99,14 @@ class Commands:
         """Build and check the warehouse, and publish what passes."""
         build.build_with_checks(self.raw, self._namespace("warehouse"))
 
+    def find_bad_input(self) -> None:
+        """Record every malformed value and unreadable geometry in the loaded tables."""
+        findings.record_staging_findings(ServiceModel(self.raw), self._namespace("warehouse"))
+
+    def build_with_quarantine(self) -> None:
+        """Set aside the rows with malformed values or geometry, and build from the rest."""
+        quarantine.build_with_quarantine(self.raw, self._namespace("warehouse"))
+
     def build_unchecked(self) -> None:
         """Build the warehouse, or part of it, without checks."""
         raw, target = self.raw, self._namespace("warehouse")
@@ -116,8 +130,8 @@ class Commands:
         end_to_end.run_regional_report(feed, files, raw, target, self._box)
 
     def load_archives(self) -> None:
-        """Unpack a Parquet table of delivered zips into raw tables."""
-        ingest.load_feed_archives(self._delivered("feed_archives"), self._namespace("feeds"))
+        """Unpack a Parquet table of delivered zips into raw tables, and record the columns they lack."""
+        ingest.check_feed_columns(self._delivered("feed_archives"), self._namespace("feeds"))
 
     def accept_archives(self) -> None:
         """Check each delivered zip on its own, and publish those that pass."""
@@ -129,6 +143,10 @@ class Commands:
         feeds.CurrentFeeds(target, FACTS).apply(archives)
         feeds.merge_route_history(archives, target)
 
+    def merge_feeds(self) -> None:
+        """Load every operator's newest delivered zip as one timetable, and report on the loaded zones."""
+        feeds.merge_operator_feeds(self._delivered("feed_archives"), self.raw["buurten"], self.raw)
+
     def merge_revisions(self) -> None:
         """Merge a Parquet table of trip revisions into the loaded trips."""
         revisions.merge_trip_revisions(self._delivered("trip_revisions"), self.raw)
@@ -189,12 +207,17 @@ def build_parser() -> argparse.ArgumentParser:
 
     box = {"nargs": 4, "type": float, "metavar": ("MIN_LAT", "MAX_LAT", "MIN_LON", "MAX_LON")}
     command(Commands.load_folder, "path")
-    command(Commands.load_zip, "path")
+    command(Commands.load_zip, "path").add_argument("--box", **box)
     command(Commands.clip).add_argument("--box", **box)
     command(Commands.load_boundaries, "path").add_argument("--layer", default=DEFAULT_LAYER)
+    maps = command(Commands.check_boundaries, "path")
+    maps.add_argument("--layer", default=DEFAULT_LAYER)
+    maps.add_argument("--crs", default=GRID_CRS)
     squares = command(Commands.load_squares, "path")
     squares.add_argument("--half-width", type=float, default=DEFAULT_HALF_WIDTH, help="in degrees")
+    command(Commands.find_bad_input)
     command(Commands.build)
+    command(Commands.build_with_quarantine)
     unchecked = command(Commands.build_unchecked)
     unchecked.add_argument("--select", choices=RELATIONS, help="only this and what depends on it")
     unchecked.add_argument("--resume", action="store_true", help="keep tables that are finished")
@@ -204,6 +227,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.load_archives, "path")
     command(Commands.accept_archives, "path")
     command(Commands.update_feeds, "path")
+    command(Commands.merge_feeds, "path")
     command(Commands.merge_revisions, "path")
     command(Commands.refresh_facts, "path")
     stream = command(Commands.stream)

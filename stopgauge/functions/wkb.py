@@ -28,6 +28,15 @@ def from_wkb(geometry: Column | str) -> Column:
     return F.arrow_udf(_decode_batch, OUTLINE)(geometry)
 
 
+def is_readable(geometry: Column | str) -> Column:
+    """Whether ``from_wkb`` gives an outline. The vertices are not sent back to find that out."""
+
+    def decodes(values: pa.Array) -> pa.Array:
+        return _decode_batch(values).is_valid()
+
+    return F.arrow_udf(decodes, T.BooleanType())(geometry)
+
+
 def to_wkb(outline: Column | str, *, always_multi: bool = False) -> Column:
     """An outline as little-endian WKB, bit for bit. One part is a Polygon unless told otherwise."""
 

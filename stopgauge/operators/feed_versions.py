@@ -10,6 +10,8 @@ from stopgauge.frames import COPIES
 from stopgauge.functions.measures import exact_sum
 from stopgauge.operators.service import WEEKLY
 
+ID_COLUMNS = ("stop_id", "parent_station", "trip_id", "route_id", "service_id")
+
 
 def newest_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each feed's delivery with the latest ``published_at``, then the highest ``archive_id``."""
@@ -17,6 +19,12 @@ def newest_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("feed_id").agg(newest).select("feed_id", "newest.*")
 
 
+def with_feed_in_ids(records: DataFrame) -> DataFrame:
+    """Turn each id into ``LENGTH:FEED:ID``, which no other feed can have. Null stays null."""
+    prefix = F.concat_ws(":", F.length("feed_id"), "feed_id", F.lit(""))
+    return records.withColumns({name: F.concat(prefix, name) for name in ID_COLUMNS if name in records.columns})
+
+
 def feed_versions(deliveries: DataFrame) -> DataFrame:
     """Each feed's versions, numbered, with the archive before and the time of the one after.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopgauge.frames import join_null_safe, union_all
+from stopgauge.frames import COPIES, count_copies
 from stopgauge.operators.service import FACT_KEY, WEEKLY
 from stopgauge.sources.schemas import FEED_COLUMNS
 
@@ -39,18 +39,15 @@ def apply_revisions(trips: DataFrame, winners: DataFrame) -> DataFrame:
     return trips.join(winners, "trip_id", "left_anti").unionByName(upserts, allowMissingColumns=True)
 
 
-def pending_revisions(trips: DataFrame, winners: DataFrame) -> DataFrame:
-    """The winning revisions, less the upserts that ``trips`` holds already."""
-    if "revision_id" not in trips.columns:
-        return winners
-    return winners.join(trips, ["trip_id", "revision_id"], "left_anti")
+def trip_changes(counted: DataFrame, current: DataFrame) -> DataFrame:
+    """The rated trips, with signed ``copies``, that must be added to ``counted`` to give ``current``."""
+    signed = current.unionByName(counted.select(*current.columns).withColumn(COPIES, -F.col(COPIES)))
+    return net_copies(signed)
 
 
-def affected_facts(calls: DataFrame, trips: DataFrame, winners: DataFrame) -> DataFrame:
-    """Each ``stop_id`` and ``service_id`` that a revised trip counts for, before or after."""
-    before = trips.join(winners, "trip_id", "left_semi")
-    services = union_all(side.select("trip_id", "service_id") for side in (before, winners))
-    return calls.join(services.dropna().distinct(), "trip_id").select("stop_id", "service_id").distinct()
+def net_copies(signed: DataFrame) -> DataFrame:
+    """The distinct rows whose signed ``copies`` do not cancel out."""
+    return count_copies(signed, *signed.drop(COPIES).columns).where(F.col(COPIES) != 0)
 
 
 def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -68,9 +65,3 @@ def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     changes = paired.select(*FACT_KEY, change.alias("change"), f"old_{WEEKLY}", *values)
     return changes.dropna(subset="change")
-
-
-def apply_fact_changes(facts: DataFrame, changes: DataFrame) -> DataFrame:
-    """The facts after the changes. Applying the same changes again has no further effect."""
-    untouched = join_null_safe(facts, changes, FACT_KEY, "left_anti")
-    return untouched.unionByName(changes.where(F.col("change") != DELETE).select(*facts.columns))

@@ -17,6 +17,7 @@ from stopgauge.sources.schemas import ZONE_COLUMNS
 
 WEEKLY = "departures_per_week"
 FACT_KEY = ("stop_id", "service_id", "route_category")
+FACT_COLUMNS = (*FACT_KEY, "days_per_week", "departures_per_service_day", "distinct_routes", WEEKLY)
 
 _TRIP_COLUMNS = ("service_id", "route_id", "route_category", "days_per_week")
 
@@ -81,15 +82,16 @@ def departures_by_route(departures: DataFrame, scope: Scope = ()) -> DataFrame:
 
 def departure_facts(departures: DataFrame, scope: Scope = ()) -> DataFrame:
     """Counted departures per stop, service and route category, for one service day and a week."""
-    return (
-        departures_by_route(departures, scope)
-        .groupBy(*scope, *FACT_KEY, "days_per_week")
-        .agg(
-            F.sum(COPIES).alias("departures_per_service_day"),
-            F.count("*").alias("distinct_routes"),
-            exact_sum("days_per_week", times=COPIES).alias(WEEKLY),
-        )
-    )
+    return departures_by_route(departures, scope).groupBy(*scope, *FACT_KEY, "days_per_week").agg(*fact_measures())
+
+
+def fact_measures() -> list[Column]:
+    """Aggregates: a fact's values from its rows of ``departures_by_route``."""
+    return [
+        F.sum(COPIES).alias("departures_per_service_day"),
+        F.count("*").alias("distinct_routes"),
+        exact_sum("days_per_week", times=COPIES).alias(WEEKLY),
+    ]
 
 
 def weekly_departures(departures: DataFrame) -> DataFrame:
@@ -119,13 +121,23 @@ def service_by_zone(stop_service: DataFrame, assignments: DataFrame) -> DataFram
     Every row of a stop id is paired with every assignment of that id, so a stop that is listed
     twice counts four times. Both sides are added up first; the pairs are never formed.
     """
+    return _zone_totals(stop_service, assignments)
+
+
+def service_by_zone_over_feeds(stop_service: DataFrame, assignments: DataFrame, owners: DataFrame) -> DataFrame:
+    """``service_by_zone`` with each zone's ``feed_count``. ``owners`` has each stop id's ``feed_id``."""
+    feed_count = F.count_distinct("feed_id").alias("feed_count")
+    return _zone_totals(stop_service, assignments.join(owners, "stop_id"), ("feed_id",), feed_count)
+
+
+def _zone_totals(stop_service: DataFrame, assignments: DataFrame, carried: Scope = (), *more: Column) -> DataFrame:
     per_id = stop_service.groupBy("stop_id").agg(F.sum(to_hundredths(WEEKLY)).alias("hundredths"))
     paired = F.col("hundredths").cast("decimal(19, 0)") * F.col(COPIES)
     return (
-        count_copies(assignments, "stop_id", *ZONE_COLUMNS)
+        count_copies(assignments, "stop_id", *carried, *ZONE_COLUMNS)
         .join(per_id, "stop_id")
         .groupBy(*ZONE_COLUMNS)
-        .agg(F.count("*").alias("stops_in_buurt"), from_hundredths(F.sum(paired)).alias(WEEKLY))
+        .agg(F.count("*").alias("stops_in_buurt"), from_hundredths(F.sum(paired)).alias(WEEKLY), *more)
     )
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopgauge.errors import MissingColumnError
 from stopgauge.frames import Scope
 from stopgauge.functions.parsing import (
     TextForm,
@@ -20,7 +21,7 @@ from stopgauge.functions.parsing import (
     whole_number,
 )
 from stopgauge.functions.projection import GRID_SRID
-from stopgauge.sources.schemas import POPULATION, ZONE_COLUMNS
+from stopgauge.sources.schemas import FEED_COLUMNS, POPULATION, UNSTAGED_COLUMNS, ZONE_COLUMNS
 
 # GTFS codes: the location type at which one boards, the two calendar exception types, and the
 # route types that have a category of their own.
@@ -41,7 +42,15 @@ class Staging:
     group_by: tuple[str, ...] = ()
     typed: Mapping[str, TextForm] = field(default_factory=dict)
 
+    def require_columns(self, raw: DataFrame) -> None:
+        """Raise ``MissingColumnError`` unless the raw table has every column that is staged."""
+        expected = FEED_COLUMNS.get(self.source, (*ZONE_COLUMNS, POPULATION, "geometry"))
+        present = {*map(str.lower, raw.columns), *UNSTAGED_COLUMNS}
+        if absent := [name for name in expected if name not in present]:
+            raise MissingColumnError(f"table {self.source} has no column {', '.join(absent)}")
+
     def apply(self, raw: DataFrame, scope: Scope = ()) -> DataFrame:
+        self.require_columns(raw)
         kept = raw.where(self.keep)
         if self.group_by:
             return kept.groupBy(*scope, *self.group_by).agg(*map(F.expr, self.columns))

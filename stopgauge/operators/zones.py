@@ -8,7 +8,7 @@ from stopgauge.functions.outlines import area_and_centroid, outline_counts, squa
 from stopgauge.functions.parsing import decimal_number, is_missing, whole_number
 from stopgauge.functions.projection import GRID_SRID, project_outline, projection_steps
 from stopgauge.functions.sphere import NETHERLANDS
-from stopgauge.functions.wkb import from_wkb, to_wkb
+from stopgauge.functions.wkb import from_wkb, is_readable, to_wkb
 from stopgauge.functions.wkt import from_wkt
 from stopgauge.operators.containment import AreaIndex
 from stopgauge.operators.service import WEEKLY
@@ -58,6 +58,11 @@ def measure_zones(zones: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_geometries(zones: DataFrame) -> DataFrame:
+    """The ``buurtcode`` of each zone row that contains no point because its geometry cannot be read."""
+    return zones.where(~is_readable("geometry")).select("buurtcode")
+
+
 def distinct_outlines(zones: DataFrame, *columns: str) -> DataFrame:
     """The distinct rows of ``columns`` and geometry, decoded once each and with their ``copies``.
 

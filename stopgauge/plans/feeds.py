@@ -4,34 +4,40 @@ Ids mean nothing outside their archive. All archives of a batch go through one p
 join and group includes the archive, so a thousand deliveries cost no more jobs than one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopgauge.frames import union_all
 from stopgauge.operators.feed_versions import (
     feed_versions,
     newest_deliveries,
     route_levels,
     route_service_history,
     stop_changes,
+    with_feed_in_ids,
 )
 from stopgauge.operators.reconcile import legacy_service_level, reconcile
+from stopgauge.operators.service import service_by_zone_over_feeds
 from stopgauge.plans.findings import record_findings
-from stopgauge.plans.model import CALENDAR, CALLS, FACTS, STOP_SERVICE, STOPS, TRIPS, ServiceModel
+from stopgauge.plans.model import CALENDAR, CALLS, FACTS, STOP_SERVICE, STOPS, TRIPS, ZONE_SERVICE, ServiceModel
 from stopgauge.plans.quality import CHECK_KEY, CHECKS, malformed_values, quality_report
-from stopgauge.session import run_together
+from stopgauge.session import run_together, side_by_side
 from stopgauge.sources.archives import UnpackedArchives, unpack_archives
 from stopgauge.sources.keyed_table import KeyedTable
 from stopgauge.sources.namespace import Namespace
 from stopgauge.sources.schemas import FEED_TABLES
-from stopgauge.sources.scratch import materialize, release
+from stopgauge.sources.scratch import materialize, materialize_lookup, release
 
 ARCHIVE_SCOPE = ("feed_id", "archive_id")
 
 ARCHIVE_VERDICTS = "archive_verdicts"
 REJECTED_ARCHIVES = "rejected_archives"
 ACCEPTED_STOP_SERVICE = "accepted_service_level_by_stop"
+MERGED_ARCHIVES = "merged_archives"
+FEEDS_LEFT_OUT = "feeds_left_out"
 ROUTE_HISTORY = "route_service_history"
 
 # A feed comes without a map, so the checks on zones do not apply.
@@ -47,6 +53,44 @@ def _open(archives: DataFrame) -> tuple[UnpackedArchives, DataFrame]:
     return unpacked, deliveries.join(unpacked.incomplete, "archive_id", "left_anti")
 
 
+@contextmanager
+def _open_chosen(
+    archives: DataFrame, choose: Callable[[DataFrame], DataFrame]
+) -> Iterator[tuple[UnpackedArchives, DataFrame]]:
+    """Like ``_open``, but give and store records only for the complete deliveries that ``choose`` picks.
+
+    It first picks as if all were complete. Only where that was wrong is another archive opened again.
+    """
+    deliveries = archives.select("feed_id", "published_at", "archive_id")
+    hoped = materialize_lookup(choose(deliveries).select("archive_id", F.lit(True).alias("hoped")), "hoped")
+    marked = archives.join(hoped, "archive_id", "left")
+    passes = [unpack_archives(marked, complete_only=True, records_if=F.col("hoped")).stored()]
+    chosen = materialize(choose(deliveries.join(passes[0].incomplete, "archive_id", "left_anti")), "chosen")
+    reserves = chosen.join(hoped, "archive_id", "left_anti")
+    if not reserves.isEmpty():
+        passes.append(unpack_archives(archives.join(reserves, "archive_id", "left_semi")).stored())
+    yield UnpackedArchives(union_all(unpacked.rows for unpacked in passes)), chosen
+    release(hoped, chosen, *(unpacked.rows for unpacked in passes))
+
+
+def merge_operator_feeds(archives: DataFrame, zones: DataFrame, target: Namespace) -> DataFrame:
+    """Publish all feeds' newest complete versions as one raw timetable, and its neighbourhood report.
+
+    Every id is prefixed with its feed, so the tables can be built like any single feed. The archive of
+    each feed is recorded, and so is each feed that has no complete one.
+    """
+    with _open_chosen(archives, newest_deliveries) as (unpacked, current):
+        tables = {name: with_feed_in_ids(unpacked[name]) for name in FEED_TABLES} | {MERGED_ARCHIVES: current}
+        for draft in side_by_side(target.spark, lambda name: target.draft(name, tables[name]), tables).values():
+            target.publish(draft)
+    left_out = archives.select("feed_id").distinct().join(target[MERGED_ARCHIVES], "feed_id", "left_anti")
+    record_findings(target, FEEDS_LEFT_OUT, left_out)
+    model = ServiceModel({name: target[name] for name in FEED_TABLES} | {"buurten": zones})
+    owners = target["stops"].select("stop_id", "feed_id").distinct()
+    target.replace(ZONE_SERVICE, service_by_zone_over_feeds(model.weekly_by_stop_row, model.matches, owners))
+    return target[ZONE_SERVICE]
+
+
 def accept_feed_versions(archives: DataFrame, target: Namespace) -> DataFrame:
     """Build, check and reconcile each archive on its own; return the verdict on the complete ones.
 
@@ -122,22 +166,14 @@ class CurrentFeeds:
         Versions are recorded last. A batch that is repeated after a stop either finds them and
         changes nothing, or does not and writes the same rows again.
         """
-        unpacked, deliveries = _open(archives)
-
-        def replace_rows() -> DataFrame:
-            newer = materialize(self._newer(newest_deliveries(deliveries)), "newer")
-            raw = {name: unpacked[name].join(newer, "archive_id", "left_semi") for name in FEED_TABLES}
-            rows = ServiceModel(raw, ARCHIVE_SCOPE)[self.relation]
-            self.rows.replace_keys(rows, keys=newer, batch_id=batch_id)
-            return newer
-
-        newer, _ = run_together(
-            archives.sparkSession,
-            replace_rows,
-            lambda: self.incomplete.replace_keys(unpacked.incomplete, batch_id=batch_id),
-        )
-        self.versions.replace_keys(newer, batch_id=batch_id)
-        release(unpacked.rows, newer)
+        with _open_chosen(archives, lambda deliveries: self._newer(newest_deliveries(deliveries))) as (unpacked, newer):
+            rows = ServiceModel(unpacked, ARCHIVE_SCOPE)[self.relation]
+            run_together(
+                archives.sparkSession,
+                lambda: self.rows.replace_keys(rows, keys=newer, batch_id=batch_id),
+                lambda: self.incomplete.replace_keys(unpacked.incomplete, batch_id=batch_id),
+            )
+            self.versions.replace_keys(newer, batch_id=batch_id)
 
     def _newer(self, candidates: DataFrame) -> DataFrame:
         if not self.versions.exists():

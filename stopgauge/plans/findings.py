@@ -1,29 +1,56 @@
-"""Reporting bad input. There may be any amount of it, so it goes to a table and not to the log."""
+"""Reporting bad input. There may be any amount of it, so all of it goes to a table and not to the log."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stopgauge.operators.zones import unreadable_geometries
+from stopgauge.plans.model import STAGED, ZONES, ServiceModel
+from stopgauge.plans.quality import malformed_values
+from stopgauge.session import side_by_side
 from stopgauge.sources.namespace import Namespace
 
 log = logging.getLogger(__name__)
 
-LOGGED_FINDINGS = 100
+MALFORMED_VALUES = "malformed_values"
+UNREADABLE_GEOMETRIES = "unreadable_geometries"
+
+LOGGED_EXAMPLES = 20
 
 
 def record_findings(target: Namespace, name: str, findings: DataFrame) -> int:
     """Publish all findings as the table ``name``, warn of them and return their number."""
     count = target.replace(name, findings)
     if count:
-        warn_of(target[name], f"{count} rows in {target.name}.{name}")
+        warn_of(target[name], f"{count} findings, all in {target.name}.{name} at {target.receipt(name).path}")
     return count
 
 
+def record_staging_findings(model: ServiceModel, target: Namespace, relations: Iterable[str] = STAGED) -> None:
+    """Publish every malformed value and unreadable geometry that these staging relations turn into null."""
+    relations, findings = list(relations), {}
+    if any(STAGED[name].typed for name in relations):
+        findings[MALFORMED_VALUES] = malformed_values(model, relations)
+    if ZONES in relations:
+        findings[UNREADABLE_GEOMETRIES] = unreadable_geometries(model[ZONES])
+    side_by_side(target.spark, lambda name: record_findings(target, name, findings[name]), findings)
+
+
 def warn_of(findings: DataFrame, where: str) -> None:
-    """Log the first findings in full, and say ``where`` all of them are."""
+    """If there are findings, say ``where`` all of them are and give a few examples."""
     lines = [
         ", ".join(f"{column}={value!r}" for column, value in finding.asDict().items())
-        for finding in findings.take(LOGGED_FINDINGS)
+        for finding in findings.take(LOGGED_EXAMPLES)
     ]
     if lines:
-        log.warning("%s:\n  %s", where, "\n  ".join(lines))
+        log.warning("%s; for example:\n  %s", where, "\n  ".join(lines))
+
+
+def warn_of_counts(findings: DataFrame, where: str, *kind: str) -> dict[tuple, int]:
+    """Log and return the number of findings of each ``kind``, of which there must be only a few."""
+    counts = {row[:-1]: row[-1] for row in findings.groupBy(*kind).agg(F.count("*")).collect()}
+    for values, count in sorted(counts.items()):
+        log.warning("%s: %d findings, all in %s", " ".join(values), count, where)
+    return counts

@@ -161,8 +161,11 @@ CHECKS = (
     SameTotal(ZONE_SERVICE, WEEKLY, parent=STOP_SERVICE),
 )
 
-# These two block no build, but departures vanish through them without a trace.
-ADVISORY_CHECKS = (
+# The references within a timetable. The last two block no build, but departures vanish through them
+# without a trace.
+TIMETABLE_REFERENCES = (
+    Relationship(CALLS, "trip_id", parent=TRIPS),
+    Relationship(TRIPS, "service_id", parent=CALENDAR),
     Relationship(TRIPS, "route_id", parent=ROUTES),
     Relationship(CALLS, "stop_id", parent=STOPS),
 )

@@ -1,17 +1,20 @@
 """Jobs that merge delivered trip changes into stored tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stopgauge.frames import join_null_safe, lookup
 from stopgauge.operators import revisions as changes
-from stopgauge.operators.service import departure_facts, departures_by_route
+from stopgauge.operators.service import FACT_COLUMNS, counted_departures
 from stopgauge.plans.findings import warn_of
+from stopgauge.plans.live_facts import LiveFacts
 from stopgauge.plans.model import CALLS, FACTS, TRIPS, ServiceModel
 from stopgauge.session import run_together
-from stopgauge.sources.keyed_table import KeyedTable
-from stopgauge.sources.namespace import Namespace
-from stopgauge.sources.scratch import materialize, release
+from stopgauge.sources.keyed_table import MAX_BATCHES, KeyedTable
+from stopgauge.sources.namespace import BATCH_COLUMN, Namespace
+from stopgauge.sources.scratch import materialize_lookup, release
+from stopgauge.sources.storage import StoragePath
 
+COUNTED_TRIPS = "counted_trips"
 WINNING_REVISIONS = "winning_revisions"
 UNUSABLE_REVISIONS = "unusable_revisions"
 FACT_CHANGES = "last_fact_changes"
@@ -27,35 +30,55 @@ def merge_trip_revisions(revisions: DataFrame, raw: Namespace) -> DataFrame:
     return raw["trips"]
 
 
-def refresh_facts(revisions: DataFrame, raw: Namespace, target: Namespace) -> DataFrame:
+def store_refreshable_facts(raw: Namespace, target: Namespace) -> None:
+    """Count all calls once, and store the facts together with the trips that they were counted from."""
+    facts, model = LiveFacts(target), ServiceModel(raw)
+    batch_id = 1 + max([facts.table.last_batch(), *target.batch_ids(COUNTED_TRIPS)])
+    target.append(COUNTED_TRIPS, model.rated_trips, batch_id, whole=True)
+    facts.start_over(counted_departures(model[CALLS], target[COUNTED_TRIPS]), batch_id)
+    facts.publish(counted_from=_fixed_inputs(raw))
+
+
+def refresh_facts(
+    revisions: DataFrame, raw: Namespace, target: Namespace, max_batches: int = MAX_BATCHES
+) -> DataFrame:
     """``merge_trip_revisions`` that also updates the facts in ``target``; returns those that changed.
 
-    Only the stops and services that a newly revised trip served before or serves now are counted
-    again. Counting them again, rather than adding differences, keeps ``distinct_routes`` exact and
-    makes the job safe to repeat. The trips are published last, so after a stop the same revisions
-    are still pending.
+    Revised trips are compared with ``counted_trips``, a ledger of what the facts hold, so it does not
+    matter which job merged a revision. Only the calls of trips that differ are counted, with a sign, and
+    only the facts that they touch are written. The ledger is written first, and entries that a stopped
+    job left unapplied are applied by the next.
+
+    Facts that another job built, or whose other inputs have changed, are first stored anew.
     """
-    model, trips, facts = ServiceModel(raw), raw["trips"], target[FACTS]
-    pending = changes.pending_revisions(trips, _record_winners(revisions, raw))
-    affected, merged = run_together(
-        raw.spark,
-        lambda: materialize(changes.affected_facts(model[CALLS], trips, pending), "affected"),
-        lambda: raw.draft("trips", changes.apply_revisions(trips, pending)),
-    )
+    if FACTS not in target or target.receipt(FACTS).notes.get("counted_from") != _fixed_inputs(raw):
+        store_refreshable_facts(raw, target)
+    facts, ledger = LiveFacts(target, max_batches), target.batch_ids(COUNTED_TRIPS)
+    applied, batch_id = max(facts.table.last_batch(), ledger[0]), ledger[-1] + 1
+    if len(ledger) >= max_batches and applied == ledger[-1]:
+        target.append(COUNTED_TRIPS, changes.net_copies(target[COUNTED_TRIPS].drop(BATCH_COLUMN)), batch_id, whole=True)
+        applied, batch_id = batch_id, batch_id + 1
 
-    def only_affected(rows: DataFrame) -> DataFrame:
-        return join_null_safe(rows, affected, affected.columns, "left_semi")
+    merge_trip_revisions(revisions, raw)
+    model = ServiceModel(raw)
+    revised = materialize_lookup(raw[WINNING_REVISIONS].select("trip_id"), "revised")
+    model[TRIPS] = model[TRIPS].join(revised, "trip_id", "left_semi")
+    counted = target[COUNTED_TRIPS].join(revised, "trip_id", "left_semi")
+    target.append(COUNTED_TRIPS, changes.trip_changes(counted, model.rated_trips), batch_id)
 
-    services = lookup(affected.select("service_id").distinct())
-    model[TRIPS] = merged.rows.join(services, "service_id", "left_semi")
-    recounted = departure_facts(only_affected(departures_by_route(model.departures)))
-    target.replace(FACT_CHANGES, changes.fact_changes(only_affected(facts), recounted))
-    target.replace(FACTS, changes.apply_fact_changes(facts, target[FACT_CHANGES]))
-    raw.publish(merged)
-    release(affected)
+    pending = materialize_lookup(target[COUNTED_TRIPS].where(F.col(BATCH_COLUMN) > applied), "pending")
+    before, after = facts.change(model[CALLS].join(pending, "trip_id"), batch_id)
+    target.replace(FACT_CHANGES, changes.fact_changes(before, after.select(*FACT_COLUMNS)))
+    release(revised, pending, before, after)
     return target[FACT_CHANGES]
 
 
+def _fixed_inputs(raw: Namespace) -> list[str]:
+    """Signatures of the tables that facts depend on but that revisions do not change."""
+    paths = (raw.receipt(table).path for table in ("stop_times", "routes", "calendar_dates"))
+    return [StoragePath(raw.spark, path).signature() for path in paths]
+
+
 def _record_winners(revisions: DataFrame, target: Namespace) -> DataFrame:
     """Store the revision that decides each trip so far, and set the unusable ones aside.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stopgauge.plans import feeds, revisions
 from stopgauge.plans.ingest import link_raw_tables
-from stopgauge.plans.model import DERIVED, FACTS, STAGED, ServiceModel
+from stopgauge.plans.model import DERIVED, FACTS, STAGED
 from stopgauge.sources.namespace import Namespace
 from stopgauge.sources.tables import ParquetFolder
 
@@ -39,6 +39,12 @@ def feed_stop_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.feed_stop_changes(ParquetFolder(spark, data_dir)["feed_archives"])
 
 
+def merge_operator_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every operator's newest version into one timetable; its neighbourhood report."""
+    tables, target = ParquetFolder(spark, data_dir), Namespace.scratch(spark, "merged")
+    return feeds.merge_operator_feeds(tables["feed_archives"], tables["buurten"], target)
+
+
 def merge_trip_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips after all delivered upserts and deletes."""
     folder = ParquetFolder(spark, data_dir)
@@ -51,5 +57,5 @@ def refresh_facts_after_revisions(spark: SparkSession, data_dir: str) -> DataFra
     folder, target = ParquetFolder(spark, data_dir), Namespace.scratch(spark, "warehouse")
     sources = [STAGED[name].source for name in DERIVED[FACTS]]
     raw = link_raw_tables(folder, Namespace.scratch(spark, "raw"), sources)
-    target.replace(FACTS, ServiceModel(raw)[FACTS])
+    revisions.store_refreshable_facts(raw, target)
     return revisions.refresh_facts(folder["trip_revisions"], raw, target).drop("days_per_week")

@@ -8,7 +8,7 @@ from stopgauge.operators import clip
 from stopgauge.operators.profiles import per_table, row_count
 from stopgauge.operators.zones import measure_zones, with_outline
 from stopgauge.plans import ingest
-from stopgauge.sources.archives import unpack_archives
+from stopgauge.sources.archives import EXTRA_COLUMNS, unpack_archives
 from stopgauge.sources.namespace import Namespace
 from stopgauge.sources.schemas import FEED_TABLES, POPULATION, ZONE_COLUMNS
 from stopgauge.sources.tables import ParquetFolder
@@ -42,7 +42,7 @@ def load_feed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_archive_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops of all delivered zips as one table. No other member is unpacked."""
     archives = ParquetFolder(spark, data_dir)["feed_archives"]
-    return unpack_archives(archives, ["stops"]).numbered("stops")
+    return unpack_archives(archives, ["stops"]).numbered("stops").drop(EXTRA_COLUMNS)
 
 
 def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,18 @@ def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivered zip; each member's columns against the expected ones."""
+    archives = ParquetFolder(spark, data_dir)["feed_archives"]
+    return ingest.check_feed_columns(archives, Namespace.scratch(spark, "raw"))
+
+
+def check_boundary_crs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each GeoPackage's coordinate system and extent, and whether stops could match its zones."""
+    files = ParquetFolder(spark, data_dir)["boundary_files"]
+    return ingest.check_boundary_crs(files, Namespace.scratch(spark, "raw"), strict=False).drop("file_name")
+
+
 def load_square_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a square zone around every centre; each with its four corners on the grid."""
     target = Namespace.scratch(spark, "raw")

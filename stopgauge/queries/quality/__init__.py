@@ -76,7 +76,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ServiceModel.of_folder(spark, data_dir)
     return union_all(
         check.violations(model).select(*check.labels(), "*")
-        for check in (*quality.declared(quality.Relationship), *quality.ADVISORY_CHECKS)
+        for check in quality.TIMETABLE_REFERENCES
     ).drop("check_name")
 
 

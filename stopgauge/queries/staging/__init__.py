@@ -1,4 +1,8 @@
-"""The raw tables, typed and cleaned. What cannot be typed is reported and becomes null."""
+"""The raw tables, typed and cleaned. What cannot be typed is reported and becomes null.
+
+Every finding is published in ``target``. That defaults to the lasting namespace ``findings_RELATION``
+in the session's warehouse folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,29 +11,31 @@ from stopgauge.frames import spread
 from stopgauge.operators import staging
 from stopgauge.operators.zones import measure_zones
 from stopgauge.plans import quality
-from stopgauge.plans.build import MALFORMED_VALUES
-from stopgauge.plans.findings import record_findings
+from stopgauge.plans.findings import UNREADABLE_GEOMETRIES, record_findings, record_staging_findings
 from stopgauge.plans.model import CALENDAR, CALLS, ROUTES, STOPS, TRIPS, ZONES, ServiceModel
 from stopgauge.sources.namespace import Namespace
 from stopgauge.sources.scratch import materialize
 from stopgauge.sources.tables import ParquetFolder
 
 
-def _staged_and_reported(spark: SparkSession, data_dir: str, relation: str) -> DataFrame:
+def _findings_of(spark: SparkSession, relation: str) -> Namespace:
+    return Namespace.in_warehouse(spark, f"findings_{relation}")
+
+
+def _staged_and_reported(spark: SparkSession, data_dir: str, relation: str, target: Namespace | None) -> DataFrame:
     model = ServiceModel.of_folder(spark, data_dir)
-    malformed = quality.malformed_values(model, [relation])
-    record_findings(Namespace.scratch(spark, "staging"), MALFORMED_VALUES, malformed)
+    record_staging_findings(model, target or _findings_of(spark, relation), [relation])
     return model[relation]
 
 
-def clean_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_stops(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:
     """The stops at which one can board, with numeric coordinates."""
-    return _staged_and_reported(spark, data_dir, STOPS)
+    return _staged_and_reported(spark, data_dir, STOPS, target)
 
 
-def clean_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_stop_times(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:
     """The timed calls, with their departure in seconds that do not wrap at midnight."""
-    return _staged_and_reported(spark, data_dir, CALLS)
+    return _staged_and_reported(spark, data_dir, CALLS, target)
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +43,14 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return ServiceModel.of_folder(spark, data_dir)[TRIPS]
 
 
-def classify_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_routes(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:
     """The routes, each as rail, bus or other."""
-    return _staged_and_reported(spark, data_dir, ROUTES)
+    return _staged_and_reported(spark, data_dir, ROUTES, target)
 
 
-def service_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_frequency(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:
     """How many days a week each service runs."""
-    return _staged_and_reported(spark, data_dir, CALENDAR)
+    return _staged_and_reported(spark, data_dir, CALENDAR, target)
 
 
 def active_service_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +58,12 @@ def active_service_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.active_service_dates(ParquetFolder(spark, data_dir)["calendar_dates"])
 
 
-def clean_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_zones(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:
     """The real neighbourhoods with the size, area and centroid of their outlines."""
     zones = spread(ServiceModel.of_folder(spark, data_dir)[ZONES])
     measured = materialize(measure_zones(zones), "zones")
     unreadable = measured.where(F.col("part_count").isNull()).select("buurtcode")
-    record_findings(Namespace.scratch(spark, "staging"), "unreadable_geometries", unreadable)
+    record_findings(target or _findings_of(spark, ZONES), UNREADABLE_GEOMETRIES, unreadable)
     return measured
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stopgauge.operators import service
 from stopgauge.operators.profiles import per_table, rows_and_departures
-from stopgauge.plans import build, end_to_end, ingest
+from stopgauge.plans import build, end_to_end, ingest, quarantine
 from stopgauge.plans.model import (
     ASSIGNMENTS,
     CALENDAR,
@@ -69,6 +69,15 @@ def build_with_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_with_checks(raw, target, strict=False).to_frame(spark)
 
 
+def build_with_quarantine(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:
+    """Set bad rows aside and build from the rest; each relation's size and what it went without.
+
+    Pass a ``target`` to keep the tables and the findings beyond this application.
+    """
+    raw = ParquetFolder(spark, data_dir, extra_columns=True)
+    return quarantine.build_with_quarantine(raw, target or Namespace.scratch(spark, "warehouse"))
+
+
 def run_regional_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clip, load the GeoPackage map, build, check and reconcile; the neighbourhood report."""
     tables = ParquetFolder(spark, data_dir, extra_columns=True)

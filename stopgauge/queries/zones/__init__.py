@@ -8,7 +8,7 @@ from stopgauge.operators.calls import order_stops
 from stopgauge.operators.staging import clean_zones
 from stopgauge.operators.zones import index_zones, match_stops_to_zones, stop_codes, usable_areas
 from stopgauge.plans.model import CALENDAR, CALLS, STOPS, TRIPS, ZONE_SERVICE, ZONES, ServiceModel
-from stopgauge.sources.geopackage import read_boundaries
+from stopgauge.sources.geopackage import LayerScan
 
 
 def service_by_area_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def service_by_study_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def boundary_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stops and departures move between neighbourhoods from the earlier map to the current."""
     model = ServiceModel.of_folder(spark, data_dir)
-    earlier_map, _ = read_boundaries(model.raw["boundary_files"])
+    earlier_map = LayerScan(model.raw["boundary_files"]).features
     earlier = match_stops_to_zones(model[STOPS], index_zones(clean_zones(earlier_map)))
     return zone_reports.boundary_crosswalk(
         model[STOPS], model.weekly, stop_codes(earlier), model.stop_codes

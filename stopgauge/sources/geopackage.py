@@ -1,4 +1,4 @@
-"""Zone layers of GeoPackage files, read in parallel, one file at a time per task.
+"""Zone layers of GeoPackage files, read in parallel.
 
 Files are rows with ``file_id``, ``file_name`` and the GeoPackage as ``content``. Tasks only lift
 the features out; their geometry stays WKB, to be decoded wherever Spark puts the rows next.
@@ -7,6 +7,7 @@ the features out; their geometry stays WKB, to be decoded wherever Spark puts th
 import sqlite3
 from collections.abc import Iterable, Iterator
 from contextlib import closing
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,13 @@ from stopgauge.sources.scratch import materialize
 
 DEFAULT_LAYER = "buurten"
 BATCH_FEATURES = 2000
+PART_BYTES = 32 << 20
 
-# A stored geometry starts with this magic and 8 header bytes in all. Bits 1 to 3 of the fourth
-# byte give the size of the envelope between the header and the WKB (OGC GeoPackage, 2.1.3).
+BAD_FILE, NO_LAYER, NO_ATTRIBUTE = "bad_file", "no_layer", "no_attribute"
+
+# A stored geometry starts with this magic and 8 header bytes in all, the last four its coordinate
+# system. In the fourth byte, bit 0 says that those are little-endian, and bits 1 to 3 give the size
+# of the envelope between the header and the WKB (OGC GeoPackage, 2.1.3).
 MAGIC = b"GP"
 HEADER_BYTES = 8
 ENVELOPE_BYTES = {0: 0, 1: 32, 2: 48, 3: 48, 4: 64}
@@ -30,7 +35,10 @@ _SCANNED = pa.schema(
     {
         "file_id": pa.int64(),
         "file_name": pa.string(),
+        "status": pa.string(),
         "problem": pa.string(),
+        "crs": pa.string(),
+        "is_foreign": pa.bool_(),
         "feature_id": pa.int64(),
         **{name: pa.string() for name in ZONE_COLUMNS},
         POPULATION: pa.int32(),
@@ -38,87 +46,166 @@ _SCANNED = pa.schema(
     }
 )
 
-
-def read_geopackage_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``*.gpkg`` files at ``path`` as rows for ``read_boundaries``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gpkg").load(path)
-    return files.select(
-        F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content"
-    )
+# SQLite lets any column hold any type, so each value is brought to the one we store.
+_ATTRIBUTE_SQL = {
+    **{name: f"CAST({name} AS TEXT)" for name in ZONE_COLUMNS},
+    POPULATION: f"""
+        CASE WHEN {POPULATION} = CAST({POPULATION} AS INTEGER)
+              AND CAST({POPULATION} AS INTEGER) BETWEEN {-(2**31)} AND {2**31 - 1}
+             THEN CAST({POPULATION} AS INTEGER) END""",
+}
 
 
-def read_boundaries(files: DataFrame, layer: str = DEFAULT_LAYER) -> tuple[DataFrame, DataFrame]:
-    """The features of ``layer`` in all files, and the files that had to be skipped.
+def read_geopackage_files(spark: SparkSession, path: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The ``*.gpkg`` files at ``path`` as rows for ``LayerScan``.
 
-    A feature has its ``file_id``, ``feature_id``, the zone columns, its population and its geometry
-    as plain WKB. A file that is unreadable, or lacks the layer or one of those attributes, gives no
-    features but a row with its ``problem``.
+    SQLite can open a file on a mounted file system in place. Such a file may have any size, and gives
+    a row without ``content`` for each ``part`` of about ``part_bytes``, which one task reads by row id.
     """
-
-    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch.to_pylist():
-                yield from _scan_file(file, layer)
-
-    contents = spread(files.select("file_id", "file_name", "content"))
-    scanned = materialize(contents.mapInArrow(scan, from_arrow_schema(_SCANNED)), "features")
-    skipped = scanned.where(F.col("problem").isNotNull()).select("file_id", "file_name", "problem")
-    # Damage may only show after some of a file's features have been read.
-    features = scanned.join(skipped, "file_id", "left_anti").drop("file_name", "problem")
-    return features, skipped
-
-
-def _scan_file(file: dict, layer: str) -> Iterator[pa.RecordBatch]:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gpkg").load(path)
+    named = [F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name")]
+    if not all(uri.startswith("file:") for uri in files.inputFiles()):
+        return files.select(*named, "content")
+    parts = files.select(*named, F.expr(f"1 + length DIV {part_bytes} AS parts"))
+    parts = parts.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    return parts.repartitionByRange(max(1, parts.count()), "file_id", "part")
+
+
+class LayerScan:
+    """One layer of many files, read once. Without ``attributes``, features have only their geometry."""
+
+    def __init__(self, files: DataFrame, layer: str = DEFAULT_LAYER, attributes: bool = True) -> None:
+        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch)):
+                    yield from _scan_file(batch.slice(row, 1).to_pylist()[0], layer, attributes)
+
+        self._rows = materialize(spread(files).mapInArrow(scan, from_arrow_schema(_SCANNED)), "features")
+
+    @property
+    def skipped(self) -> DataFrame:
+        """The files that are unreadable or lack the layer or an attribute: ``status`` and ``problem``."""
+        failures = self._rows.dropna(subset="problem").groupBy("file_id", "file_name")
+        return failures.agg(F.min("status").alias("status"), F.min("problem").alias("problem"))
+
+    @property
+    def features(self) -> DataFrame:
+        """Each feature's ``file_id``, ``feature_id``, zone columns, population and plain WKB."""
+        # Damage may only show after some of a file's features have been read.
+        return (
+            self._rows.dropna(subset="is_foreign")
+            .join(self._rows.dropna(subset="problem"), "file_id", "left_anti")
+            .select("file_id", "feature_id", *_ATTRIBUTE_SQL, "geometry")
+        )
+
+    @property
+    def layers(self) -> DataFrame:
+        """Each other file's ``crs``, its ``feature_count`` and the ``foreign_features`` that name another."""
+        return (
+            self._rows.groupBy("file_id", "file_name")
+            .agg(
+                F.max("crs").alias("crs"),
+                F.count("is_foreign").alias("feature_count"),
+                F.count_if("is_foreign").alias("foreign_features"),
+                F.count("problem").alias("problems"),
+            )
+            .where("problems = 0")
+            .drop("problems")
+        )
+
+
+class _Unusable(Exception):
+    """A file's status and what is wrong with it."""
+
+
+def _scan_file(file: dict, layer: str, attributes: bool) -> Iterator[pa.RecordBatch]:
     origin = {"file_id": file["file_id"], "file_name": file["file_name"]}
     try:
-        with closing(sqlite3.connect(":memory:")) as database:
-            database.deserialize(_without_write_ahead_log(file["content"]))
+        with closing(_open(file)) as database:
             database.row_factory = sqlite3.Row
-            cursor = database.execute(_layer_query(database, layer))
+            geometry, srs_id = _registration(database, layer)
+            query = _layer_query(database, layer, geometry, _ATTRIBUTE_SQL if attributes else {})
+            cursor = database.execute(query + _row_range(database, layer, file.get("part", 0), file.get("parts", 1)))
             while features := cursor.fetchmany(BATCH_FEATURES):
-                rows = [{**origin, **f, "geometry": _plain_wkb(f["geometry"])} for f in features]
+                rows = [{**origin, **feature, **_unwrap(feature["geometry"], srs_id)} for feature in features]
                 yield pa.RecordBatch.from_pylist(rows, _SCANNED)
-    except (sqlite3.Error, ValueError) as error:
-        yield pa.RecordBatch.from_pylist([{**origin, "problem": str(error)}], _SCANNED)
-
-
-def _without_write_ahead_log(content: bytes) -> bytes:
-    """SQLite opens no database in memory whose header (bytes 18 and 19) asks for a log file."""
+            outcome = {"crs": _crs(database, srs_id)}
+    except sqlite3.Error as error:
+        outcome = {"status": BAD_FILE, "problem": str(error)}
+    except _Unusable as error:
+        outcome = dict(zip(("status", "problem"), error.args))
+    yield pa.RecordBatch.from_pylist([{**origin, **outcome}], _SCANNED)
+
+
+def _open(file: dict) -> sqlite3.Connection:
+    if "content" not in file:
+        return sqlite3.connect(f"{Path(file['file_name'].removeprefix('file:')).as_uri()}?immutable=1", uri=True)
+    content = file.pop("content")
     if not content.startswith(b"SQLite format 3\0"):
-        raise ValueError("not a GeoPackage")
-    return content if content[18:20] == b"\1\1" else content[:18] + b"\1\1" + content[20:]
+        raise _Unusable(BAD_FILE, "not a GeoPackage")
+    database = sqlite3.connect(":memory:")
+    # SQLite opens no database in memory whose header (bytes 18 and 19) asks for a log file.
+    database.deserialize(content if content[18:20] == b"\1\1" else content[:18] + b"\1\1" + content[20:])
+    return database
 
 
-def _layer_query(database: sqlite3.Connection, layer: str) -> str:
-    registered = database.execute(
-        "SELECT column_name FROM gpkg_geometry_columns WHERE table_name = ?", (layer,)
-    ).fetchone()
+def _registration(database: sqlite3.Connection, layer: str) -> tuple[str, int]:
+    """The layer's geometry column and the id of its coordinate system."""
+    query = "SELECT column_name, srs_id FROM gpkg_geometry_columns WHERE table_name = ?"
+    registered = database.execute(query, (layer,)).fetchone()
     if registered is None:
-        raise ValueError(f"no layer {layer}")
-    geometry = str(registered["column_name"])
-    columns = database.execute("SELECT name, pk FROM pragma_table_info(?)", (layer,)).fetchall()
+        raise _Unusable(NO_LAYER, f"no layer {layer}")
+    return str(registered["column_name"]), registered["srs_id"]
+
+
+def _crs(database: sqlite3.Connection, srs_id: int) -> str | None:
+    if not _columns(database, "gpkg_spatial_ref_sys"):
+        return None
+    query = "SELECT max(upper(organization) || ':' || organization_coordsys_id) FROM gpkg_spatial_ref_sys"
+    return database.execute(f"{query} WHERE srs_id = ?", (srs_id,)).fetchone()[0]
+
+
+def _columns(database: sqlite3.Connection, table: str) -> list[sqlite3.Row]:
+    return database.execute("SELECT name, pk FROM pragma_table_info(?)", (table,)).fetchall()
+
+
+def _layer_query(database: sqlite3.Connection, layer: str, geometry: str, attributes: dict[str, str]) -> str:
+    columns = _columns(database, layer)
+    if not columns:
+        raise _Unusable(NO_LAYER, f"no layer {layer}")
     present = {column["name"].lower() for column in columns}
-    absent = [name for name in (*ZONE_COLUMNS, POPULATION, geometry) if name.lower() not in present]
+    absent = [name for name in (*attributes, geometry) if name.lower() not in present]
     if absent:
-        raise ValueError(f"layer {layer} lacks {', '.join(absent)}")
+        raise _Unusable(BAD_FILE if geometry in absent else NO_ATTRIBUTE, f"layer {layer} lacks {', '.join(absent)}")
     key = next((column["name"] for column in columns if column["pk"]), "rowid")
-    # SQLite lets any column hold any type, so each value is brought to the one we store.
-    return f"""
-        SELECT CAST({_quoted(key)} AS INTEGER) AS feature_id,
-               {", ".join(f"CAST({name} AS TEXT) AS {name}" for name in ZONE_COLUMNS)},
-               CASE WHEN {POPULATION} = CAST({POPULATION} AS INTEGER)
-                     AND CAST({POPULATION} AS INTEGER) BETWEEN {-(2**31)} AND {2**31 - 1}
-                    THEN CAST({POPULATION} AS INTEGER) END AS {POPULATION},
-               CAST({_quoted(geometry)} AS BLOB) AS geometry
-        FROM {_quoted(layer)}"""
+    values = {
+        "feature_id": f"CAST({_quoted(key)} AS INTEGER)",
+        **attributes,
+        "geometry": f"CAST({_quoted(geometry)} AS BLOB)",
+    }
+    return f"SELECT {', '.join(f'{sql} AS {name}' for name, sql in values.items())} FROM {_quoted(layer)}"
+
+
+def _row_range(database: sqlite3.Connection, layer: str, part: int, parts: int) -> str:
+    """The condition that picks one of ``parts`` equally wide ranges of row ids."""
+    if parts == 1:
+        return ""
+    first, last = (
+        database.execute(f"SELECT {end}(rowid) FROM {_quoted(layer)}").fetchone()[0] or 0 for end in ("min", "max")
+    )
+    low, high = (first + (last + 1 - first) * bound // parts for bound in (part, part + 1))
+    return f" WHERE rowid BETWEEN {low} AND {high - 1}"
 
 
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _plain_wkb(stored: bytes | None) -> bytes | None:
-    if stored is None or len(stored) < HEADER_BYTES or not stored.startswith(MAGIC):
-        return None
-    envelope = ENVELOPE_BYTES.get(stored[3] >> 1 & 0b111)
-    return None if envelope is None else stored[HEADER_BYTES + envelope :]
+def _unwrap(stored: bytes | None, srs_id: int) -> dict:
+    """A feature's plain ``geometry``, and whether its header names another system than the layer."""
+    has_header = stored is not None and len(stored) >= HEADER_BYTES and stored.startswith(MAGIC)
+    envelope = ENVELOPE_BYTES.get(stored[3] >> 1 & 0b111) if has_header else None
+    if envelope is None:
+        return {"geometry": None, "is_foreign": False}
+    own_srs_id = int.from_bytes(stored[4:HEADER_BYTES], "little" if stored[3] & 1 else "big", signed=True)
+    return {"geometry": stored[HEADER_BYTES + envelope :], "is_foreign": own_srs_id != srs_id}

@@ -12,6 +12,9 @@ FEED_COLUMNS = {
 }
 FEED_TABLES = tuple(FEED_COLUMNS)
 
+# The warehouse can be built without these columns, and no others.
+UNSTAGED_COLUMNS = ("arrival_time", "direction_id")
+
 # Code and name of the neighbourhood, code of its district, code and name of its municipality.
 ZONE_COLUMNS = ("buurtcode", "buurtnaam", "wijkcode", "gemeentecode", "gemeentenaam")
 POPULATION = "aantal_inwoners"

@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stopgauge.frames import join_null_safe
 from stopgauge.functions.parsing import is_missing, service_seconds, whole_number
 from stopgauge.operators import service
 from stopgauge.operators.staging import clean_stop_times
+from stopgauge.plans.live_facts import LiveFacts
 from stopgauge.plans.model import FACTS, ServiceModel
 from stopgauge.plans.quality import LATEST_DEPARTURE_S
 from stopgauge.session import side_by_side
-from stopgauge.sources.keyed_table import MAX_BATCHES, KeyedTable
-from stopgauge.sources.namespace import BATCH_COLUMN, Namespace
-from stopgauge.sources.scratch import materialize
+from stopgauge.sources.keyed_table import MAX_BATCHES
+from stopgauge.sources.namespace import Namespace
+from stopgauge.sources.scratch import materialize, materialize_lookup, release
 from stopgauge.sources.tables import Tables
 from stopgauge.streaming.inbox import Inbox
 
-ROUTE_COUNTS = "departures_by_route"
 STAGED_CALLS = "staged_calls"
 QUARANTINED_CALLS = "quarantined_calls"
 
@@ -29,23 +28,17 @@ def stream_departure_facts(
 ) -> StreamingQuery:
     """Keep ``fct_departures`` current while calls arrive; the rest of the feed comes from ``raw``.
 
-    Distinct routes cannot be added up over batches, so each batch's counts are kept per route, and
-    the facts that the batch touches are derived again from those counts.
-    The counts of ``max_batches`` batches are added up into one.
+    A batch of ordinary size shuffles only its own trips and the facts that it touches; see ``LiveFacts``.
     """
     rated = materialize(ServiceModel(raw).rated_trips, "trips")
-    facts = KeyedTable(target, FACTS, service.FACT_KEY, max_batches)
+    facts = LiveFacts(target, max_batches)
 
     def store(calls: DataFrame, batch_id: int) -> None:
-        departures = service.counted_departures(clean_stop_times(calls), rated)
-        compact = len(target.batch_ids(ROUTE_COUNTS)) >= max_batches
-        if compact:
-            departures = departures.unionByName(target[ROUTE_COUNTS], allowMissingColumns=True)
-        target.append(ROUTE_COUNTS, service.departures_by_route(departures), batch_id, whole=compact)
-        counts = target[ROUTE_COUNTS]
-        touched = counts.where(F.col(BATCH_COLUMN) == batch_id).select(*service.FACT_KEY)
-        changed = join_null_safe(counts, touched, service.FACT_KEY, "left_semi")
-        facts.replace_keys(service.departure_facts(changed), batch_id=batch_id)
+        trip_ids = materialize_lookup(calls.select("trip_id").distinct(), "trips")
+        own_trips = rated.join(trip_ids, "trip_id", "left_semi")
+        facts.add(service.counted_departures(clean_stop_times(calls), own_trips), batch_id)
+        facts.publish()
+        release(trip_ids)
 
     return inbox.start(FACTS, inbox.read(target.spark, "stop_times"), target, store)
 

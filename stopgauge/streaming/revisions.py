@@ -2,7 +2,8 @@
 
 A revision may come days late or many times, and none may be dropped or counted twice. These streams
 therefore set no watermark, and their state keeps every revision id. That state is spread by id and
-kept in RocksDB, so it is not limited by the executors' memory.
+kept in RocksDB, so it is not limited by the executors' memory. It is split into ``state_partitions``,
+by default the session's shuffle partitions, and a stream keeps the number that it first started with.
 """
 
 from pyspark.sql import DataFrame
@@ -67,27 +68,25 @@ def revision_activity(revisions: DataFrame) -> DataFrame:
     )
 
 
-def stream_trip_state(inbox: Inbox, target: Namespace) -> StreamingQuery:
+def stream_trip_state(inbox: Inbox, target: Namespace, state_partitions: int | None = None) -> StreamingQuery:
     """Keep the table ``trip_state`` current."""
     states = trip_state(inbox.read(target.spark, "trip_revisions"))
-    return _upsert(inbox, states, KeyedTable(target, TRIP_STATE, ("trip_id",)))
+    return _upsert(inbox, states, KeyedTable(target, TRIP_STATE, ("trip_id",)), state_partitions)
 
 
-def stream_revision_activity(inbox: Inbox, target: Namespace) -> StreamingQuery:
+def stream_revision_activity(inbox: Inbox, target: Namespace, state_partitions: int | None = None) -> StreamingQuery:
     """Keep the table ``revision_activity`` current."""
     days = revision_activity(inbox.read(target.spark, "trip_revisions"))
-    return _upsert(inbox, days, KeyedTable(target, REVISION_ACTIVITY, ("published_date",)))
+    return _upsert(inbox, days, KeyedTable(target, REVISION_ACTIVITY, ("published_date",)), state_partitions)
 
 
-def _upsert(inbox: Inbox, stream: DataFrame, table: KeyedTable) -> StreamingQuery:
+def _upsert(inbox: Inbox, stream: DataFrame, table: KeyedTable, state_partitions: int | None) -> StreamingQuery:
     def store(changed: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             # State is only saved for rows that are consumed, also in a replayed batch.
             changed.write.format("noop").mode("append").save()
         table.replace_keys(changed, batch_id=batch_id)
 
-    # A stream keeps the settings that it first started with. Every batch commits every partition
-    # of the state, so there is one per core rather than as many as a large batch job shuffles to.
-    cores = stream.sparkSession.sparkContext.defaultParallelism
-    with temporary_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": str(cores), **STATE_STORE}):
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with temporary_settings(stream.sparkSession, {**partitions, **STATE_STORE}):
         return inbox.start(table.name, stream, table.namespace, store)

@@ -123,16 +123,24 @@ def delivery(archive_id: int, feed_id: str, day: int, tables: Mapping[str, Rows]
     return (archive_id, feed_id, march(day), march(day), zipped(feed_files(tables)))
 
 
-def geopackage(zones: Rows, layer: str = "buurten", without: str | None = None) -> bytes:
+def geopackage(
+    zones: Rows,
+    layer: str = "buurten",
+    without: str | None = None,
+    srs_id: int = 28992,
+    feature_srs_id: int | None = None,
+) -> bytes:
     """A GeoPackage of raw zone rows. Keys rise in steps of ten, and envelope sizes take turns."""
     with closing(sqlite3.connect(":memory:")) as database:
-        database.execute("CREATE TABLE gpkg_geometry_columns (table_name, column_name)")
-        database.execute("INSERT INTO gpkg_geometry_columns VALUES (?, 'shape')", (layer,))
+        database.execute("CREATE TABLE gpkg_spatial_ref_sys (srs_id, organization, organization_coordsys_id)")
+        database.execute("INSERT INTO gpkg_spatial_ref_sys VALUES (28992, 'epsg', 28992), (4326, 'EPSG', 4326)")
+        database.execute("CREATE TABLE gpkg_geometry_columns (table_name, column_name, srs_id)")
+        database.execute("INSERT INTO gpkg_geometry_columns VALUES (?, 'shape', ?)", (layer, srs_id))
         columns = ", ".join(("extra", *ZONE_COLUMNS, POPULATION, "shape", "id INTEGER PRIMARY KEY"))
         database.execute(f"CREATE TABLE {layer} ({columns})")
         for index, (*attributes, wkb) in enumerate(zones):
             kind = index % 5
-            header = struct.pack("<2sBBi", b"GP", 0, kind << 1 | 1, 28992)
+            header = struct.pack("<2sBBi", b"GP", 0, kind << 1 | 1, feature_srs_id or srs_id)
             shape = wkb and header + bytes((0, 32, 48, 48, 64)[kind]) + wkb
             values = (0, *attributes, shape, 10 * (index + 1))
             database.execute(f"INSERT INTO {layer} VALUES ({', '.join('?' * len(values))})", values)

@@ -89,6 +89,7 @@ def test_resuming_and_selecting_rebuild_only_what_they_must(loaded, target, fini
 
 
 def test_a_failed_build_leaves_the_earlier_versions_in_place(loaded, target, finished):
+    loaded.replace("stops", loaded["stops"])
     assert build.build_with_checks(loaded, target).errors == []
     first_facts = target.receipt(FACTS).path
 
@@ -104,6 +105,7 @@ def test_a_failed_build_leaves_the_earlier_versions_in_place(loaded, target, fin
     assert "stg_stops.stop_lon: 12 malformed values" in message
     assert f"{ZONE_SERVICE}.departures_per_week: 1 failures of rollup_reconciles" in message
     assert target.receipt(FACTS).path != first_facts
+    assert loaded.superseded_folders() == []
     for name in withheld:
         assert_same_rows(target[name], finished[1][name])
 

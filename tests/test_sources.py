@@ -7,11 +7,12 @@ import random
 import pytest
 
 from stopgauge.errors import MalformedFileError, MissingTableError
+from stopgauge.functions.sphere import BoundingBox
 from stopgauge.plans import ingest
 from stopgauge.session import temporary_settings
 from stopgauge.sources import archives
 from stopgauge.sources.csv_folder import read_text_table, readable_errors
-from stopgauge.sources.geopackage import read_boundaries, read_geopackage_files
+from stopgauge.sources.geopackage import LayerScan, read_geopackage_files
 from stopgauge.sources.schemas import FEED_COLUMNS
 from tests import builders
 from tests.builders import box, csv_bytes, feed_files, frame, polygon, sound_feed, write_files, zone
@@ -65,6 +66,7 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
         (b'a,b\n"x\ny",2\n1,2,3\n', "expected 2 .* 1,2,3"),
         (b'a,b\n1,"open\n3,4\n', "expected 2 .*open"),
         (b'a,b\n"x\ny",2\n1,5" disk\n2,3" disk\n', "expected 2 .*disk"),
+        (b"a,b\r\n1,2\r\n  \r\n", "expected 2"),
         (b"a,b\n\xff,2\n", "not UTF-8"),
         (b"a,A\n1,2\n", "distinct names"),
         (b"", "no header"),
@@ -92,6 +94,33 @@ def test_an_absent_file_is_skipped_and_a_bad_one_publishes_nothing(tmp_path, raw
     assert_same_rows(raw["stops"], sound_feed()["stops"])
 
 
+def test_a_zip_gives_the_tables_of_a_folder_and_is_parsed_by_many_tasks(spark, tmp_path, raw, target):
+    stops = [(*stop, value) for stop, value in zip(sound_feed()["stops"], BROKEN[:-1] + AWKWARD)]
+    files = feed_files(sound_feed()) | {"stops.txt": csv_bytes([*FEED_COLUMNS["stops"], "plat.form code"], stops)}
+    del files["routes.txt"]
+    folder = write_files(tmp_path, files | {"my feed.zip": builders.zipped(files)})
+    ingest.load_feed_folder(folder, target)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        counts = ingest.load_feed_zip(f"{folder}/my feed.zip", raw)
+    assert len(raw["stop_times"].inputFiles()) > 3 and "routes" not in counts
+    assert_same_rows(raw["stops"], stops)
+    for table in counts:
+        assert_same_rows(raw[table], target[table])
+
+    clipped = ingest.load_feed_zip(f"{folder}/my feed.zip", raw, BoundingBox(52.0, 52.305, 4.0, 5.0))
+    assert clipped == {"stops": (12, 1), "stop_times": (436, 55), "trips": (109, 55), "calendar_dates": (56, 56)}
+    assert_same_rows(raw["stops"], stops[:1])
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [(b"no zip", "not a zip file"), (builders.zipped({"trips.txt": b"trip_id\n1,2\n"}), "trips.txt: expected 1")],
+)
+def test_a_bad_zip_fails_readably(tmp_path, raw, content, complaint):
+    with pytest.raises(MalformedFileError, match=complaint):
+        ingest.load_feed_zip(write_files(tmp_path, {"feed.zip": content}) + "/feed.zip", raw)
+
+
 def archives_of(spark, contents: list[bytes]):
     return frame(spark, "feed_archives", [(n, "F", None, None, c) for n, c in enumerate(contents)])
 
@@ -123,8 +152,9 @@ def test_member_values_survive_exactly(spark, monkeypatch, held_bytes):
     member = csv_bytes(["extra", "stop_name", "stop_id"], [("x", name, "") for name in names])
     content = builders.zipped({"stops.txt": member})
     stops = archives.unpack_archives(archives_of(spark, [content])).numbered("stops")
-    assert stops.columns[3:] == list(FEED_COLUMNS["stops"])
-    assert_same_rows(stops, [(0, "F", n, None, name, *[None] * 4) for n, name in enumerate(names, 1)])
+    assert stops.columns[3:] == [*FEED_COLUMNS["stops"], archives.EXTRA_COLUMNS]
+    expected = [(0, "F", n, None, name, *[None] * 4, [("extra", "x")]) for n, name in enumerate(names, 1)]
+    assert_same_rows(stops, expected)
 
 
 def test_loading_an_archive_again_replaces_only_its_rows(spark, raw):
@@ -137,21 +167,27 @@ def test_loading_an_archive_again_replaces_only_its_rows(spark, raw):
     assert_same_rows(raw["trips"].groupBy("archive_id").count(), [(1, 109)])
 
 
-def test_geopackages_are_read_or_skipped_one_by_one(spark, tmp_path):
+@pytest.mark.parametrize("in_place", [True, False], ids=["by row ids", "from cells"])
+def test_geopackages_are_read_or_skipped_one_by_one(spark, tmp_path, in_place):
     zones = [zone(f"Z{n}", polygon(box(n, 0, n + 1, 1)), n - 1) for n in range(5)]
     zones.append(zone(None, None, None))
     sound = builders.geopackage(zones)
     large = builders.geopackage(zones * 1000)
     files = {
         "sound.gpkg": sound,
+        "very large 100%.gpkg": large,
         "logged.gpkg": sound[:18] + b"\2\2" + sound[20:],
         "other_layer.gpkg": builders.geopackage(zones, layer="wijken"),
         "no_attribute.gpkg": builders.geopackage(zones, without="wijkcode"),
         "damaged_late.gpkg": large[:-8192] + bytes(8192),
         "web_page.gpkg": b"<html></html>",
     }
-    features, skipped = read_boundaries(read_geopackage_files(spark, write_files(tmp_path, files)))
-    assert_same_rows(features.drop("file_id"), [(10 * n, *z) for n, z in enumerate(zones, 1)] * 2)
-    problems = {row.file_name.rpartition("/")[2]: row.problem for row in skipped.collect()}
-    assert problems.keys() == files.keys() - {"sound.gpkg", "logged.gpkg"}
+    parts = read_geopackage_files(spark, write_files(tmp_path, files), part_bytes=len(large) // 5)
+    assert parts.where("file_name LIKE '%very large%'").count() == 6
+    cells = frame(spark, "boundary_files", [(n, *file) for n, file in enumerate(files.items())])
+    scan = LayerScan(parts if in_place else cells)
+    expected = [(10 * n, *z) for repeats in (1, 1, 1000) for n, z in enumerate(zones * repeats, 1)]
+    assert_same_rows(scan.features.drop("file_id"), expected)
+    problems = {row.file_name.rpartition("/")[2]: row.problem for row in scan.skipped.collect()}
+    assert problems.keys() == files.keys() - {"sound.gpkg", "logged.gpkg", "very large 100%.gpkg"}
     assert "wijkcode" in problems["no_attribute.gpkg"]

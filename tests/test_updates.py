@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from stopgauge.plans import feeds, revisions
 from stopgauge.plans.ingest import link_raw_tables
+from stopgauge.plans.live_facts import LiveFacts
 from stopgauge.plans.model import FACTS, STOP_SERVICE, ServiceModel
 from stopgauge.sources.namespace import Namespace
 from stopgauge.sources.tables import ParquetFolder
@@ -53,6 +54,8 @@ def test_only_newer_complete_versions_replace_a_feed(spark, target):
     assert_same_rows(apply(delivery(5, "a", 5, one_line(""))), [("b", 2, "X")])
     assert_same_rows(facts.versions.read().select("feed_id", "archive_id"), [("a", 5), ("b", 2)])
     assert_same_rows(facts.incomplete.read().select("archive_id"), [(4,)])
+    behind_a_broken_one = [delivery(6, "b", 6, one_line("Y")), delivery(7, "b", 7, one_line("Z")), incomplete]
+    assert_same_rows(apply(*behind_a_broken_one), [("b", 7, "Z")])
 
 
 def test_a_late_version_splits_a_period_of_the_route_history(spark, target):
@@ -106,17 +109,39 @@ def test_revisions_merge_in_any_order_and_refresh_the_facts_exactly(spark, tmp_p
     assert_same_rows(raw[revisions.UNUSABLE_REVISIONS].select("revision_id"), [(5,), (6,)])
 
 
+def test_a_refresh_catches_up_after_a_merge_and_a_stop_and_writes_only_what_changed(spark, tmp_path, raw, target):
+    link_raw_tables(ParquetFolder(spark, builders.write_tables(tmp_path, sound_feed())), raw)
+    revisions.store_refreshable_facts(raw, target)
+    merged, stopped, later = (frame(spark, "trip_revisions", [revision(n, f"T{n}", "delete", 5)]) for n in range(3))
+    revisions.merge_trip_revisions(merged, raw)
+    with dying_after_a_write(), pytest.raises(InterruptedError):
+        revisions.refresh_facts(stopped, raw, target)
+
+    # The three trips are of one line and service, which had 14 departures a day at each of four stops.
+    for delivered, left in ((merged, 12), (later, 11)):
+        changes = revisions.refresh_facts(delivered, raw, target, max_batches=3)
+        assert_same_rows(changes.select("departures_per_service_day"), [(left,)] * 4)
+        assert_same_rows(target[FACTS], ServiceModel(raw)[FACTS])
+    stored = LiveFacts(target).table
+    written = target[stored.changes].where(f"batch_id = {stored.last_batch()} AND routes IS NOT NULL")
+    assert written.count() == 4 and len(target.batch_ids(revisions.COUNTED_TRIPS)) == 2
+
+
 @contextmanager
-def dying_after_a_write():
-    """Make a stream fail once it has stored something, but before its batch is committed."""
-    append = Namespace.append
+def dying_after_a_write(catalog_steps: int = 2):
+    """Make a job fail once it has stored a batch, and taken so many of the steps that list it.
+
+    The first step adds the batch to the catalog, and the second drops those that it replaces.
+    """
+    set_partitions = Namespace._set_partitions
 
-    def append_and_die(*args, **kwargs):
-        append(*args, **kwargs)
+    def die(namespace: Namespace, name: str, batches: dict) -> None:
+        earlier = dict.fromkeys(namespace.batch_ids(name))
+        set_partitions(namespace, name, [earlier, earlier | batches, batches][catalog_steps])
         raise InterruptedError
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Namespace, "append", append_and_die)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Namespace, "_set_partitions", die)
         yield
 
 
@@ -124,12 +149,12 @@ def dying_after_a_write():
 def stream_with_a_stop(tmp_path, target):
     """Deliver two files, let the stream die on the second, and start it again from storage."""
 
-    def run(start, table: str, first: list, second: list) -> Namespace:
+    def run(start, table: str, first: list, second: list, catalog_steps: int = 2) -> Namespace:
         inbox = Inbox(str(tmp_path))
         pq.write_table(builders.arrow_table(table, first), tmp_path / "first.parquet")
         start(inbox, target).awaitTermination()
         pq.write_table(builders.arrow_table(table, second), tmp_path / "second.parquet")
-        with dying_after_a_write():
+        with dying_after_a_write(catalog_steps), pytest.raises(StreamingQueryException):
             start(inbox, target).awaitTermination()
         again = Namespace(target.spark, target.name, target.folder.uri)
         start(inbox, again).awaitTermination()
@@ -138,6 +163,17 @@ def stream_with_a_stop(tmp_path, target):
     return run
 
 
+@pytest.mark.parametrize("catalog_steps", [0, 1], ids=["after the write", "after adding the partition"])
+def test_a_stop_during_compaction_doubles_nothing(spark, stream_with_a_stop, catalog_steps):
+    calls, raw = sound_feed()["stop_times"], frames(spark, sound_feed())
+    live = stream_with_a_stop(
+        lambda inbox, target: call_streams.stream_departure_facts(inbox, raw, target, max_batches=1),
+        *("stop_times", calls[:300], calls[300:], catalog_steps),
+    )
+    for table in (live[FACTS], live[LiveFacts(live).table.changes]):
+        assert_same_rows(table.groupBy().sum("departures_per_service_day", "departures_per_week"), [(436, 1440.96)])
+
+
 @pytest.mark.parametrize("max_batches", [1, 5], ids=["compacted", "appended"])
 def test_streamed_facts_equal_batch_facts(spark, stream_with_a_stop, max_batches):
     calls = sound_feed()["stop_times"]
