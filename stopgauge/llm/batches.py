@@ -5,11 +5,35 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 ROW_OVERHEAD_BYTES = 512
 
 
+def slices_of(value: Column, starts: Column, ends: Column, kind: str) -> Column:
+    """The parts of a value of type ``kind``, string or binary, between offsets; null without offsets.
+
+    A null end is the end of the value. Spark's ``substring`` goes through the whole value for every
+    part, which is quadratic for a very long text.
+    """
+
+    @F.arrow_udf(f"array<{kind}>")
+    def cut(values: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
+        rows = zip(values.to_pylist(), lows.to_pylist(), highs.to_pylist())
+        parts = [low and [whole[a:b] for a, b in zip(low, high)] for whole, low, high in rows]
+        return pa.array(parts, pa.list_(values.type))
+
+    return cut(F.when(starts.isNotNull(), value.cast(kind)), starts, ends)
+
+
+def slices_between(value: Column, spans: Column, kind: str) -> Column:
+    """``slices_of`` a value before, between and after ordered spans (``start``, ``end``)."""
+    ends = F.array_append(spans["start"], F.lit(None).cast("int"))
+    return slices_of(value, F.array_prepend(spans["end"], 0), ends, kind)
+
+
 def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, followed by where the last one ends."""
     lengths = lengths if isinstance(lengths, np.ndarray) else np.fromiter(lengths, np.int64)

@@ -93,15 +93,16 @@ def _number_turns(turns: DataFrame) -> DataFrame:
         F.sum("count").over(whole).alias("n_turns"),
     )
     within = Window.partitionBy("section").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    return turns.join(lookup(sections), "section").withColumn("number", F.col("before") + F.row_number().over(within) - 1)
+    number = F.col("before") + F.row_number().over(within) - 1
+    return turns.join(lookup(sections), "section").withColumn("number", number)
 
 
 def _blocks(numbered: DataFrame, history: int, block_turns: int) -> DataFrame:
     """Each block's escaped ``turns`` in order, led by its history, beside the ``system`` turn if any."""
     turn = F.struct("number", escape(F.col("role")).alias("role"), escape(F.col("text")).alias("text"), "tokens")
     is_system = F.expr("number = 0 AND role = 'system'")
-    last_user = F.when(is_system, F.col("n_turns") - 1).otherwise(F.least(F.col("n_turns") - 1, F.col("number") + history))
-    blocks = F.sequence(F.floor(F.col("number") / block_turns), F.floor(last_user / block_turns))
+    needed_until = F.when(is_system, F.col("n_turns") - 1).otherwise(F.expr(f"least(n_turns - 1, number + {history})"))
+    blocks = F.sequence(F.floor(F.col("number") / block_turns), F.floor(needed_until / block_turns))
     return (
         numbered.withColumn("block", F.explode(blocks))
         .groupBy("conversation", (F.col("block") * block_turns).alias("block_start"))
@@ -147,7 +148,8 @@ def _render(blocks: DataFrame, budget: int) -> DataFrame:
     )
     written = F.transform("shown", lambda t: F.concat(F.lit(OPEN), t["role"], F.lit(BODY), t["text"], F.lit(CLOSE)))
     windows = with_column_once(windows, "written", written)
-    text_ends = f"aggregate(written, array(-{len(CLOSE)}), (ends, turn) -> ends || array(element_at(ends, -1) + length(turn)))"
+    text_ends = f"""
+        aggregate(written, array(-{len(CLOSE)}), (ends, turn) -> ends || array(element_at(ends, -1) + length(turn)))"""
     return with_column_once(windows, "ends", F.expr(text_ends)).selectExpr(
         "conv_id",
         "first_turn",

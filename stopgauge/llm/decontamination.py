@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from stopgauge.frames import with_column_once
 from stopgauge.llm.documents import KEY, ascii_lower, disclose, enclose, with_findings
-from stopgauge.llm.intermediates import MAX_BROADCAST_BYTES, store
+from stopgauge.llm.intermediates import store
 from stopgauge.llm.phrase_index import build_index, find_phrases, words_of
-from stopgauge.sources.scratch import release
+from stopgauge.sources.scratch import MAX_BROADCAST_BYTES, release
 
 
 def benchmark_phrases(benchmark: DataFrame, window: int) -> DataFrame:

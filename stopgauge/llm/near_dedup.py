@@ -54,7 +54,8 @@ def drop_near_duplicates(
     leaders = _groups(documents, similarity, block_bytes).where(F.col("leader") == F.struct(*KEY))
     copy_number = F.row_number().over(Window.partitionBy(*KEY).orderBy("tiebreak"))
     rows = enclose(documents).withColumn("tiebreak", F.xxhash64(F.col("input").dropFields("text").cast("string")))
-    return disclose(rows.withColumn("copy", copy_number).where("copy = 1").join(leaders.hint("merge"), KEY, "left_semi"))
+    once_each = rows.withColumn("copy", copy_number).where("copy = 1")
+    return disclose(once_each.join(leaders.hint("merge"), KEY, "left_semi"))
 
 
 def _groups(documents: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
@@ -93,9 +94,10 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, bloc
 
     def links_within(tiles: DataFrame) -> DataFrame:
         sketched = tiles.join(nodes.select("node", "size", "registers"), "node")
-        plausible = store(sketched.groupBy("tile").applyInArrow(lambda t: similarity.screen(t), sketched.schema), "tiles")
-        filled = plausible.join(suspects, "node")
-        links = store(filled.groupBy("tile").applyInArrow(lambda t: similarity.link(t), "src long, dst long"), "links")
+        screened = sketched.groupBy("tile").applyInArrow(lambda tile: similarity.screen(tile), sketched.schema)
+        plausible = store(screened, "tiles")
+        filled = plausible.join(suspects, "node").groupBy("tile")
+        links = store(filled.applyInArrow(lambda tile: similarity.link(tile), "src long, dst long"), "links")
         release(plausible)
         return links
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from stopgauge.frames import lookup, with_column_once
 from stopgauge.llm.documents import KEY, ascii_lower, keyed_texts
-from stopgauge.llm.intermediates import MAX_BROADCAST_BYTES, store, store_for_lookup
-from stopgauge.sources.scratch import release
+from stopgauge.llm.intermediates import store
+from stopgauge.sources.scratch import MAX_BROADCAST_BYTES, materialize_lookup, release
 
 # Every ASCII character that is neither a letter nor a digit.
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -56,14 +56,14 @@ def find_phrases(
     """
 
     def postings_of(wanted: DataFrame, among: DataFrame = index.postings) -> DataFrame:
-        return among.join(store_for_lookup(wanted.distinct(), "terms", max_broadcast_bytes), "term", "left_semi")
+        return among.join(materialize_lookup(wanted.distinct(), "terms", max_broadcast_bytes), "term", "left_semi")
 
     terms = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))
     frequencies = postings_of(terms.select("term")).groupBy("term").count()
-    plans = store_for_lookup(_rarest_first(terms, frequencies), "plans", max_broadcast_bytes)
+    plans = materialize_lookup(_rarest_first(terms, frequencies), "plans", max_broadcast_bytes)
 
     pairs = plans.selectExpr("pair", "steps[0].term AS term", "second.term AS next_term", "second.gap").distinct()
-    leads = index.postings.join(store_for_lookup(pairs, "pairs", max_broadcast_bytes), "term").selectExpr(
+    leads = index.postings.join(materialize_lookup(pairs, "pairs", max_broadcast_bytes), "term").selectExpr(
         *KEY, "pair", "position AS anchor", "next_term AS term", "position + gap AS expected"
     )
     seconds = postings_of(plans.select("second.term"))
@@ -127,4 +127,5 @@ def _intersect(probes: DataFrame, postings: DataFrame, slop: int, how: str) -> D
     left = probes.withColumn("cell", F.expr(f"explode({cells})"))
     right = postings.selectExpr(*(f"{name} AS its_{name}" for name in (*KEY, "term")), "position")
     same = " AND ".join(f"{name} = its_{name}" for name in (*KEY, "term"))
-    return left.join(right, F.expr(f"{same} AND cell = position DIV {CELL_WORDS} AND abs(position - expected) <= {slop}"), how)
+    close = f"cell = position DIV {CELL_WORDS} AND abs(position - expected) <= {slop}"
+    return left.join(right, F.expr(f"{same} AND {close}"), how)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopgauge.frames import union_all, with_column_once
+from stopgauge.llm.batches import slices_between
 from stopgauge.llm.documents import KEY, disclose, input_text, keyed_texts, with_findings
 from stopgauge.llm.entities import MENTION, NAME_KINDS, SHAPES, WORD_END, WORD_START
 from stopgauge.llm.intermediates import store
@@ -45,14 +46,11 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     # These tables hold the real values, and are not left for the end of the application.
     release(mentions, *rounds)
 
-    spliced = """
-        concat_ws('', transform(found, (e, i) ->
-            substring(input.text, coalesce(get(found, i - 1).end, 0) + 1, e.start - coalesce(get(found, i - 1).end, 0))
-            || e.surrogate))
-        || substring(input.text, element_at(found, -1).end + 1)"""
+    rows = with_findings(documents, replacements)
+    spliced = "array_join(zip_with(gaps, found.surrogate, (gap, new) -> concat_ws('', gap, new)), '')"
     return disclose(
-        with_findings(documents, replacements),
-        text=F.expr(f"if(found IS NULL, input.text, {spliced})"),
+        rows.withColumn("gaps", slices_between(input_text(), F.col("found"), "string")),
+        text=F.coalesce(F.expr(spliced), "input.text"),
         entities=F.coalesce("found", F.array()),
     )
 
@@ -70,10 +68,11 @@ def find_mentions(documents: DataFrame) -> DataFrame:
     }
     for name, value in steps.items():
         rows = with_column_once(rows, name, value)
-    listed = rows.selectExpr(*KEY, "posexplode(arrays_zip(mentions, strides)) AS (number, found)").where("found.mentions IS NOT NULL")
+    listed = rows.selectExpr(*KEY, "posexplode(arrays_zip(mentions, strides)) AS (number, found)")
     end = F.expr("int(sum(found.strides) OVER (PARTITION BY doc, variant ORDER BY number))")
     return (
-        listed.distinct()
+        listed.where("found.mentions IS NOT NULL")
+        .distinct()
         .select(*KEY, end.alias("end"), F.col("found.mentions").alias("mention"))
         .withColumns({"start": F.col("end") - F.length("mention"), "kind": _kind_of(F.col("mention"))})
         .withColumn(
@@ -101,13 +100,14 @@ def _assign_surrogates(entities: DataFrame, key: bytes) -> list[DataFrame]:
         subjects = zip(kinds.to_pylist(), values.to_pylist(), attempts.to_pylist())
         return pa.array([propose(key, *subject) for subject in subjects], pa.string())
 
+    is_first_claim = "row_number() OVER (PARTITION BY kind, surrogate ORDER BY value NULLS FIRST) = 1"
     pending, rounds = entities, []
     taken = entities.where("kind != 'given_name'").selectExpr("kind", "value AS surrogate")
     for attempt in itertools.count():
         claims = pending.select("kind", "value", proposal("kind", "value", F.lit(attempt)).alias("surrogate"))
         judged = store(
             claims.unionByName(taken, allowMissingColumns=True)
-            .selectExpr("*", "row_number() OVER (PARTITION BY kind, surrogate ORDER BY value NULLS FIRST) = 1 AS accepted")
+            .selectExpr("*", f"{is_first_claim} AS accepted")
             .where("value IS NOT NULL"),
             "proposals",
         )

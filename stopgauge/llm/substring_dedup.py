@@ -22,8 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopgauge.frames import lookup, union_all, with_column_once
-from stopgauge.llm.batches import flat_bytes, offsets_of, slices_by_weight, text_slices
+from stopgauge.frames import lookup, union_all
+from stopgauge.llm.batches import flat_bytes, offsets_of, slices_between, slices_by_weight, slices_of, text_slices
 from stopgauge.llm.documents import KEY, disclose, fingerprint, input_text, keyed_texts, with_findings
 from stopgauge.llm.intermediates import store
 from stopgauge.llm.suffixes import anchored_pieces, repeated_windows
@@ -67,12 +67,13 @@ def remove_repeated_substrings(
     removed = store(_merge(spans.where("NOT is_first") if keep_first else spans), "removed")
     release(shared, kinds, contested)
 
-    rows = with_column_once(with_findings(documents, removed), "cuts", F.coalesce("spans", F.array()))
-    rows = with_column_once(rows, "bytes", input_text().cast("binary"))
-    between_cuts = """
-        zip_with(array(0) || cuts.end, cuts.start || array(length(bytes)),
-                 (start, end) -> string(substring(bytes, start + 1, end - start)))"""
-    return disclose(rows, removed=F.col("cuts"), kept_bytes=F.expr(f"binary(concat_ws('', {between_cuts}))"))
+    # Casting between binary and string keeps the bytes as they are, even half of a character.
+    rest = F.array_join(slices_between(input_text(), F.col("spans"), "binary").cast("array<string>"), "")
+    return disclose(
+        with_findings(documents, removed),
+        removed=F.coalesce("spans", F.array()),
+        kept_bytes=F.coalesce(rest, input_text()).cast("binary"),
+    )
 
 
 def _count_kinds(pieces: DataFrame) -> DataFrame:
@@ -101,8 +102,13 @@ def _contested_pieces(kinds: DataFrame, texts: DataFrame, task_bytes: int) -> Da
         .groupBy("first.doc", "first.variant")
         .agg(F.collect_list(F.struct("anchor", "crowded", "first.start", "first.end")).alias("wanted"))
     )
-    cut = "struct(p.anchor, p.crowded, p.start, substring(text, p.start + 1, p.end - p.start) AS bytes)"
-    return texts.join(wanted.hint("merge"), KEY).dropDuplicates(KEY).selectExpr(*KEY, f"inline(transform(wanted, p -> {cut}))")
+    return (
+        texts.join(wanted.hint("merge"), KEY)
+        .dropDuplicates(KEY)
+        .withColumn("bytes", slices_of(F.col("text"), F.col("wanted.start"), F.col("wanted.end"), "binary"))
+        .selectExpr(*KEY, "inline(arrays_zip(wanted, bytes))")
+        .select(*KEY, "wanted.anchor", "wanted.crowded", "wanted.start", "bytes")
+    )
 
 
 def _single_windows(pieces: DataFrame, window: int) -> DataFrame:

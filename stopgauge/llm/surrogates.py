@@ -36,7 +36,7 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
         ending = next((ending for ending in GENDERED_ENDINGS if value[2:].endswith(ending)), "")
         return dice.respell(value.removesuffix(ending) + "an" * extra) + ending
     if kind == "ip_address":
-        return _ip_address(dice, value) if not extra else "2001:db8::" + ":".join(dice.respell("0000") for _ in range(4))
+        return "2001:db8::" + dice.respell("0000:0000:0000:0000") if extra else _ip_address(dice, value)
     if kind == "card":
         body = value[0] + dice.respell(value[1:-1] + "0" * extra)
         return body + _luhn_digit(body)

@@ -52,14 +52,14 @@ def test_every_turn_is_new_in_exactly_one_window(spark, block_turns):
 def test_control_strings_and_odd_rows_are_read_back_exactly(spark):
     rng = random.Random(4)
     parts = ["<", "\\", "/", "turn>", "body>", "</turn>\n", "<turn>", "<body>", "<\\/turn>", "\n", "$1", "😀", "### "]
-    rows = [
-        (n % 40, rng.randrange(-2, 9), rng.choice(["user", "assistant", "system", "<body>\n"]), "".join(rng.choices(parts, k=9)))
-        for n in range(300)
-    ]
-    rows += [(None, None, None, None), (None, 1, "assistant", None), (None, 1, "assistant", ""), (50, 0, "system", "alone")]
-    rows += [*[(51, 0, "assistant", "again")] * 600, (52, 2**63 - 1, "assistant", "long " * 100_000), (52, None, "user", "x")]
+    roles = ["user", "assistant", "system", "<body>\n"]
+    rows = [(n % 40, rng.randrange(-2, 9), rng.choice(roles), "".join(rng.choices(parts, k=9))) for n in range(300)]
+    rows += [(None, None, None, None), (None, 1, "assistant", None), (None, 1, "assistant", "")]
+    rows += [(50, 0, "system", "alone"), *[(51, 0, "assistant", "again")] * 600]
+    rows += [(52, 2**63 - 1, "assistant", "long " * 100_000), (52, None, "user", "x")]
     turns = frame(spark, TURNS, rows).withColumns({name: F.lit(0) for name in ("number", "section", "turns", "tokens")})
-    assert_same_rows(conversation_digests(turns).drop("formatted_chars", "n_windows"), by_hand.conversation_digests(rows))
+    digests = conversation_digests(turns).drop("formatted_chars", "n_windows")
+    assert_same_rows(digests, by_hand.conversation_digests(rows))
 
 
 def test_empty_table(spark):

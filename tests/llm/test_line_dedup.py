@@ -30,7 +30,8 @@ def test_a_shared_line_stays_only_under_the_largest_id(spark):
 
 def test_odd_rows_and_a_line_in_most_documents(spark):
     corpus = [*ODD_ROWS, *((n // 2, f"{FOOTER}\nline {n % 7} of a few more words\n{n // 4}") for n in range(200))]
-    corpus += [(500, "\n".join([FOOTER, "kept"] * 20_000)), (501, FOOTER), *[(502, "the same row three times over")] * 3]
+    corpus += [(500, "\n".join([FOOTER, "kept"] * 20_000)), (501, FOOTER)]
+    corpus += [(502, "the same row three times over")] * 3
     result = remove_shared_lines(documents(spark, corpus))
     assert_same_rows(result.select("doc_id", "n_lines", "n_dropped", "text"), by_hand.without_shared_lines(corpus))
     assert_passes_through(result)

@@ -62,11 +62,12 @@ def test_an_entity_has_one_surrogate_however_it_is_written(rows):
 
 
 def test_names_keep_gender_script_and_coreference(rows):
-    form = r"(\w+) (\w+) met Dr\. (\w+)\. Later \2 wrote to \1, not to Maryland\. (\w+) ([А-я]+ов) и (\w+) ([А-я]+ова)\."
+    form = r"(\w+) (\w+) met Dr\. (\w+)\. Later \2 wrote to \1, not to Maryland\. "
+    form += r"(\w+) ([А-я]+ов) и (\w+) ([А-я]+ова)\."
     names = re.fullmatch(form, rows[2].text).groups()
     assert not any(new == old for new, old in zip(names, re.fullmatch(form, TEXTS[2]).groups()))
-    for name, group in ((names[0], ("latin", "female")), (names[3], ("cyrillic", "male")), (names[5], ("cyrillic", "female"))):
-        assert name in GIVEN_NAMES[group].split()
+    for place, group in {0: ("latin", "female"), 3: ("cyrillic", "male"), 5: ("cyrillic", "female")}.items():
+        assert names[place] in GIVEN_NAMES[group].split()
 
 
 def test_clean_and_odd_rows_are_left_alone(result):

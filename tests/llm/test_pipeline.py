@@ -36,9 +36,10 @@ def test_every_stage_takes_effect(run):
         (None, prose(10, 100)),
     ]
     result = run([(doc_id, text, None, "web", None, "own", "own") for doc_id, text in corpus])
-    texts = {1: prose(1, 100), 4: prose(4, 100), 5: prose(5, 100), 6: corpus[5][1], 9: corpus[8][1], None: corpus[10][1]}
+    texts = {n: prose(n, 100) for n in (1, 4, 5)} | {6: corpus[5][1], 9: corpus[8][1], None: corpus[10][1]}
     expected = [(doc_id, text, None, "web", len(text), "own", "own") for doc_id, text in texts.items()]
-    assert_same_rows(result.where("n_tokens = size(token_ids) AND n_tokens > 100").drop("token_ids", "n_tokens"), expected)
+    encoded = result.where("n_tokens = size(token_ids) AND n_tokens > 100")
+    assert_same_rows(encoded.drop("token_ids", "n_tokens"), expected)
 
 
 def test_empty_table(run):

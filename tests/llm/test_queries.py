@@ -65,7 +65,8 @@ def test_pii_surrogates(spark, folder, corpus):
 
 def test_quality_rules(spark, folder, corpus):
     result = queries.quality_rules(spark, folder).collect()
-    assert_same_rows([row[:7] for row in result], [(doc_id, *by_hand.quality_measures(text)) for doc_id, text in corpus])
+    expected = [(doc_id, *by_hand.quality_measures(text)) for doc_id, text in corpus]
+    assert_same_rows([row[:7] for row in result], expected)
     labels = dict(rows_of(folder, "labels", "doc_id", "quality"))
     agreed = [row.kept == labels[row.doc_id] for row in result if row.doc_id in labels and not row.base_failed]
     assert np.mean(agreed) > 0.97
@@ -73,7 +74,7 @@ def test_quality_rules(spark, folder, corpus):
 
 def test_decontamination(spark, folder, corpus):
     found = by_hand.contamination(corpus, rows_of(folder, "benchmark", "item_id", "text"))
-    expected = [(doc_id, words, hit, len(items), sha256(",".join(items)), hit > 0) for doc_id, words, hit, items in found]
+    expected = [(*counts, len(items), sha256(",".join(items)), counts[-1] > 0) for *counts, items in found]
     assert_same_rows(queries.decontamination(spark, folder).drop("n_near"), expected)
 
 
