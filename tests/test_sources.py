@@ -47,9 +47,10 @@ def test_records_are_rejoined_across_splits(spark, tmp_path, tiny_splits):
     assert_same_rows(read_text_table(spark, str(tmp_path / "t.txt")), rows)
 
 
-def test_a_quote_inside_an_unquoted_value_is_text(spark, tmp_path):
-    path = write_files(tmp_path, {"t.txt": b'a,b\n1,5" disk\n"2",3" disk\n'}) + "/t.txt"
-    assert_same_rows(read_text_table(spark, path), [("1", '5" disk'), ("2", '3" disk')])
+@pytest.mark.parametrize("quoted", ["2", "two\nlines"])
+def test_a_quote_inside_an_unquoted_value_is_text(spark, tmp_path, tiny_splits, quoted):
+    path = write_files(tmp_path, {"t.txt": b"a,b\n" + f'1,5" disk\n"{quoted}",3" disk\n4,8"\n'.encode() * 50})
+    assert_same_rows(read_text_table(spark, f"{path}/t.txt"), [("1", '5" disk'), (quoted, '3" disk'), ("4", '8"')] * 50)
 
 
 def test_each_file_binds_by_its_own_header(spark, tmp_path):
@@ -65,7 +66,6 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
         (b"a,b\n1,2\nshort\n", "expected 2 .* short"),
         (b'a,b\n"x\ny",2\n1,2,3\n', "expected 2 .* 1,2,3"),
         (b'a,b\n1,"open\n3,4\n', "expected 2 .*open"),
-        (b'a,b\n"x\ny",2\n1,5" disk\n2,3" disk\n', "expected 2 .*disk"),
         (b"a,b\r\n1,2\r\n  \r\n", "expected 2"),
         (b"a,b\n\xff,2\n", "not UTF-8"),
         (b"a,A\n1,2\n", "distinct names"),

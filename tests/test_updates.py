@@ -114,7 +114,7 @@ def test_a_refresh_catches_up_after_a_merge_and_a_stop_and_writes_only_what_chan
     revisions.store_refreshable_facts(raw, target)
     merged, stopped, later = (frame(spark, "trip_revisions", [revision(n, f"T{n}", "delete", 5)]) for n in range(3))
     revisions.merge_trip_revisions(merged, raw)
-    with dying_after_a_write(), pytest.raises(InterruptedError):
+    with dying_after_a_write(table=revisions.COUNTED_TRIPS), pytest.raises(InterruptedError):
         revisions.refresh_facts(stopped, raw, target)
 
     # The three trips are of one line and service, which had 14 departures a day at each of four stops.
@@ -128,7 +128,7 @@ def test_a_refresh_catches_up_after_a_merge_and_a_stop_and_writes_only_what_chan
 
 
 @contextmanager
-def dying_after_a_write(catalog_steps: int = 2):
+def dying_after_a_write(catalog_steps: int = 2, table: str | None = None):
     """Make a job fail once it has stored a batch, and taken so many of the steps that list it.
 
     The first step adds the batch to the catalog, and the second drops those that it replaces.
@@ -136,6 +136,8 @@ def dying_after_a_write(catalog_steps: int = 2):
     set_partitions = Namespace._set_partitions
 
     def die(namespace: Namespace, name: str, batches: dict) -> None:
+        if table not in (None, name):
+            return set_partitions(namespace, name, batches)
         earlier = dict.fromkeys(namespace.batch_ids(name))
         set_partitions(namespace, name, [earlier, earlier | batches, batches][catalog_steps])
         raise InterruptedError
