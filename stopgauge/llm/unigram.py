@@ -7,7 +7,7 @@ exactly what was encoded, even a literal white-space marker.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from stopgauge.frames import with_column_once
 from stopgauge.llm.batches import binaries, flat_bytes, join_lists, offsets_of, slices_by_weight, text_slices
 from stopgauge.llm.documents import disclose, enclose, input_text
 from stopgauge.llm.trie import DoubleArrayTrie
@@ -90,7 +91,8 @@ class UnigramModel:
         cuts = np.flatnonzero(is_cut)
         segments = binaries(data, cuts).dictionary_encode()
         parts = slices_by_weight(pc.binary_length(segments.dictionary).to_numpy(), LATTICE_BYTES)
-        paths = _concatenate([self._best_paths(segments.dictionary[part]) for part in parts])
+        no_paths = pa.array([], pa.list_(pa.int32()))
+        paths = pa.concat_arrays([no_paths, *(self._best_paths(segments.dictionary[part]) for part in parts)])
         return join_lists(paths, segments.indices, np.searchsorted(cuts, offsets))
 
     def decode(self, token_ids: pa.ListArray) -> list[str]:
@@ -136,10 +138,10 @@ def encode_pieces(documents: DataFrame, model: UnigramModel) -> DataFrame:
     """
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return _concatenate([model.encode(texts[part]) for part in text_slices(texts)])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (model.encode(texts[part]) for texts in batches for part in text_slices(texts))
 
-    rows = enclose(documents).withColumn("ids", encode(input_text()))
+    rows = with_column_once(enclose(documents), "ids", encode(input_text()))
     return disclose(rows, token_ids=F.col("ids"), n_tokens=F.size("ids").cast("long"))
 
 
@@ -151,12 +153,9 @@ def decode_pieces(rows: DataFrame, model: UnigramModel) -> DataFrame:
     """
 
     @F.arrow_udf("string")
-    def decode(token_ids: pa.Array) -> pa.Array:
-        parts = slices_by_weight(token_ids.value_lengths().fill_null(0).to_numpy(), DECODED_IDS)
-        return pa.concat_arrays([pa.array(model.decode(token_ids[part]), pa.string()) for part in parts])
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for token_ids in batches:
+            for part in slices_by_weight(token_ids.value_lengths().fill_null(0).to_numpy(), DECODED_IDS):
+                yield pa.array(model.decode(token_ids[part]), pa.string())
 
     return rows.withColumn("decoded", decode(F.col("token_ids").cast("array<int>")))
-
-
-def _concatenate(id_lists: list[pa.ListArray]) -> pa.ListArray:
-    return pa.concat_arrays(id_lists) if id_lists else pa.array([], pa.list_(pa.int32()))
