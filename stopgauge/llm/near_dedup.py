@@ -6,7 +6,8 @@ bucket and are candidates, but the pairs of a bucket are never listed. Instead:
 1. Every node joins the best-connected node that it shares a bucket with, its home. The nodes of a
    home are cut into blocks of bounded size, and one task links a block, together with the home. For a
    group of near copies of any size that is linear work, and usually all there is to do.
-2. Two blocks meet in a task only if some bucket holds nodes of both that are still not connected.
+2. The nodes that did not reach their home get blocks of their own. Two blocks then meet in a task only
+   if some bucket holds nodes of both that are still not connected.
 
 So every candidate pair ends up either compared or connected. In both passes the sketches are compared
 first, and a text goes to a task only if it has a plausible partner there.
@@ -103,7 +104,7 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, bloc
 
     with_homes = blocks.selectExpr("block AS tile", "explode(array(node, home)) AS node").distinct()
     first_links = links_within(with_homes.selectExpr("*", "node AS side", "node AS component"))
-    labelled = store(connected_components(blocks.select("node", "block"), first_links), "labelled")
+    labelled = store(_set_strays_apart(connected_components(blocks, first_links), block_bytes), "labelled")
     more_links = links_within(_open_tiles(members, labelled))
     merged = connected_components(labelled.selectExpr("node AS member", "component AS node"), more_links)
     release(members, blocks, suspects)
@@ -130,10 +131,22 @@ def _blocks(members: DataFrame, nodes: DataFrame, block_bytes: int) -> DataFrame
         .agg(F.max("pivot")["node"].alias("home"))
         .join(nodes.select("node", "weight"), "node")
     )
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("weight") / block_bytes).alias("parts"))
-    return homes.join(lookup(parts), "home").selectExpr(
-        "node", "home", "xxhash64(home, pmod(xxhash64(node), parts)) AS block"
+    return _cut_into_blocks(homes, block_bytes, "home")
+
+
+def _set_strays_apart(labelled: DataFrame, block_bytes: int) -> DataFrame:
+    """Cut new blocks that do not mix a home's component with others. The old block becomes ``side``."""
+    homes = labelled.selectExpr("node AS home", "component AS home_component")
+    marked = labelled.join(lookup(homes), "home").selectExpr(
+        "node", "home", "weight", "component", "block AS side", "component != home_component AS is_stray"
     )
+    return _cut_into_blocks(marked, block_bytes, "home", "is_stray")
+
+
+def _cut_into_blocks(nodes: DataFrame, block_bytes: int, *group: str) -> DataFrame:
+    parts = nodes.groupBy(*group).agg(F.ceil(F.sum("weight") / block_bytes).alias("parts"))
+    block = F.xxhash64(*group, F.pmod(F.xxhash64("node"), "parts"))
+    return nodes.join(lookup(parts), list(group)).withColumn("block", block).drop("parts")
 
 
 def _open_tiles(members: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -142,29 +155,32 @@ def _open_tiles(members: DataFrame, labelled: DataFrame) -> DataFrame:
     A block is settled in a bucket if its nodes there all belong to the bucket's largest component.
     Settled blocks need not meet each other, so a bucket that is one component costs no join rows.
     """
+    sides = [F.min("first_side").alias("first_side"), F.max("last_side").alias("last_side")]
     held = store(
-        members.join(labelled, "node")
+        members.join(labelled.selectExpr("*", "side AS first_side", "side AS last_side"), "node")
         .groupBy("bucket", "block")
-        .agg(F.collect_list("node").alias("nodes"), F.collect_set("component").alias("components")),
+        .agg(F.collect_list("node").alias("nodes"), F.collect_set("component").alias("components"), *sides),
         "held",
     )
     largest = (
         held.groupBy("bucket", F.array_min("components").alias("component"))
-        .agg(F.sum(F.size("nodes")).alias("population"), F.count("*").alias("blocks"))
+        .agg(F.sum(F.size("nodes")).alias("population"), *sides)
         .groupBy("bucket")
-        .agg(F.max(F.struct("population", "component"))["component"].alias("largest"), F.sum("blocks").alias("blocks"))
-        .where("blocks > 1")
+        .agg(F.max(F.struct("population", "component"))["component"].alias("largest"), *sides)
+        .where("first_side != last_side")
     )
     parties = held.join(lookup(largest), "bucket").selectExpr(
-        "bucket", "struct(block AS side, nodes) AS party", "components = array(largest) AS settled"
+        "bucket", "block", "nodes", "components = array(largest) AS settled"
     )
     return (
         parties.where("NOT settled")
-        .selectExpr("bucket", "party AS open")
+        .selectExpr("bucket", "block AS open_block", "nodes AS open_nodes")
         .join(parties, "bucket")
-        .where("settled OR open.side < party.side")
-        .selectExpr("sort_array(array(open.side, party.side)) AS sides", "inline(array(open, party))")
-        .selectExpr("xxhash64(sides) AS tile", "side", "explode(nodes) AS node")
+        .where("settled OR open_block <= block")
+        .selectExpr(
+            "xxhash64(least(open_block, block), greatest(open_block, block)) AS tile",
+            "explode(array_union(open_nodes, nodes)) AS node",
+        )
         .distinct()
-        .join(labelled.select("node", "component"), "node")
+        .join(labelled.select("node", "side", "component"), "node")
     )
