@@ -29,6 +29,10 @@ from stopgauge.windows import SplitWindow
 
 DOCUMENTS_PER_SHARD = 100_000
 REMEMBERED_WORDS = 500_000
+WORDS_PER_CALL = 500
+
+# Large tasks write files of a useful size, and meet each word they have encoded more often.
+_LARGE_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m"}
 
 _SHARD = "task int, part int, file string, first_doc long, last_doc long, n_tokens long, id_bytes int"
 _SPACING_PROBE = " It's  one\ttext,\n\nwith 12 kinds of\r\nspace. "
@@ -61,7 +65,7 @@ def write_token_shards(
         documents_per_shard=documents_per_shard,
     )
     ordered = keyed_texts(documents).orderBy(*KEY).withColumn("task", F.spark_partition_id())
-    shards = store(ordered.mapInArrow(write, _SHARD), "shards")
+    shards = store(ordered.mapInArrow(write, _SHARD), "shards", _LARGE_TASKS)
     manifest = SplitWindow((), "part", "task").sum_before(shards, "start", F.col("n_tokens"))
     manifest.drop("task", "part").write.parquet(f"{target}/manifest")
 
@@ -93,7 +97,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._by_word = self._ids(_SPACING_PROBE) == b"".join(map(self._ids, _SPACING_PROBE.split()))
-        self._remembered: dict[str, bytes] = {}
+        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
@@ -102,13 +106,28 @@ class TextEncoder:
             # Frequent words are met early, so the older half is the one worth keeping.
             self._remembered = dict(itertools.islice(self._remembered.items(), REMEMBERED_WORDS // 2))
         distinct, codes, offsets = split_words(texts)
-        words, known = distinct.to_numpy(zero_copy_only=False), self._remembered
-        ids = [known.get(word) or known.setdefault(word, self._ids(word)) for word in words]
-        return join_lists(_id_lists(ids), codes, offsets)
+        words, known = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist(), self._remembered
+        new = list(itertools.filterfalse(known.__contains__, words))
+        for start in range(0, len(new), WORDS_PER_CALL):
+            known.update(self._ids_of_words(new[start : start + WORDS_PER_CALL]))
+        return join_lists(_id_lists(list(map(known.__getitem__, words))), codes, offsets)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
 
+    def _ids_of_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Encode words as one text, since a call costs more than a word does, and share out the ids."""
+        text = b" ".join(words).decode()
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        ids = np.array(encoding.ids, "<i4").tobytes()
+        word_starts = offsets_of(np.fromiter(map(len, text.split(" ")), np.int64) + 1)
+        token_starts = np.array([*(start for start, _ in encoding.offsets), word_starts[-1]])
+        bounds = np.searchsorted(token_starts, word_starts)
+        if not np.array_equal(token_starts[bounds], word_starts):
+            # Normalising has blurred the offsets.
+            return zip(words, (self._ids(word.decode()) for word in words))
+        return zip(words, (ids[start:end] for start, end in itertools.pairwise((4 * bounds).tolist())))
+
 
 def _id_lists(records: list[bytes]) -> pa.ListArray:
     offsets = offsets_of(map(len, records)) // 4

@@ -2,18 +2,22 @@ import io
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from stopgauge.errors import MalformedFileError
 from stopgauge.llm.queries import WORD_TOKENIZER, tokenizer_file
 from stopgauge.llm.seekable import SeekableReader, SeekableWriter
-from stopgauge.llm.token_shards import read_token_shards, write_token_shards
+from stopgauge.llm.token_shards import TextEncoder, read_token_shards, write_token_shards
 from stopgauge.session import temporary_settings
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, id_order, prose
 
+CHARACTERS = st.sampled_from(" \n\xa0\u2003'sΣİệ한\u0301\u0323\u1100\u1161") | st.characters(codec="utf-8")
 RECORDS = [b"first" * 50, b"", bytes(range(256))]
 
 
@@ -44,6 +48,20 @@ def test_damage_is_noticed_but_only_in_frames_that_are_read():
             SeekableReader(io.BytesIO(cut), "shard")
 
 
+@pytest.fixture(scope="module")
+def word_tokenizer() -> tuple[Tokenizer, TextEncoder]:
+    definition = tokenizer_file(WORD_TOKENIZER).read_text()
+    return Tokenizer.from_str(definition), TextEncoder(definition)
+
+
+@given(texts=st.lists(st.text(CHARACTERS)))
+@settings(deadline=None, max_examples=300)
+def test_encoding_by_word_equals_encoding_whole_texts(word_tokenizer, texts):
+    library, encoder = word_tokenizer
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
 @pytest.mark.parametrize(("name", "end_id"), [(WORD_TOKENIZER, 2), ("byte_bpe_50k.json", 70_000)])
 def test_shards_hold_the_ids_of_whole_texts_in_order(spark, tmp_path, name, end_id):
     corpus = [*ODD_ROWS, *((-3 * n, prose(n, 30)) for n in range(4, 60)), (1, "It's <|endoftext|>12 ́x\x1c's")]
