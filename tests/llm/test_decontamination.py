@@ -1,8 +1,8 @@
 import pytest
 
 from stopgauge.llm.decontamination import drop_contaminated, find_contamination
-from stopgauge.llm.intermediates import MAX_BROADCAST_BYTES
 from stopgauge.llm.phrase_index import build_index, find_phrases
+from stopgauge.sources.scratch import MAX_BROADCAST_BYTES
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm import by_hand, corpora
