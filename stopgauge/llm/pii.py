@@ -35,16 +35,16 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
         return pa.array(map(lay_out_like, kinds.to_pylist(), surrogates.to_pylist(), mentions.to_pylist()), pa.string())
 
     mentions = store(find_mentions(documents), "mentions")
-    rounds = _assign_surrogates(mentions.select("kind", "value").distinct(), key)
+    attempts = _assign_surrogates(mentions.select("kind", "value").distinct(), key)
     replacements = store(
-        mentions.join(union_all(rounds).where("accepted"), ["kind", "value"])
+        mentions.join(union_all(attempts).where("accepted"), ["kind", "value"])
         .withColumn("surrogate", laid_out("kind", "surrogate", "mention"))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind", "surrogate"))).alias("found")),
         "replacements",
     )
     # These tables hold the real values, and are not left for the end of the application.
-    release(mentions, *rounds)
+    release(mentions, *attempts)
 
     rows = with_findings(documents, replacements)
     spliced = "array_join(zip_with(gaps, found.surrogate, (gap, new) -> concat_ws('', gap, new)), '')"
@@ -89,19 +89,19 @@ def _kind_of(mention: Column) -> Column:
 
 
 def _assign_surrogates(entities: DataFrame, key: bytes) -> list[DataFrame]:
-    """Stored rounds of proposals, among which each entity has one ``surrogate`` that is ``accepted``.
+    """One stored table of proposals per attempt. Each entity has one ``surrogate`` that is ``accepted``.
 
     A proposal fails if it is a real value, was accepted earlier, or is also made for a lesser value.
-    Only the entities that failed go into the next round.
+    Only the entities that failed try again.
     """
 
     @F.arrow_udf("string")
-    def proposal(kinds: pa.Array, values: pa.Array, attempts: pa.Array) -> pa.Array:
-        subjects = zip(kinds.to_pylist(), values.to_pylist(), attempts.to_pylist())
+    def proposal(kinds: pa.Array, values: pa.Array, numbers: pa.Array) -> pa.Array:
+        subjects = zip(kinds.to_pylist(), values.to_pylist(), numbers.to_pylist())
         return pa.array([propose(key, *subject) for subject in subjects], pa.string())
 
     is_first_claim = "row_number() OVER (PARTITION BY kind, surrogate ORDER BY value NULLS FIRST) = 1"
-    pending, rounds = entities, []
+    pending, attempts = entities, []
     taken = entities.where("kind != 'given_name'").selectExpr("kind", "value AS surrogate")
     for attempt in itertools.count():
         claims = pending.select("kind", "value", proposal("kind", "value", F.lit(attempt)).alias("surrogate"))
@@ -111,7 +111,8 @@ def _assign_surrogates(entities: DataFrame, key: bytes) -> list[DataFrame]:
             .where("value IS NOT NULL"),
             "proposals",
         )
-        rounds.append(judged)
-        pending, taken = judged.where("NOT accepted"), taken.union(judged.where("accepted").select("kind", "surrogate"))
+        attempts.append(judged)
+        pending = judged.where("NOT accepted")
+        taken = taken.union(judged.where("accepted").select("kind", "surrogate"))
         if pending.isEmpty():
-            return rounds
+            return attempts

@@ -7,6 +7,7 @@ exactly what was encoded, even a literal white-space marker.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -104,10 +105,11 @@ class UnigramModel:
     def _best_paths(self, segments: pa.Array) -> pa.ListArray:
         """Viterbi search of all segments in step, from their ends. A tie goes to the longer piece."""
         data, offsets = flat_bytes(segments)
-        everywhere = np.arange(len(data), dtype=np.int32)
-        room = np.repeat(offsets[1:], np.diff(offsets)) - everywhere
+        if len(segments) == 1:
+            return pa.array([self._best_long_path(data)], pa.list_(pa.int32()))
+        room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
         room = room.astype(np.min_scalar_type(room.max()))
-        starts, pieces = map(np.concatenate, zip((everywhere, self._byte_ids[data]), *self._trie.matches(data, room)))
+        starts, pieces = self._lattice(data, room)
 
         order = np.argsort(room[starts], kind="stable")
         starts, pieces = starts[order], pieces[order]
@@ -129,6 +131,28 @@ class UnigramModel:
             reached = reached[reached != finish]
         return pa.ListArray.from_arrays(offsets_of(on_path)[offsets].astype(np.int32), pieces[choice[on_path]])
 
+    def _best_long_path(self, data: np.ndarray) -> list[int]:
+        """The same search in one segment of any length, whose lattice is built a stretch at a time."""
+        best, choice = array("d", [-np.inf]) * len(data) + array("d", [0]), array("i", [0]) * len(data)
+        scores, lengths = self.scores.tolist(), self._lengths.tolist()
+        for low in reversed(range(0, len(data), LATTICE_BYTES)):
+            stretch = data[low : low + LATTICE_BYTES + max(lengths)]
+            starts, pieces = self._lattice(stretch, np.arange(len(stretch), 0, -1))
+            order = np.argsort(-starts, kind="stable")[np.count_nonzero(starts >= LATTICE_BYTES) :]
+            for start, piece in zip((low + starts[order]).tolist(), pieces[order].tolist()):
+                if (total := scores[piece] + best[start + lengths[piece]]) >= best[start]:
+                    best[start], choice[start] = total, piece
+        path, position = [], 0
+        while position < len(data):
+            path.append(choice[position])
+            position += lengths[path[-1]]
+        return path
+
+    def _lattice(self, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and id of every piece that fits, shortest first, with a byte piece at every place."""
+        fallback = np.arange(len(data), dtype=np.int32), self._byte_ids[data]
+        return tuple(map(np.concatenate, zip(fallback, *self._trie.matches(data, room))))
+
 
 def encode_pieces(documents: DataFrame, model: UnigramModel) -> DataFrame:
     """Add ``token_ids``, the most probable pieces of each whole text, and their number ``n_tokens``.

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from stopgauge.llm import unigram
 from stopgauge.llm.queries import PIECE_MODEL, tokenizer_file
 from stopgauge.llm.trie import DoubleArrayTrie
 from stopgauge.llm.unigram import UnigramModel, decode_pieces, encode_pieces
@@ -52,6 +53,13 @@ def test_no_segmentation_scores_higher(model, pieces):
         assert math.isclose(model.scores[ids].sum(), best[-1])
 
 
+def test_a_segment_too_long_for_one_lattice_gets_the_same_ids(model, monkeypatch):
+    texts = pa.array(["international" * 40, "a" * 333, " " * 99, prose(3, 5)])
+    expected = model.encode(texts)
+    monkeypatch.setattr(unigram, "LATTICE_BYTES", 7)
+    assert model.encode(texts).equals(expected)
+
+
 def test_the_library_decodes_our_ids_and_we_decode_its(model):
     library = SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_MODEL)))
     texts = [prose(2, 100), "two  spaces\n𓀀 "]
