@@ -22,7 +22,7 @@ from stopgauge.sources.scratch import release
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove bad lines, and drop the documents that the quality rules reject."""
+    """Remove bad lines, and drop the documents that the quality rules reject, null and empty ones too."""
     return _recount(keep_good_documents(docs))
 
 
@@ -32,17 +32,20 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by 80% shared five-word shingles."""
+    """Keep one document of each group that is linked by 80% shared five-word shingles.
+
+    Documents without words are linked to nothing, and stay. Repeated rows stay once.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item. Null texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def sentencepiece(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids`` and ``n_tokens``."""
+    """Add each document's ``token_ids`` and ``n_tokens``. A null or empty text has none."""
     return encode_pieces(docs, UnigramModel.from_file(tokenizer_file(PIECE_MODEL)))
 
 
