@@ -1,10 +1,12 @@
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.builders import arrow_table
 from tests.compare import assert_same_rows
-from tests.llm.corpora import prose
+from tests.llm.corpora import ODD_ROWS, assert_passes_through, documents, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, kept string, n_lines string"
 
@@ -42,5 +44,24 @@ def test_every_stage_takes_effect(run):
     assert_same_rows(encoded.drop("token_ids", "n_tokens"), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "ids_lost"),
+    [
+        ("quality_rules", [9000, 9001, 9002, 9003, None, -9]),
+        ("line_dedup", []),
+        ("near_dedup", [9004]),
+        ("decontamination", []),
+        ("sentencepiece", []),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, data_root, name, ids_lost):
+    table = documents(spark, ODD_ROWS)
+    result = dict(corpus_pipeline.STAGES)[name](spark, table, str(data_root / "sf0.001"))
+    assert result.drop("token_ids", "n_tokens").dtypes == table.dtypes
+    ids = result.toArrow()["doc_id"].to_pylist()
+    assert Counter(ids + ids_lost) == Counter(doc_id for doc_id, _ in ODD_ROWS)
+    assert_passes_through(result)
+
+
 def test_empty_table(run):
     assert run([]).isEmpty()
