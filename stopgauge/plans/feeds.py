@@ -54,10 +54,10 @@ def _open(archives: DataFrame) -> tuple[UnpackedArchives, DataFrame]:
 
 
 @contextmanager
-def _open_chosen(
+def open_chosen(
     archives: DataFrame, choose: Callable[[DataFrame], DataFrame]
 ) -> Iterator[tuple[UnpackedArchives, DataFrame]]:
-    """Like ``_open``, but give and store records only for the complete deliveries that ``choose`` picks.
+    """The records of just the complete deliveries that ``choose`` picks, and those deliveries.
 
     It first picks as if all were complete. Only where that was wrong is another archive opened again.
     """
@@ -79,7 +79,7 @@ def merge_operator_feeds(archives: DataFrame, zones: DataFrame, target: Namespac
     Every id is prefixed with its feed, so the tables can be built like any single feed. The archive of
     each feed is recorded, and so is each feed that has no complete one.
     """
-    with _open_chosen(archives, newest_deliveries) as (unpacked, current):
+    with open_chosen(archives, newest_deliveries) as (unpacked, current):
         tables = {name: with_feed_in_ids(unpacked[name]) for name in FEED_TABLES} | {MERGED_ARCHIVES: current}
         for draft in side_by_side(target.spark, lambda name: target.draft(name, tables[name]), tables).values():
             target.publish(draft)
@@ -166,7 +166,7 @@ class CurrentFeeds:
         Versions are recorded last. A batch that is repeated after a stop either finds them and
         changes nothing, or does not and writes the same rows again.
         """
-        with _open_chosen(archives, lambda deliveries: self._newer(newest_deliveries(deliveries))) as (unpacked, newer):
+        with open_chosen(archives, lambda deliveries: self._newer(newest_deliveries(deliveries))) as (unpacked, newer):
             rows = ServiceModel(unpacked, ARCHIVE_SCOPE)[self.relation]
             run_together(
                 archives.sparkSession,

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from stopgauge.frames import lookup
 from stopgauge.queries import geometry, network, warehouse, zones
 from stopgauge.session import temporary_settings
+from stopgauge.sources.keyed_table import KeyedTable
+from stopgauge.sources.scratch import materialize_lookup
 
 
 @pytest.fixture
@@ -62,6 +64,17 @@ def test_top_stops_are_cut_down_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(zones.top_stops_by_municipality))
 
 
+@pytest.mark.parametrize(("max_bytes", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_stored_rows_are_filtered_in_place_if_their_keys_measure_small(spark, target, plan_of, max_bytes, join):
+    table = KeyedTable(target, "keyed", ("id",))
+    table.replace_keys(spark.range(100))
+    keys = materialize_lookup(spark.range(3), "keys", max_bytes)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(lambda *_: table.read_keys(keys))
+    assert set(re.findall(r"(\w+Join)(?:(?!Join).)*?keyed_changes", plan, re.DOTALL)) == {join}
+    assert table.read_keys(keys).count() == 3
+
+
 def test_a_hot_key_is_split_when_it_meets_a_lookup_too_large_to_broadcast(spark, capsys):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -1,11 +1,13 @@
 """Jobs and streams that update stored tables: late input, repeats, and stops midway."""
 
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stopgauge.operators.feed_versions import newest_deliveries
 from stopgauge.plans import feeds, revisions
 from stopgauge.plans.ingest import link_raw_tables
 from stopgauge.plans.live_facts import LiveFacts
@@ -58,6 +60,13 @@ def test_only_newer_complete_versions_replace_a_feed(spark, target):
     assert_same_rows(apply(*behind_a_broken_one), [("b", 7, "Z")])
 
 
+def test_superseded_archives_store_a_status_but_no_rows(spark):
+    archives = [delivery(n, "a", n, one_line("XY")) for n in (1, 2, 3)] + [delivery(4, "a", 4, {"stops": [("Z",)]})]
+    with feeds.open_chosen(frame(spark, "feed_archives", archives), newest_deliveries) as (unpacked, _):
+        assert_same_rows(unpacked["stops"].select("archive_id"), [(3,), (3,)])
+        assert unpacked.members.select("archive_id").distinct().count() == 4
+
+
 def test_a_late_version_splits_a_period_of_the_route_history(spark, target):
     def merge(*archives):
         return feeds.merge_route_history(frame(spark, "feed_archives", archives), target)
@@ -241,10 +250,11 @@ LATE_ARRIVALS = [
 
 
 def test_a_late_upsert_does_not_revive_a_streamed_trip(stream_with_a_stop):
-    start = revision_streams.stream_trip_state
+    start = partial(revision_streams.stream_trip_state, state_partitions=3)
     live = stream_with_a_stop(start, "trip_revisions", [DELETION] * 2, LATE_ARRIVALS)
     expected = [("T", 2, march(20), None, None, None, True, 2)]
     assert_same_rows(live[revision_streams.TRIP_STATE], expected)
+    assert len(live.folder.glob("_checkpoints/*/state/0/[0-9]*")) == 3
 
 
 def test_late_revisions_count_once_on_their_own_day(stream_with_a_stop):
