@@ -15,27 +15,27 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from stopgauge.llm.batches import SLICE_BYTES, join_lists, offsets_of, slices_by_weight, split_words, text_slices
+from stopgauge.llm.batches import SLICE_BYTES, slices_by_weight, text_slices
 from stopgauge.llm.documents import KEY, NO_ID, keyed_texts
 from stopgauge.llm.intermediates import store
 from stopgauge.llm.seekable import SeekableReader, SeekableWriter
-from stopgauge.sources.storage import StoragePath
+from stopgauge.llm.text_encoder import TextEncoder, id_lists
+from stopgauge.sources.storage import StoragePath, arrow_location
 from stopgauge.windows import SplitWindow
 
 DOCUMENTS_PER_SHARD = 100_000
-REMEMBERED_WORDS = 500_000
-WORDS_PER_CALL = 500
 
-# Large tasks write files of a useful size, and meet each word they have encoded more often.
-_LARGE_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m"}
+# Large tasks write files of a useful size, and meet each word they have encoded more often. Their texts
+# reach Python a few megabytes at a time.
+_LARGE_TASKS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _SHARD = "task int, part int, file string, first_doc long, last_doc long, n_tokens long, id_bytes int"
-_SPACING_PROBE = " It's  one\ttext,\n\nwith 12 kinds of\r\nspace. "
 
 
 def write_token_shards(
@@ -88,58 +88,6 @@ def read_token_shards(
     )
 
 
-class TextEncoder:
-    """A tokenizer that, if it ignores white space, encodes each distinct word just once."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._by_word = self._ids(_SPACING_PROBE) == b"".join(map(self._ids, _SPACING_PROBE.split()))
-        self._remembered: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if not self._by_word:
-            return _id_lists([self._ids(text) for text in texts.to_pylist()])
-        if len(self._remembered) > REMEMBERED_WORDS:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._remembered = dict(itertools.islice(self._remembered.items(), REMEMBERED_WORDS // 2))
-        distinct, codes, offsets = split_words(texts)
-        words, known = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist(), self._remembered
-        new = list(itertools.filterfalse(known.__contains__, words))
-        for start in range(0, len(new), WORDS_PER_CALL):
-            known.update(self._ids_of_words(new[start : start + WORDS_PER_CALL]))
-        return join_lists(_id_lists(list(map(known.__getitem__, words))), codes, offsets)
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
-
-    def _ids_of_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """Encode words as one text, since a call costs more than a word does, and share out the ids."""
-        text = b" ".join(words).decode()
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<i4").tobytes()
-        word_starts = offsets_of(np.fromiter(map(len, text.split(" ")), np.int64) + 1)
-        token_starts = np.array([*(start for start, _ in encoding.offsets), word_starts[-1]])
-        bounds = np.searchsorted(token_starts, word_starts)
-        if not np.array_equal(token_starts[bounds], word_starts):
-            # Normalising has blurred the offsets.
-            return zip(words, (self._ids(word.decode()) for word in words))
-        return zip(words, (ids[start:end] for start, end in itertools.pairwise((4 * bounds).tolist())))
-
-
-def _id_lists(records: list[bytes]) -> pa.ListArray:
-    offsets = offsets_of(map(len, records)) // 4
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(records), "<i4"))
-
-
-def _shard_folder(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for the shards under a URI as Hadoop spells it."""
-    scheme, _, rest = f"{folder}/shards".partition(":")
-    return FileSystem.from_uri({"file": "", "s3a": "s3:"}.get(scheme, f"{scheme}:") + rest)
-
-
 def _write_shards(
     batches: Iterable[pa.RecordBatch], folder: str, definition: str, end_id: int, documents_per_shard: int
 ) -> Iterator[pa.RecordBatch]:
@@ -154,7 +102,7 @@ def _write_shards(
             for task, doc, own in zip(rows["task"].to_pylist(), rows["doc"].to_pylist(), ids):
                 yield task, doc, own.tobytes() + end
 
-    files, path = _shard_folder(folder)
+    files, path = arrow_location(f"{folder}/shards")
     files.create_dir(path)
     for part, numbered in itertools.groupby(enumerate(records()), lambda item: item[0] // documents_per_shard):
         name, size = f"{uuid.uuid4().hex}.zst", 0
@@ -180,7 +128,7 @@ def _write_shards(
 def _read_shards(
     batches: Iterable[pa.RecordBatch], folder: str, wanted: np.ndarray | None, packed: bool
 ) -> Iterator[pa.RecordBatch]:
-    files, path = _shard_folder(folder)
+    files, path = arrow_location(f"{folder}/shards")
     for shard in (row for batch in batches for row in batch.to_pylist()):
         if wanted is not None and not ((wanted >= shard["first_doc"]) & (wanted <= shard["last_doc"])).any():
             continue
@@ -199,6 +147,6 @@ def _read_shards(
                         "doc_id": pa.array(reader.keys[numbers], mask=reader.keys[numbers] == NO_ID),
                         "start": shard["start"] + starts[numbers],
                         "n_tokens": lengths[numbers],
-                        "token_ids": pa.array(ids, pa.binary()) if packed else _id_lists(ids),
+                        "token_ids": pa.array(ids, pa.binary()) if packed else id_lists(ids),
                     }
                 )

@@ -12,12 +12,13 @@ from tokenizers import Tokenizer
 from stopgauge.errors import MalformedFileError
 from stopgauge.llm.queries import WORD_TOKENIZER, tokenizer_file
 from stopgauge.llm.seekable import SeekableReader, SeekableWriter
-from stopgauge.llm.token_shards import TextEncoder, read_token_shards, write_token_shards
+from stopgauge.llm.text_encoder import TextEncoder
+from stopgauge.llm.token_shards import read_token_shards, write_token_shards
 from stopgauge.session import temporary_settings
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, id_order, prose
 
-CHARACTERS = st.sampled_from(" \n\xa0\u2003'sΣİệ한\u0301\u0323\u1100\u1161") | st.characters(codec="utf-8")
+CHARACTERS = st.sampled_from(" \n\xa0\u2003'sre.,!Σİệ한\u0301\u0323\u1100\u1161") | st.characters(codec="utf-8")
 RECORDS = [b"first" * 50, b"", bytes(range(256))]
 
 
@@ -58,6 +59,7 @@ def word_tokenizer() -> tuple[Tokenizer, TextEncoder]:
 @settings(deadline=None, max_examples=300)
 def test_encoding_by_word_equals_encoding_whole_texts(word_tokenizer, texts):
     library, encoder = word_tokenizer
+    assert encoder.by_word
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
