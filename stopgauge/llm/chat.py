@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopgauge.frames import lookup, with_column_once
+from stopgauge.sources.scratch import materialize_lookup
 
 OPEN, BODY, CLOSE = "<turn>", "<body>", "</turn>\n"
 MARKER_TOKENS = 4
@@ -54,16 +55,18 @@ def format_conversations(
         raise ValueError("history must lie between 0 and block_turns")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     count = F.regexp_count(text, F.lit(_ESTIMATED_TOKEN)) if tokens is None else F.coalesce(tokens, F.lit(0))
-    numbered = _number_turns(
-        turns.select(
-            F.struct("conv_id").alias("conversation"),
-            F.col("turn").cast("long"),
-            role.alias("role"),
-            text.alias("text"),
-            (count.cast("long") + MARKER_TOKENS).alias("tokens"),
-        )
+    rows = turns.select(
+        F.struct("conv_id").alias("conversation"),
+        F.col("turn").cast("long"),
+        role.alias("role"),
+        text.alias("text"),
+        (count.cast("long") + MARKER_TOKENS).alias("tokens"),
     )
-    return _render(_choose_spans(_blocks(numbered, history, block_turns), budget, history), budget)
+    long = materialize_lookup(rows.groupBy("conversation").count().where(F.col("count") > block_turns), "long")
+    blocks = _single_blocks(rows.join(long, "conversation", "left_anti")).unionByName(
+        _split_blocks(_number_turns(rows.join(long, "conversation", "left_semi")), history, block_turns)
+    )
+    return _render(_choose_spans(blocks, budget, history), budget)
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
@@ -80,6 +83,13 @@ def read_windows(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"turns": F.transform(new, parse), "targets": F.transform("loss_spans", under)})
 
 
+def _single_blocks(turns: DataFrame) -> DataFrame:
+    """Each conversation as one block of numbered ``turns``, which takes a single shuffle."""
+    in_order = "sort_array(collect_list(struct(turn IS NULL, turn, role, text, tokens)))"
+    numbered = f"transform({in_order}, (t, i) -> struct(bigint(i) AS number, t.role, t.text, t.tokens))"
+    return turns.groupBy("conversation").agg(F.lit(0).alias("block_start"), F.expr(numbered).alias("turns"))
+
+
 def _number_turns(turns: DataFrame) -> DataFrame:
     """Add each turn's ``number`` from 0, and its conversation's ``n_turns``.
 
@@ -97,29 +107,28 @@ def _number_turns(turns: DataFrame) -> DataFrame:
     return turns.join(lookup(sections), "section").withColumn("number", number)
 
 
-def _blocks(numbered: DataFrame, history: int, block_turns: int) -> DataFrame:
-    """Each block's escaped ``turns`` in order, led by its history, beside the ``system`` turn if any."""
-    turn = F.struct("number", escape(F.col("role")).alias("role"), escape(F.col("text")).alias("text"), "tokens")
+def _split_blocks(numbered: DataFrame, history: int, block_turns: int) -> DataFrame:
+    """Each block's ``turns`` in order, led by the system turn if there is one, and by its history."""
     is_system = F.expr("number = 0 AND role = 'system'")
     needed_until = F.when(is_system, F.col("n_turns") - 1).otherwise(F.expr(f"least(n_turns - 1, number + {history})"))
     blocks = F.sequence(F.floor(F.col("number") / block_turns), F.floor(needed_until / block_turns))
     return (
         numbered.withColumn("block", F.explode(blocks))
         .groupBy("conversation", (F.col("block") * block_turns).alias("block_start"))
-        .agg(
-            F.collect_list(F.when(is_system, turn)).alias("system"),
-            F.sort_array(F.collect_list(F.when(~is_system, turn))).alias("turns"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("number", "role", "text", "tokens"))).alias("turns"))
     )
 
 
 def _choose_spans(blocks: DataFrame, budget: int, history: int) -> DataFrame:
-    """Add ``spans``: for each window, where in ``turns`` its ``context`` and its ``fresh`` turns start.
+    """Set the ``system`` turn apart, and add ``spans``: where each window's ``context`` and ``fresh`` turns start.
 
     ``sums[i]`` is the tokens of the first ``i`` turns, so the size of any span is one subtraction.
     """
     earliest_fit = f"array_min(filter(sequence(greatest(0, i - {history}), i), j -> sums[i + 1] - sums[j] <= room))"
+    is_system = "turn.number = 0 AND turn.role = 'system'"
     steps = {
+        "system": f"filter(turns, turn -> {is_system})",
+        "turns": "slice(turns, size(system) + 1, size(turns))",
         "room": f"{budget} - coalesce(get(system, 0).tokens, 0)",
         "sums": "aggregate(turns, array(0L), (sums, turn) -> sums || array(element_at(sums, -1) + turn.tokens))",
         "spans": f"""
@@ -146,6 +155,8 @@ def _render(blocks: DataFrame, budget: int) -> DataFrame:
             system || slice(turns, span.context + 1, coalesce(get(spans, i + 1).fresh, size(turns)) - span.context)
                 AS shown)))""",
     )
+    escaped = F.transform("shown", lambda t: t.withField("role", escape(t.role)).withField("text", escape(t.text)))
+    windows = with_column_once(windows, "shown", escaped)
     written = F.transform("shown", lambda t: F.concat(F.lit(OPEN), t["role"], F.lit(BODY), t["text"], F.lit(CLOSE)))
     windows = with_column_once(windows, "written", written)
     text_ends = f"""
