@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopgauge.frames import lookup
+from stopgauge.salting import SaltedGroups
 from stopgauge.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 EDGES_PER_TASK = 250_000
@@ -50,8 +51,7 @@ def connected_components(
 
 def with_component_totals(labelled: DataFrame, **totals: Column) -> DataFrame:
     """Add aggregates over each row's ``component``, one of which often holds most rows."""
-    named = [total.alias(name) for name, total in totals.items()]
-    return labelled.join(lookup(labelled.groupBy("component").agg(*named)), "component")
+    return SaltedGroups(["component"], dealt_by=labelled.columns).with_totals(labelled, **totals)
 
 
 def _to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,8 +80,9 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
     above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
+    siblings = SaltedGroups(["parent"], dealt_by=["node"])
     return (
-        links.join(lookup(above), "parent", "left")
+        siblings.join(links, siblings.aggregate(links).join(above, "parent"), "left")
         .selectExpr("node", "coalesce(grandparent, parent) AS parent")
         .distinct()
     )
