@@ -22,6 +22,7 @@ from stopgauge.llm.intermediates import store
 from stopgauge.llm.set_sketch import REGISTER, SetSketch
 from stopgauge.llm.shingles import Similarity
 from stopgauge.operators.graph import connected_components
+from stopgauge.salting import SALTS, SaltedGroups
 from stopgauge.sources.scratch import release
 
 BLOCK_BYTES = 4 << 20
@@ -29,6 +30,11 @@ NODE_OVERHEAD_BYTES = 2048
 
 _SKETCHES = "doc long, variant long, weight long, size long, digest binary, registers binary"
 
+_BY_DIGEST = SaltedGroups(["digest"], dealt_by=KEY)
+_BY_BUCKET = SaltedGroups(["bucket"], dealt_by=["node"])
+_BY_HOME = SaltedGroups(["home"], dealt_by=["node"])
+_BY_COMPONENT = SaltedGroups(["component"], dealt_by=["node"])
+
 
 def group_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
@@ -64,24 +70,14 @@ def _groups(documents: DataFrame, similarity: Similarity, block_bytes: int) -> D
     texts = keyed_texts(documents)
     weighted = texts.withColumn("weight", F.octet_length("text").cast("long") + NODE_OVERHEAD_BYTES)
     sketches = store(weighted.mapInArrow(similarity.sketch_texts, _SKETCHES), "sketches")
-    nodes = store(
-        sketches.where("size > 0")
-        .groupBy("digest")
-        .agg(F.min(F.struct(*KEY, "weight", "size", "registers")).alias("first"))
-        .select("digest", "first.*", F.monotonically_increasing_id().alias("node")),
-        "nodes",
-    )
+    sets = _BY_DIGEST.aggregate(sketches.where("size > 0"), first=F.min(F.struct(*KEY, "weight", "size", "registers")))
+    nodes = store(sets.select("digest", SALTS, "first.*", F.monotonically_increasing_id().alias("node")), "nodes")
     labelled = nodes.join(_link_nodes(nodes, texts, similarity, block_bytes), "node", "left").select(
-        "digest", F.struct(*KEY).alias("first"), F.coalesce("component", "node").alias("component")
-    )
-    leaders = labelled.join(lookup(labelled.groupBy("component").agg(F.min("first").alias("leader"))), "component")
-    groups = store(
-        sketches.select(*KEY, "size", "digest")
-        .distinct()
-        .join(leaders, "digest", "left")
-        .select(*KEY, "size", F.coalesce("leader", F.struct(*KEY)).alias("leader")),
-        "groups",
+        "digest", SALTS, "node", F.struct(*KEY).alias("first"), F.coalesce("component", "node").alias("component")
     )
+    leaders = _BY_COMPONENT.with_totals(labelled, leader=F.min("first"))
+    led = _BY_DIGEST.join(sketches.select(*KEY, "size", "digest").distinct(), leaders, "left")
+    groups = store(led.select(*KEY, "size", F.coalesce("leader", F.struct(*KEY)).alias("leader")), "groups")
     release(sketches, nodes)
     return groups
 
@@ -106,9 +102,10 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, bloc
     first_links = links_within(with_homes.selectExpr("*", "node AS side", "node AS component"))
     labelled = store(_set_strays_apart(connected_components(blocks, first_links), block_bytes), "labelled")
     more_links = links_within(_open_tiles(members, labelled))
-    merged = connected_components(labelled.selectExpr("node AS member", "component AS node"), more_links)
+    parts = _BY_COMPONENT.aggregate(labelled).withColumnRenamed("component", "node")
+    wholes = connected_components(parts, more_links).selectExpr("component AS whole", "node AS component", SALTS)
     release(members, blocks, suspects)
-    return merged.selectExpr("member AS node", "component")
+    return _BY_COMPONENT.join(labelled, wholes).selectExpr("node", "whole AS component")
 
 
 def _bucket_members(nodes: DataFrame, sketch: SetSketch) -> DataFrame:
@@ -117,16 +114,15 @@ def _bucket_members(nodes: DataFrame, sketch: SetSketch) -> DataFrame:
     bands = nodes.selectExpr("node", "registers", f"explode(sequence(0, {sketch.bands - 1})) AS band").selectExpr(
         "node", f"xxhash64(band, substring(registers, 1 + band * {width}, {width})) AS bucket"
     )
-    shared = bands.groupBy("bucket").agg(F.count("*").alias("population")).where("population > 1")
-    return bands.join(lookup(shared).hint("merge"), "bucket")
+    return _BY_BUCKET.join(bands, _BY_BUCKET.aggregate(bands, population=F.count("*")).where("population > 1"))
 
 
 def _blocks(members: DataFrame, nodes: DataFrame, block_bytes: int) -> DataFrame:
     """Each ``node`` with its ``home`` and its ``block``, whose texts take about ``block_bytes``."""
     reach = members.groupBy("node").agg(F.sum("population").alias("reach"))
-    pivots = members.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("pivot"))
+    pivots = _BY_BUCKET.aggregate(members.join(reach, "node"), pivot=F.max(F.struct("reach", "node")))
     homes = (
-        members.join(lookup(pivots), "bucket")
+        _BY_BUCKET.join(members, pivots)
         .groupBy("node")
         .agg(F.max("pivot")["node"].alias("home"))
         .join(nodes.select("node", "weight"), "node")
@@ -137,16 +133,15 @@ def _blocks(members: DataFrame, nodes: DataFrame, block_bytes: int) -> DataFrame
 def _set_strays_apart(labelled: DataFrame, block_bytes: int) -> DataFrame:
     """Cut new blocks that do not mix a home's component with others. The old block becomes ``side``."""
     homes = labelled.selectExpr("node AS home", "component AS home_component")
-    marked = labelled.join(lookup(homes), "home").selectExpr(
+    marked = _BY_HOME.join(labelled, _BY_HOME.aggregate(labelled).join(homes, "home")).selectExpr(
         "node", "home", "weight", "component", "block AS side", "component != home_component AS is_stray"
     )
     return _cut_into_blocks(marked, block_bytes, "home", "is_stray")
 
 
 def _cut_into_blocks(nodes: DataFrame, block_bytes: int, *group: str) -> DataFrame:
-    parts = nodes.groupBy(*group).agg(F.ceil(F.sum("weight") / block_bytes).alias("parts"))
-    block = F.xxhash64(*group, F.pmod(F.xxhash64("node"), "parts"))
-    return nodes.join(lookup(parts), list(group)).withColumn("block", block).drop("parts")
+    sized = SaltedGroups(group, dealt_by=["node"]).with_totals(nodes, parts=F.ceil(F.sum("weight") / block_bytes))
+    return sized.withColumn("block", F.xxhash64(*group, F.pmod(F.xxhash64("node"), "parts"))).drop("parts")
 
 
 def _open_tiles(members: DataFrame, labelled: DataFrame) -> DataFrame:
