@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopgauge.frames import lookup, with_column_once
+from stopgauge.frames import with_column_once
 from stopgauge.llm.documents import (
     KEY,
     NO_ID,
@@ -16,6 +16,7 @@ from stopgauge.llm.documents import (
     with_findings,
 )
 from stopgauge.llm.intermediates import store
+from stopgauge.salting import SaltedGroups
 from stopgauge.sources.scratch import release
 
 
@@ -30,7 +31,8 @@ def remove_shared_lines(documents: DataFrame, min_documents: int = 3, min_length
     See ``documents`` for the other odd cases.
 
     Only fingerprints of lines are counted, after partial aggregation, so a line that is in every
-    document costs one row per task. Texts are shuffled at most once, to meet the positions to drop.
+    document costs one row per task, and its occurrences meet that count in many tasks. Texts are
+    shuffled at most once, to meet the positions to drop.
     """
     lines = store(_line_fingerprints(documents, min_length), "lines")
     drops = store(_positions_to_drop(lines, min_documents), "dropped-lines")
@@ -58,15 +60,12 @@ def _line_fingerprints(documents: DataFrame, min_length: int) -> DataFrame:
 
 
 def _positions_to_drop(lines: DataFrame, min_documents: int) -> DataFrame:
-    shared = (
-        lines.select("line", "doc")
-        .distinct()
-        .groupBy("line")
-        .agg(F.count("*").alias("holders"), F.max(F.nullif("doc", F.lit(NO_ID))).alias("owner"))
-        .where(F.col("holders") >= min_documents)
+    by_line = SaltedGroups(["line"], dealt_by=["doc"])
+    counts = by_line.aggregate(
+        lines.select("line", "doc").distinct(), holders=F.count("*"), owner=F.max(F.nullif("doc", F.lit(NO_ID)))
     )
     return (
-        lines.join(lookup(shared), "line")
+        by_line.join(lines, counts.where(F.col("holders") >= min_documents))
         .where("doc != owner")
         .groupBy(*KEY)
         .agg(F.collect_set("position").alias("dropped"))
