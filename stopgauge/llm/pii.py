@@ -12,6 +12,7 @@ from stopgauge.llm.documents import KEY, disclose, input_text, keyed_texts, with
 from stopgauge.llm.entities import MENTION, NAME_KINDS, SHAPES, WORD_END, WORD_START
 from stopgauge.llm.intermediates import store
 from stopgauge.llm.surrogates import NUMBER_KINDS, lay_out_like, propose
+from stopgauge.salting import SaltedGroups
 from stopgauge.sources.scratch import release
 
 
@@ -35,9 +36,10 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
         return pa.array(map(lay_out_like, kinds.to_pylist(), surrogates.to_pylist(), mentions.to_pylist()), pa.string())
 
     mentions = store(find_mentions(documents), "mentions")
-    attempts = _assign_surrogates(mentions.select("kind", "value").distinct(), key)
+    by_entity = SaltedGroups(["kind", "value"], dealt_by=[*KEY, "start"])
+    attempts = _assign_surrogates(by_entity.aggregate(mentions), key)
     replacements = store(
-        mentions.join(union_all(attempts).where("accepted"), ["kind", "value"])
+        by_entity.join(mentions, union_all(attempts).where("accepted"))
         .withColumn("surrogate", laid_out("kind", "surrogate", "mention"))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind", "surrogate"))).alias("found")),
@@ -104,7 +106,7 @@ def _assign_surrogates(entities: DataFrame, key: bytes) -> list[DataFrame]:
     pending, attempts = entities, []
     taken = entities.where("kind != 'given_name'").selectExpr("kind", "value AS surrogate")
     for attempt in itertools.count():
-        claims = pending.select("kind", "value", proposal("kind", "value", F.lit(attempt)).alias("surrogate"))
+        claims = pending.select(*entities.columns, proposal("kind", "value", F.lit(attempt)).alias("surrogate"))
         judged = store(
             claims.unionByName(taken, allowMissingColumns=True)
             .selectExpr("*", f"{is_first_claim} AS accepted")
