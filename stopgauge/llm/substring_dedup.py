@@ -22,11 +22,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopgauge.frames import lookup, union_all
+from stopgauge.frames import union_all
 from stopgauge.llm.batches import flat_bytes, offsets_of, slices_between, slices_by_weight, slices_of, text_slices
 from stopgauge.llm.documents import KEY, disclose, fingerprint, input_text, keyed_texts, with_findings
 from stopgauge.llm.intermediates import store
 from stopgauge.llm.suffixes import anchored_pieces, repeated_windows
+from stopgauge.salting import SaltedGroups
 from stopgauge.sources.scratch import release
 
 SUFFIX_ARRAY_BYTES = 1 << 20
@@ -34,6 +35,10 @@ SUFFIX_ARRAY_BYTES = 1 << 20
 _PIECES = "doc long, variant long, start int, end int, anchor long, content long"
 _SPANS = "doc long, variant long, start int, end int, is_first boolean"
 
+_BY_ANCHOR = SaltedGroups(["anchor"], dealt_by=[*KEY, "start"])
+_BY_KIND = SaltedGroups(["anchor", "content"], dealt_by=[*KEY, "start"])
+_RIVALS = SaltedGroups(["anchor"], dealt_by=["content"])
+
 
 def remove_repeated_substrings(
     documents: DataFrame, window: int = 200, keep_first: bool = True, task_bytes: int = SUFFIX_ARRAY_BYTES
@@ -50,8 +55,8 @@ def remove_repeated_substrings(
     """
     texts = keyed_texts(documents).withColumn("text", F.col("text").cast("binary"))
     pieces = store(texts.mapInArrow(partial(_cut_into_pieces, window=window), _PIECES), "pieces")
-    anchors = lookup(pieces.groupBy("anchor").count().where("count > 1"))
-    shared = store(pieces.join(anchors, "anchor", "left_semi"), "shared-pieces")
+    anchors = _BY_ANCHOR.aggregate(pieces, count=F.count("*")).where("count > 1")
+    shared = store(_BY_ANCHOR.join(pieces, anchors, "left_semi"), "shared-pieces")
     release(pieces)
 
     kinds = store(_count_kinds(shared), "kinds")
@@ -78,27 +83,22 @@ def remove_repeated_substrings(
 
 def _count_kinds(pieces: DataFrame) -> DataFrame:
     """Each different piece, with its ``first`` occurrence and the number of its ``copies``."""
-    return pieces.groupBy("anchor", "content").agg(
-        F.min(F.struct(*KEY, "start", "end")).alias("first"), F.count("*").alias("copies")
-    )
+    return _BY_KIND.aggregate(pieces, first=F.min(F.struct(*KEY, "start", "end")), copies=F.count("*"))
 
 
 def _copies(pieces: DataFrame, kinds: DataFrame) -> DataFrame:
     """The spans of the pieces that occur more than once."""
-    return pieces.join(lookup(kinds.where("copies > 1")), ["anchor", "content"]).select(
+    return _BY_KIND.join(pieces, kinds.where("copies > 1")).select(
         *KEY, "start", "end", (F.col("first") == F.struct(*KEY, "start", "end")).alias("is_first")
     )
 
 
 def _contested_pieces(kinds: DataFrame, texts: DataFrame, task_bytes: int) -> DataFrame:
     """The ``bytes`` of each different piece that shares its anchor, which may be ``crowded``."""
-    rivalries = (
-        kinds.groupBy("anchor")
-        .agg(F.count("*").alias("kinds"), F.expr(f"sum(first.end - first.start) > {task_bytes} AS crowded"))
-        .where("kinds > 1")
-    )
+    crowded = F.expr(f"sum(first.end - first.start) > {task_bytes}")
+    rivalries = _RIVALS.aggregate(kinds, kinds=F.count("*"), crowded=crowded).where("kinds > 1")
     wanted = (
-        kinds.join(lookup(rivalries), "anchor")
+        _RIVALS.join(kinds, rivalries)
         .groupBy("first.doc", "first.variant")
         .agg(F.collect_list(F.struct("anchor", "crowded", "first.start", "first.end")).alias("wanted"))
     )
