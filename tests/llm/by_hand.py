@@ -60,7 +60,7 @@ def generic_secrets(text: str | None) -> list[tuple[str, int, int]]:
         "hex": (r"[0-9a-f]+", 0, 16),
     }
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in kinds.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
