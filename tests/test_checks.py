@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stopgauge.operators import checks
 from stopgauge.operators.reconcile import reconcile, reconcile_by_key
 from stopgauge.plans.quality import CHECKS
+from stopgauge.sources.scratch import materialize
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
@@ -71,3 +72,12 @@ def test_reconciliation_per_stop(spark):
         ("new", None, 0.0, "only_in_new", None),
     ]
     assert_same_rows(reconcile_by_key(legacy, new), expected)
+
+
+def test_parents_are_not_broadcast_however_small_their_files_are(spark, capsys):
+    parent = materialize(spark.range(200_000).selectExpr("string(id % 100) AS key"), "parent")
+    child = frame(spark, "key string", [("7",), ("100",), ("100",), (None,)])
+    missing = checks.check_relationships(child, "key", parent, "key")
+    assert_same_rows(missing, [("100", 2)])
+    missing.explain()
+    assert "Broadcast" not in capsys.readouterr().out
