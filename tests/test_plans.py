@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from stopgauge.frames import lookup
-from stopgauge.queries import geometry, network, warehouse, zones
+from stopgauge.queries import geometry, network, quality, warehouse, zones
 from stopgauge.session import temporary_settings
 from stopgauge.sources.keyed_table import KeyedTable
 from stopgauge.sources.scratch import materialize_lookup
@@ -55,6 +55,12 @@ def test_the_projection_is_evaluated_once_per_stop(plan_of):
     assert plan_of(warehouse.assign_stops_to_zones).count("ATAN2") == 2
 
 
+def test_references_are_counted_first_and_never_broadcast(plan_of):
+    plan = plan_of(quality.check_relationships)
+    assert "Broadcast" not in plan
+    assert "partial_count" not in plan.partition("Join")[0]
+
+
 def test_legs_take_one_shuffle_and_one_sort(plan_of):
     plan = plan_of(network.trip_legs)
     assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1)
