@@ -61,6 +61,10 @@ def test_references_are_counted_first_and_never_broadcast(plan_of):
     assert "partial_count" not in plan.partition("Join")[0]
 
 
+def test_the_quality_report_broadcasts_nothing(plan_of):
+    assert "Broadcast" not in plan_of(quality.quality_report)
+
+
 def test_legs_take_one_shuffle_and_one_sort(plan_of):
     plan = plan_of(network.trip_legs)
     assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1)
