@@ -101,3 +101,12 @@ def test_clipping_truncates_trips_and_multiplies_nothing(spark):
     assert_same_rows(clipped["stop_times"], [feed["stop_times"][1]])
     assert_same_rows(clipped["trips"].select("trip_id"), [("through",)])
     assert clipped["calendar_dates"].count() == 56
+
+
+def test_stored_assignments_keep_zones_apart_that_share_a_code(spark):
+    zones = [("Z", "a", None, None, None), ("Z", None, "a", None, None), (None,) * 5]
+    pairs = [(stop, *zone) for zone, stops in zip(zones, ("AAB", "BC", "A")) for stop in stops]
+    assignments = frame(spark, all_text("stop_id", *ZONE_COLUMNS), pairs)
+    stop_service = frame(spark, "stop_id string, departures_per_week double", [("A", 1.5), ("B", 4.0)])
+    expected = [(*zones[0], 2, 7.0), (*zones[1], 1, 4.0), (*zones[2], 1, 1.5)]
+    assert_same_rows(service.service_by_zone_from_stored(stop_service, assignments), expected)

@@ -10,7 +10,7 @@ from stopgauge.errors import MalformedFileError, MissingTableError
 from stopgauge.functions.sphere import BoundingBox
 from stopgauge.plans import ingest
 from stopgauge.session import temporary_settings
-from stopgauge.sources import archives
+from stopgauge.sources import archives, csv_folder
 from stopgauge.sources.csv_folder import read_text_table, readable_errors
 from stopgauge.sources.geopackage import LayerScan, read_geopackage_files
 from stopgauge.sources.schemas import FEED_COLUMNS
@@ -47,6 +47,15 @@ def test_records_are_rejoined_across_splits(spark, tmp_path, tiny_splits):
     assert_same_rows(read_text_table(spark, str(tmp_path / "t.txt")), rows)
 
 
+def test_a_quoted_line_break_sends_the_lines_through_one_shuffle(spark, tmp_path, monkeypatch, capsys):
+    store = csv_folder.materialize
+    monkeypatch.setattr(csv_folder, "materialize", lambda lines, label: lines.explain() or store(lines, label))
+    rows = [("1", "two\nlines"), ("2", "one line")]
+    write_files(tmp_path, {"t.txt": csv_bytes("ab", rows)})
+    assert_same_rows(read_text_table(spark, str(tmp_path / "t.txt")), rows)
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("quoted", ["2", "two\nlines"])
 def test_a_quote_inside_an_unquoted_value_is_text(spark, tmp_path, tiny_splits, quoted):
     path = write_files(tmp_path, {"t.txt": b"a,b\n" + f'1,5" disk\n"{quoted}",3" disk\n4,8"\n'.encode() * 50})

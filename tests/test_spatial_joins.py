@@ -74,6 +74,14 @@ def test_a_point_beside_an_edge_is_told_from_one_on_it_when_products_round_alike
     assert_located_exactly(spark, shapes, {(n, n - 1)})
 
 
+def test_matches_with_zones_of_one_piece_are_not_shuffled(spark, capsys):
+    shapes = {str(n): [[box(n, n, n + 4, n + 4)]] for n in range(5)}
+    assert_located_exactly(spark, shapes, set(product(map(float, range(10)), repeat=2)))
+    zones.index_zones(zones_of(spark, shapes)).locate(frame(spark, POINTS, [(3.0, 3.0)])).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Join") < plan.index("Exchange")
+
+
 def test_repeated_stops_and_zones_multiply(spark):
     around = polygon(box(121000, 488000, 122000, 489000))
     rows = [zone("Z", around)] * 3 + [zone(None, around), zone("sea", around, -99997), zone("?", None)]
