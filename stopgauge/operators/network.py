@@ -77,20 +77,28 @@ def earliest_arrival(calls: OrderedCalls, origins: DataFrame, start_seconds: int
     One boards at a departure no earlier than one's own arrival, and leaves at any later call that
     does not arrive before that departure. A pass adds one ride. It starts from the stops whose time has
     just improved, and shuffles only the trips that have thereby become catchable.
+
+    A departure is caught only once, and an arrival is of no use once its stop is reached by then. Both
+    leave the timetable, so later passes handle only the calls that can still improve something.
     """
-    usable = F.greatest("arrival", "departure") >= start_seconds
-    timetable = materialize(calls.rows.where(usable), "timetable")
+    timetable = calls.rows.where(F.greatest("arrival", "departure") >= start_seconds)
     # ``best_before`` is what a stop's ``best`` time was one pass earlier.
     start = origins.selectExpr("stop_id", f"{int(start_seconds)} AS best", "int(NULL) AS best_before")
-    times = materialize(start, "arrivals")
-    catchable = "departure >= best AND (best_before IS NULL OR departure < best_before)"
+    times, stored = materialize(start.distinct(), "arrivals"), []
     while True:
-        frontier = materialize_lookup(times.where("best IS DISTINCT FROM best_before"), "frontier")
-        boardings = timetable.join(frontier, "stop_id").where(catchable)
-        boardings = materialize_lookup(boardings.selectExpr("trip_id", "stop_sequence", "true AS boards"), "boardings")
-        ridden = timetable.join(boardings, "trip_id", "left_semi").join(boardings, ["trip_id", "stop_sequence"], "left")
+        frontier = materialize_lookup(times.where("best IS DISTINCT FROM best_before").drop("best_before"), "frontier")
+        marked = timetable.join(frontier, "stop_id", "left").selectExpr(
+            "* EXCEPT (arrival, departure, best)",
+            "if(arrival >= best, NULL, arrival) AS arrival",
+            "if(departure >= best, NULL, departure) AS departure",
+            "if(departure >= best, departure, NULL) AS caught",
+        )
+        marked = materialize(marked.dropna(how="all", subset=["arrival", "departure", "caught"]), "timetable")
+        timetable = marked.drop("caught").dropna(how="all", subset=["arrival", "departure"])
+        boardings = materialize_lookup(marked.dropna(subset="caught").select("trip_id").distinct(), "boardings")
+        ridden = marked.dropna(how="all", subset=["arrival", "caught"]).join(boardings, "trip_id", "left_semi")
         improved = (
-            calls.along_trip.min_before(ridden, "boarded", F.when(F.col("boards"), F.col("departure")))
+            calls.along_trip.min_before(ridden, "boarded", F.col("caught"))
             .where("arrival >= boarded")
             .selectExpr("stop_id", "arrival AS best", "int(NULL) AS best_before")
         )
@@ -102,6 +110,7 @@ def earliest_arrival(calls: OrderedCalls, origins: DataFrame, start_seconds: int
             "arrivals",
             changed=F.expr("count_if(best IS DISTINCT FROM best_before)"),
         )
-        release(earlier, frontier, boardings)
+        release(earlier, frontier, boardings, *stored)
+        stored = [marked]
         if not found["changed"]:
             return times.selectExpr("stop_id", "best AS arrival_seconds")

@@ -112,6 +112,24 @@ def test_fewest_rides_and_earliest_arrival(ordered, timetable):
     assert_same_rows(network.earliest_arrival(ordered, origins, 28000), earliest.items())
 
 
+def test_calls_that_can_improve_nothing_leave_the_search(spark, monkeypatch):
+    legs = [(f"often {n}", "AB", 100 + n) for n in range(50)] + [("on", "BC", 200), ("last", "CD", 300)]
+    rows = [(trip, *[clock(time + 10 * i)] * 2, stops[i], str(i)) for trip, stops, time in legs for i in range(2)]
+    sizes, store = [], network.materialize
+
+    def counted(table, label):
+        stored = store(table, label)
+        if label == "timetable":
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(network, "materialize", counted)
+    running = calls.order_calls(frame(spark, "stop_times", rows))
+    found = network.earliest_arrival(running, network.origin_stop(running.rows, "A"), 0)
+    assert_same_rows(found, [("A", 0), ("B", 110), ("C", 210), ("D", 310)])
+    assert sizes == [104, 54, 3, 1]
+
+
 def test_components_of_a_long_chain_and_a_hub_over_many_tasks(spark):
     rng = random.Random(7)
     nodes = [f"n{n}" for n in range(900)] + ["é", "😀", "～"]
