@@ -35,16 +35,16 @@ class LiveFacts:
         if not self.table.exists():
             self.start_over(departures, batch_id)
         elif not self.table.has_batch(batch_id):
-            release(*self.change(departures, batch_id))
+            counts, touched = _counts_and_keys(departures)
+            self._store(_with_counts(self.table.read_keys(touched), counts), counts, batch_id)
+            release(counts, touched)
 
     def change(self, departures: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """``add`` a new batch, and return the facts that it touched as they were and as they are."""
-        counts = materialize(departures_by_route(departures).where(F.col(COPIES) != 0), "counts")
-        touched = materialize_lookup(counts.select(*FACT_KEY).distinct(), "touched")
+        counts, touched = _counts_and_keys(departures)
         before = materialize(self.table.read_keys(touched), "before")
-        earlier_counts = before.select(*FACT_KEY, "days_per_week", F.inline("routes"))
-        after = materialize(_facts_with_routes(counts.unionByName(earlier_counts)), "after")
-        self.table.replace_keys(after, keys=before, batch_id=batch_id)
+        after = materialize(_with_counts(before, counts), "after")
+        self._store(after, counts, batch_id)
         release(counts, touched)
         return before, after
 
@@ -53,6 +53,19 @@ class LiveFacts:
         query = f"SELECT {', '.join(FACT_COLUMNS)} FROM {self._target.qualified(FACTS_WITH_ROUTES)}"
         self._target.create_view(FACTS, query, reading=(self._target, self.table.changes), **notes)
 
+    def _store(self, facts: DataFrame, counts: DataFrame, batch_id: int) -> None:
+        # Only a fact that loses departures can end up without a row.
+        self.table.replace_keys(facts, keys=counts.where(F.col(COPIES) < 0), batch_id=batch_id)
+
+
+def _counts_and_keys(departures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    counts = materialize(departures_by_route(departures).where(F.col(COPIES) != 0), "counts")
+    return counts, materialize_lookup(counts.select(*FACT_KEY).distinct(), "touched")
+
+
+def _with_counts(facts: DataFrame, counts: DataFrame) -> DataFrame:
+    return _facts_with_routes(counts.unionByName(facts.select(*FACT_KEY, "days_per_week", F.inline("routes"))))
+
 
 def _facts_with_routes(departures: DataFrame) -> DataFrame:
     return (

@@ -13,7 +13,7 @@ from stopgauge.plans.quality import LATEST_DEPARTURE_S
 from stopgauge.session import side_by_side
 from stopgauge.sources.keyed_table import MAX_BATCHES
 from stopgauge.sources.namespace import Namespace
-from stopgauge.sources.scratch import materialize, materialize_lookup, release
+from stopgauge.sources.scratch import materialize, materialize_counted, materialize_lookup, release
 from stopgauge.sources.tables import Tables
 from stopgauge.streaming.inbox import Inbox
 
@@ -29,18 +29,23 @@ def stream_departure_facts(
     """Keep ``fct_departures`` current while calls arrive; the rest of the feed comes from ``raw``.
 
     A batch of ordinary size shuffles only its own trips and the facts that it touches; see ``LiveFacts``.
+    For a batch with more calls than there are trips, picking out its own would cost more than it saves.
     """
-    rated = materialize(ServiceModel(raw).rated_trips, "trips")
+    rated, trip_count = materialize_counted(ServiceModel(raw).rated_trips, "trips")
     facts = LiveFacts(target, max_batches)
 
     def store(calls: DataFrame, batch_id: int) -> None:
-        trip_ids = materialize_lookup(calls.select("trip_id").distinct(), "trips")
-        own_trips = rated.join(trip_ids, "trip_id", "left_semi")
-        facts.add(service.counted_departures(clean_stop_times(calls), own_trips), batch_id)
+        trips, stored = rated, []
+        if calls.count() < trip_count:
+            trip_ids = materialize_lookup(calls.select("trip_id").distinct(), "trips")
+            trips, stored = rated.join(trip_ids, "trip_id", "left_semi"), [trip_ids]
+        facts.add(service.counted_departures(clean_stop_times(calls), trips), batch_id)
         facts.publish()
-        release(trip_ids)
+        release(*stored)
 
-    return inbox.start(FACTS, inbox.read(target.spark, "stop_times"), target, store)
+    # Spark does not prune the columns of a batch, so those that no fact depends on are blanked before it.
+    unused = dict.fromkeys(["arrival_time", "stop_sequence"], F.lit(None).cast("string"))
+    return inbox.start(FACTS, inbox.read(target.spark, "stop_times").withColumns(unused), target, store)
 
 
 def judge_calls(calls: DataFrame, trip_ids: DataFrame) -> DataFrame:

@@ -198,6 +198,23 @@ def test_streamed_facts_equal_batch_facts(spark, stream_with_a_stop, max_batches
     assert_same_rows(live[FACTS], ServiceModel(raw)[FACTS])
 
 
+def test_only_a_small_batch_picks_out_its_own_trips(spark, stream_with_a_stop, monkeypatch):
+    feed = one_line("AB") | {"trips": [(trip, "R", "S") for trip in "TUV"]}
+    large, small = trip_calls("T", "ABC") + trip_calls("U", "AB"), trip_calls("V", "A")
+    raw, picked, store = frames(spark, feed | {"stop_times": large + small}), set(), call_streams.materialize_lookup
+
+    def noted(trip_ids, label):
+        picked.update(row.trip_id for row in trip_ids.collect())
+        return store(trip_ids, label)
+
+    monkeypatch.setattr(call_streams, "materialize_lookup", noted)
+    live = stream_with_a_stop(
+        lambda inbox, target: call_streams.stream_departure_facts(inbox, raw, target), "stop_times", large, small
+    )
+    assert_same_rows(live[FACTS], ServiceModel(raw)[FACTS])
+    assert picked == {"V"}
+
+
 def test_every_streamed_call_gets_its_first_outcome_once(spark, stream_with_a_stop):
     # The faulty calls are made up for the test.
     calls = {
