@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from stopgauge.frames import lookup
+from stopgauge.plans.model import ASSIGNMENTS, STOP_SERVICE, ZONE_SERVICE, ServiceModel
 from stopgauge.queries import geometry, network, quality, warehouse, zones
 from stopgauge.session import temporary_settings
 from stopgauge.sources.keyed_table import KeyedTable
@@ -65,6 +66,13 @@ def test_the_quality_report_broadcasts_nothing(plan_of):
     assert "Broadcast" not in plan_of(quality.quality_report)
 
 
+def test_zone_totals_broadcast_no_stored_stops_however_small_their_files(plan_of):
+    def from_stored(spark, folder: str) -> DataFrame:
+        return ServiceModel.of_folder(spark, folder).materialize(ASSIGNMENTS, STOP_SERVICE)[ZONE_SERVICE]
+
+    assert "Broadcast" not in plan_of(from_stored)
+
+
 def test_legs_take_one_shuffle_and_one_sort(plan_of):
     plan = plan_of(network.trip_legs)
     assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1)
