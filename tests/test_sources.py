@@ -68,6 +68,22 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
     assert_same_rows(table.select(*"abc"), [("1", "2", None), ("3", "4", "5")])
 
 
+def test_headers_are_found_without_sorting_lines(spark, tmp_path, capsys):
+    csv_folder._layouts(spark, write_files(tmp_path, {"t.txt": b"a,b\n1,2\n"})).explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
+def test_each_of_many_files_in_one_task_keeps_its_header_nulls_and_repeats(spark, tmp_path):
+    files, expected = {"t/empty.csv": b"", "t/header.csv": csv_bytes("ab", [])}, []
+    for n in range(150):
+        rows = [(str(n), None), (str(n), None), (None, None), (None, "two\nlines" if n % 50 == 0 else "one")]
+        files[f"t/{n}.csv"] = csv_bytes("ba", [row[::-1] for row in rows]) if n % 2 else csv_bytes("ab", rows)
+        expected += rows
+    one_task = {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "1"}
+    with temporary_settings(spark, one_task):
+        assert_same_rows(read_text_table(spark, write_files(tmp_path, files) + "/t").select(*"ab"), expected)
+
+
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
