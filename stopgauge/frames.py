direct_zone_connections: give each task a bounded number of rows

Symptom: Tasks held more as the timetable grew, because the number of partitions did not follow the rows, so large timetables spill.
Evidence: On 0.07 GB, 12 tasks sorted 9.8 million calls at up to 139 MB each, and 12 held up to 138 MB each to pre-aggregate 8.6 million zone links into 7.2 million.
Fix: Count the calls and the zone pairs, and deal both over enough tasks to give each about half a million rows; links are added up after that shuffle. Other reports that order all calls get the same bound.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2037 -> 1821 s, shuffle 5.63 -> 7.13 GB, spill 1.02 -> 0.00 GB, read 0.90 -> 1.06 GB, longest task 37 -> 11 s, peak JVM execution memory of a task 738 -> 254 MB; at 6 GB of input CPU 8630 -> 8074 s, shuffle 37.66 -> 43.84 GB, spill 5.07 -> 0.00 GB, read 5.41 -> 6.37 GB, longest task 39 -> 24 s, peak JVM execution memory of a task 1107 -> 1007 MB; with hot keys, at 1 GB of input CPU 3378 -> 3639 s, shuffle 19.54 -> 24.03 GB, spill 0.04 -> 0.24 GB, read 3.80 -> 5.05 GB, longest task 20 -> 33 s, peak JVM execution memory of a task 873 -> 1846 MB.

@@ -1,5 +1,6 @@
 """Small DataFrame idioms that the rest of the package shares."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 COPIES = "copies"
 
+# A row of a few ids takes about 128 bytes in a sort or a hash table, so these make about 64 MB.
+ROWS_PER_TASK = 1 << 19
+
 # The columns within which ids mean something. Empty for one timetable; ``("archive_id",)`` lets
 # one job treat any number of delivered timetables each on its own.
 Scope = Sequence[str]
@@ -81,3 +85,14 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def in_bounded_tasks(rows: DataFrame, count: int, *by: str) -> DataFrame:
+    """Deal rows by a key over enough tasks to give each about ``ROWS_PER_TASK`` of ``count`` rows.
+
+    The session's partitions do not grow with the data, and Spark merges them by compressed size, so a
+    task can get far more rows than it can hold. Rows that need no more tasks than there are cores are
+    returned as they are.
+    """
+    tasks = math.ceil(count / ROWS_PER_TASK)
+    return rows.repartition(tasks, *by) if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows

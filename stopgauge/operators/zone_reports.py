@@ -7,7 +7,7 @@ Departures are added up per stop before they meet it, so a hub reaches the join
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopgauge.frames import COPIES, lookup
+from stopgauge.frames import COPIES, in_bounded_tasks, lookup
 from stopgauge.functions.measures import exact_sum, to_hundredths
 from stopgauge.functions.parsing import SECONDS_PER_HOUR
 from stopgauge.functions.sphere import METRES_PER_DEGREE
@@ -175,7 +175,8 @@ def direct_zone_connections(calls: OrderedCalls, journeys: DataFrame, codes: Dat
     """The journeys that lead from one zone to another without a change.
 
     Zones are paired once per stop pattern, not per trip, and each pair of a pattern is a link that
-    the result reports: its first call in the one zone precedes its last call in the other.
+    the result reports: its first call in the one zone precedes its last call in the other. Few
+    links of one task connect the same zones, so they are added up only after they are dealt by zones.
     """
     patterns = _sum_journeys(
         join_trips(stop_patterns(calls), journeys), "pattern", "stretch", "stops"
@@ -187,12 +188,15 @@ def direct_zone_connections(calls: OrderedCalls, journeys: DataFrame, codes: Dat
         .agg(F.min("position").alias("first"), F.max("position").alias("last")),
         "visits",
     )
+    pairs = visits.groupBy("pattern").count().selectExpr("sum(count * (count - 1) DIV 2)").first()[0] or 0
+    visits = in_bounded_tasks(visits, pairs, "pattern")
     origins = visits.drop("last").withColumnRenamed("buurtcode", "from_buurtcode")
     destinations = visits.selectExpr("pattern", "buurtcode AS to_buurtcode", "last")
     links = origins.join(destinations, "pattern").where(
         "first < last AND from_buurtcode != to_buurtcode"
     )
-    return _sum_journeys(links, "from_buurtcode", "to_buurtcode")
+    ends = ("from_buurtcode", "to_buurtcode")
+    return _sum_journeys(in_bounded_tasks(links, pairs, *ends), *ends)
 
 
 def service_by_study_area(areas: DataFrame, stops: DataFrame, weekly: DataFrame) -> DataFrame:

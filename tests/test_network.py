@@ -7,11 +7,12 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from stopgauge import frames
 from stopgauge.operators import accessibility, calls, graph, network, zone_reports
 from stopgauge.operators.staging import clean_zones
 from stopgauge.operators.zones import project_points
 from tests import brute_force
-from tests.builders import box, clock, frame, polygon, zone
+from tests.builders import box, clock, frame, polygon, trip_calls, zone
 from tests.compare import assert_same_rows
 
 
@@ -90,6 +91,45 @@ def test_direct_connections(spark, ordered, timetable):
     assert_same_rows(zone_reports.direct_zone_connections(ordered, journeys, codes), expected)
 
 
+def connections(spark, ordered_calls, trips, codes):
+    journeys = frame(spark, "trip_id string, journeys long, journeys_per_week double", [(t, 1, 0.5) for t in trips])
+    codes = frame(spark, "stop_id string, buurtcode string", codes)
+    return zone_reports.direct_zone_connections(ordered_calls, journeys, codes)
+
+
+@pytest.mark.parametrize("trips_per_core", [4, 6])
+def test_calls_and_links_get_more_tasks_as_they_grow(spark, monkeypatch, trips_per_core):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 10)
+    count = trips_per_core * spark.sparkContext.defaultParallelism
+    trips = {f"T{n}": [f"{n}.{i}" for i in range(5)] for n in range(count)}
+    rows = [call for trip, stops in trips.items() for call in trip_calls(trip, stops)]
+    ordered_calls = calls.order_stops(frame(spark, "stop_times", rows))
+    links = connections(spark, ordered_calls, trips, [(stop, stop) for stops in trips.values() for stop in stops])
+    assert ordered_calls.rows.rdd.getNumPartitions() == count // 2
+    assert links.rdd.getNumPartitions() == count
+    assert links.count() == 10 * count
+
+
+@pytest.mark.parametrize("max_rows", [calls.MAX_ROWS_PER_TRIP, 5], ids=["whole", "in stretches"])
+def test_connections_in_small_tasks_skip_nulls_and_repeats(spark, monkeypatch, max_rows):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 1)
+    rows = [
+        *trip_calls("twice", "abcde") * 2,
+        *trip_calls("loop", ["a", None, "b", "unzoned", "a"]),
+        *trip_calls("no journey", "ed"),
+        *trip_calls(None, "ec"),
+        ("loop", None, None, "c", None),
+    ]
+    ordered_calls = calls.order_calls(frame(spark, "stop_times", rows), max_rows=max_rows)
+    links = connections(spark, ordered_calls, ["twice", "loop", None], list(zip("abcde", "ABCDE")))
+    expected = dict.fromkeys(combinations("ABCDE", 2), 1) | {("A", "B"): 2, ("B", "A"): 1}
+    assert_same_rows(links, [(*ends, count, count / 2) for ends, count in expected.items()])
+
+
+def test_no_calls_make_no_connections(spark):
+    assert connections(spark, calls.order_stops(frame(spark, "stop_times", [])), ["T"], [("a", "A")]).isEmpty()
+
+
 def test_components(ordered, timetable):
     legs = [(a[0], b[0]) for stops in timetable.values() for a, b in pairwise(stops)]
     roots = brute_force.components({call[0] for stops in timetable.values() for call in stops}, legs)
