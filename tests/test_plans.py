@@ -5,12 +5,16 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from stopgauge.frames import lookup
-from stopgauge.plans.model import ASSIGNMENTS, STOP_SERVICE, ZONE_SERVICE, ServiceModel
+from stopgauge.frames import gathered, lookup
+from stopgauge.plans import build, ingest
+from stopgauge.plans.model import ASSIGNMENTS, FACTS, STOP_SERVICE, ZONE_SERVICE, ServiceModel
 from stopgauge.queries import geometry, network, quality, warehouse, zones
 from stopgauge.session import temporary_settings
 from stopgauge.sources.keyed_table import KeyedTable
 from stopgauge.sources.scratch import materialize_lookup
+from stopgauge.sources.tables import ParquetFolder
+from tests.builders import running_days, trip_calls, write_tables
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -105,3 +109,31 @@ def test_a_hot_key_is_split_when_it_meets_a_lookup_too_large_to_broadcast(spark,
         assert joined.toArrow().num_rows == 50_000
         joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_hot_key_is_split_when_it_is_gathered(spark, capsys):
+    rows = spark.range(50_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 0) AS key", "xxhash64(id) AS value")
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        largest = gathered(rows, "key").groupBy("key").max("value")
+        assert largest.toArrow().num_rows == 5_000
+        largest.explain()
+    assert re.search("AQEShuffleRead.*skewed", capsys.readouterr().out)
+
+
+def test_a_build_gathers_routes_before_it_counts_and_keeps_nulls_and_repeats(
+    spark, tmp_path, raw, target, monkeypatch, plan_of
+):
+    feed = {
+        "routes": [("R", None, None, "3")] * 2 + [("Q", None, None, "3"), ("Q", None, None, "2"), (None,)],
+        "trips": [("T", "R", "S")] * 3 + [("U", "Q", "S"), ("V", None, "S"), ("V", "R", None), (None, "R", "S")],
+        "stop_times": trip_calls("T", ["A", "A", None]) + [trip_calls(trip, "A")[0] for trip in ("U", "V", None)],
+        "calendar_dates": running_days("S", [0]) + running_days(None, [0]),
+    }
+    ingest.link_raw_tables(ParquetFolder(spark, write_tables(tmp_path, feed)), raw)
+    planned, draft = {}, target.draft
+    monkeypatch.setattr(target, "draft", lambda name, rows: draft(name, planned.setdefault(name, rows)))
+    build.build_warehouse(raw, target)
+    expected = [("A", "S", "bus", 1.0, 13, 2, 13.0), ("A", "S", "rail", 1.0, 1, 1, 1.0)]
+    assert_same_rows(target[FACTS], [*expected, (None, "S", "bus", 1.0, 6, 1, 6.0)])
+    after_join = plan_of(lambda *_: planned[FACTS]).partition("Join")[0]
+    assert "REBALANCE_PARTITIONS_BY_COL" in after_join.rpartition("partial_sum")[2]
